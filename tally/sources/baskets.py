@@ -13,7 +13,7 @@ COMMENT_MARKS = "#%@"
 
 def is_basket_line(line: Column, comments: str = COMMENT_MARKS) -> Column:
     """False for empty lines, lines of spaces only, and comment lines."""
-    blank = F.ltrim(line, " ") == ""
+    blank = F.ltrim(line, F.lit(" ")) == ""
     comment = F.substring(line, 1, 1).isin(list(comments)) if comments else F.lit(False)
     return ~blank & ~comment
 
@@ -53,7 +53,7 @@ def read_int_baskets(
         .select(
             "basket_file",
             "line_no",
-            F.array_sort(F.array_distinct(F.transform(pieces, lambda p: p.cast("bigint"))))
+            F.array_sort(F.array_distinct(F.transform(pieces, lambda p: p.try_cast("bigint"))))
             .alias("items"),
         )
     )
