@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.operators import index as ix
+from tally.operators import sketches as sk
 from tally.operators import text as tx
 from tally.sources import read_corpus as parse_corpus
 from tally.sources import read_stopwords as parse_stopwords
@@ -131,6 +132,11 @@ def numbered_counted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
         "term_id", "term", "postings")
 
 
+def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated number of distinct indexed terms (HyperLogLog++, within 5%)."""
+    return sk.approx_distinct(indexed_tokens(spark, tables_dir), "term")
+
+
 # DuckDB statements over the landing tables, registered as views under their
 # names, stating what the plans above return.
 
@@ -219,3 +225,11 @@ DOCUMENT_STATS_SQL = (
     "k AS (SELECT doc_id, count(*) AS n_tokens, count(DISTINCT term) AS n_terms FROM t GROUP BY doc_id) "
     "SELECT l.doc_id, n_files, n_lines, coalesce(n_tokens, 0) AS n_tokens, "
     "coalesce(n_terms, 0) AS n_terms FROM l LEFT JOIN k USING (doc_id)")
+
+NUMBERED_INVERTED_INDEX_SQL = (
+    "WITH i AS (" + INVERTED_INDEX_SQL + ") SELECT row_number() OVER (ORDER BY term) AS term_id, "
+    "term, doc_ids FROM i")
+
+NUMBERED_COUNTED_INDEX_SQL = (
+    "WITH i AS (" + COUNTED_INDEX_SQL + ") SELECT row_number() OVER (ORDER BY term) AS term_id, "
+    "term, postings FROM i")

@@ -144,3 +144,19 @@ def frequent_itemsets_sql(baskets_sql: str, min_support: float, min_size: int =
         "FROM sub, n WHERE len(itemset) >= " + str(min_size) +
         " GROUP BY itemset, n HAVING count(*) >= 1 AND count(*)::DOUBLE / n >= "
         + repr(float(min_support)) + "::DOUBLE")
+
+
+APRIORI_SQL = frequent_itemsets_sql(INT_BASKETS_SQL, 0.8)
+
+SON_SQL = frequent_itemsets_sql(INT_BASKETS_SQL, 0.4, min_size=2)
+
+FP_GROWTH_SQL = frequent_itemsets_sql(STR_BASKETS_SQL, 0.1)
+
+FREQUENT_PAIRS_SQL = (
+    "SELECT itemset[1] AS item_a, itemset[2] AS item_b, support_count, support FROM ("
+    + frequent_itemsets_sql(INT_BASKETS_SQL, 0.01, min_size=2, max_size=2) + ")")
+
+ITEMSET_SUMMARY_SQL = (
+    "WITH f AS (" + frequent_itemsets_sql(INT_BASKETS_SQL, 0.4) + ") "
+    "SELECT CAST(len(itemset) AS INTEGER) AS itemset_size, count(*) AS n_itemsets FROM f GROUP BY 1 "
+    "UNION ALL SELECT CAST(NULL AS INTEGER), count(*) FROM f")

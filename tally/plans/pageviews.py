@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tally.operators import pageviews as pv
+from tally.operators import sketches as sk
 from tally.sources import malformed_pageview_lines, parse_pageviews, read_table
 from tally.sources.pageviews import LINE_KEY
 from tally.sources.tables import PAGECOUNT_LINES
@@ -118,6 +119,24 @@ def pageview_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pv.pageview_summary(records(spark, tables_dir), LINE_KEY)
 
 
+def approx_distinct_title_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct title terms (HyperLogLog++, within 5%)."""
+    return sk.approx_distinct(pv.title_terms(records(spark, tables_dir)), "term")
+
+
+def approx_top_title_terms(spark: SparkSession, tables_dir: str, phi: float = 0.001,
+                           epsilon: float = 0.0001) -> DataFrame:
+    """Heavy-hitter title terms with counts within ``epsilon`` of all terms."""
+    terms = pv.title_terms(records(spark, tables_dir), LINE_KEY)
+    return sk.heavy_hitters(terms, "term", phi, epsilon)
+
+
+def approx_page_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile page size within 1% of rank."""
+    sizes = pv.one_per_line(records(spark, tables_dir), LINE_KEY, ["size_bytes"])
+    return sk.approx_quantiles(sizes, "size_bytes", (0.5, 0.9, 0.99), 0.01)
+
+
 # DuckDB statements over the landing tables, stating what the plans return.
 
 _INT = r"'[+-]?[0-9]+'"
@@ -234,3 +253,25 @@ VIEWS_PER_PROJECT_HOUR_SQL = _over_log(
 DUPLICATE_PAGE_RECORDS_SQL = _over_log(
     "SELECT project, title, views, size_bytes, count(*) AS n_lines FROM log "
     "GROUP BY project, title, views, size_bytes HAVING count(*) >= 2")
+
+PAGEVIEW_REPORT_SQL = _over_log(
+    "SELECT (SELECT count(*) FROM (SELECT DISTINCT project, title, views, size_bytes FROM log)) "
+    "AS distinct_records, min(size_bytes) AS min_size, max(size_bytes) AS max_size, "
+    "CAST(CASE WHEN count(*) > 0 THEN trunc(sum(CAST(size_bytes AS HUGEINT)) / count(*)) END AS BIGINT) "
+    "AS mean_size, count(DISTINCT project) AS n_projects, count_if(" + _THE + ") AS the_titles, "
+    "count_if(" + _THE + " AND NOT starts_with(project, 'en')) AS the_titles_non_en, "
+    "CASE WHEN count(*) > 0 THEN 100.0::DOUBLE * count_if(views = 1) / count(*) END "
+    "AS single_view_percent, (SELECT count(DISTINCT term) FROM (" + TITLE_TERMS_SQL + ")) "
+    "AS distinct_title_terms FROM log")
+
+HOURLY_VIEWS_LATE_MERGE_SQL = (
+    "WITH log AS (SELECT l.*, p.loaded_at FROM (" + PARSED_LOG_SQL + ") l JOIN "
+    "(SELECT DISTINCT dump_file, line_no, loaded_at FROM pagecount_lines) p USING (dump_file, line_no)) "
+    "SELECT dump_hour, project, CAST(sum(views) AS BIGINT) AS views, count(*) AS n_lines, "
+    "max(loaded_at) AS last_loaded_at FROM log GROUP BY dump_hour, project")
+
+STREAM_HOURLY_VIEWS_WATERMARK_SQL = (
+    "WITH log AS (SELECT l.*, p.loaded_at FROM (" + PARSED_LOG_SQL + ") l JOIN "
+    "(SELECT DISTINCT dump_file, line_no, loaded_at FROM pagecount_lines) p USING (dump_file, line_no)) "
+    "SELECT dump_hour, project, CAST(sum(views) AS BIGINT) AS views, count(*) AS n_lines FROM log "
+    "WHERE loaded_at IS NULL OR loaded_at <= dump_hour + INTERVAL 7 HOUR GROUP BY dump_hour, project")

@@ -47,6 +47,7 @@ def parse_pageviews(
     where: Column | None = None,
     columns: Sequence[str] | None = None,
     dedupe: bool = True,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Parse dump lines into typed page-view records.
 
@@ -60,6 +61,7 @@ def parse_pageviews(
     which is valid because copies are identical, and keeps the de-duplicating
     shuffle as small as possible. With ``dedupe=False`` copies are kept, for
     callers whose result does not depend on them (maxima, distinct values).
+    ``carry`` names further input columns to pass through (e.g. ``loaded_at``).
 
     Returns ``dump_file, line_no, dump_hour, project, title, views, size_bytes``
     (or ``columns``), one row per distinct line.
@@ -87,10 +89,11 @@ def parse_pageviews(
         F.get(fields, 1).alias("title"),
         F.get(fields, 2).cast("bigint").alias("views"),
         F.get(fields, 3).cast("bigint").alias("size_bytes"),
+        *carry,
     )
     if where is not None:
         parsed = parsed.where(where)
-    keep = list(columns) if columns is not None else PAGEVIEW_COLUMNS
+    keep = list(columns) if columns is not None else PAGEVIEW_COLUMNS + list(carry)
     if dedupe:
         keep_with_key = LINE_KEY + [c for c in keep if c not in LINE_KEY]
         return dedupe_lines(parsed.select(*keep_with_key), LINE_KEY).select(*keep)
