@@ -26,7 +26,11 @@ from tally.sources import basket_quarantine, read_lines, read_stopwords
 from tally.session import fresh_dir
 from tally.sources.pageviews import LINE_KEY, PAGEVIEW_COLUMNS
 
-BY_COUNT = [F.desc("term_count"), F.asc("term")]
+
+
+def _by_count() -> list:
+    """Highest count first, ties by term."""
+    return [F.desc("term_count"), F.asc("term")]
 
 
 def _stored(df: DataFrame, path: str) -> DataFrame:
@@ -45,8 +49,8 @@ def stopword_job(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     """
     out_dir = out_dir or fresh_dir(spark, "stopword_job")
     rows = _stored(cp.discover_stopwords(spark, tables_dir, min_count), f"{out_dir}/stopwords")
-    sinks.write_lines(rows, f"{out_dir}/term_counts", BY_COUNT, sinks.term_count_line(rows))
-    sinks.write_lines(rows, f"{out_dir}/stopwords_csv", BY_COUNT, sinks.stopword_csv_line(rows))
+    sinks.write_lines(rows, f"{out_dir}/term_counts", _by_count(), sinks.term_count_line(rows))
+    sinks.write_lines(rows, f"{out_dir}/stopwords_csv", _by_count(), sinks.stopword_csv_line(rows))
     return rows
 
 
@@ -231,7 +235,7 @@ def write_term_counts(spark: SparkSession, tables_dir: str, out_dir: str | None
                       min_count: int = 4000) -> DataFrame:
     out_dir = out_dir or fresh_dir(spark, "write_term_counts")
     rows = cp.discover_stopwords(spark, tables_dir, min_count)
-    sinks.write_lines(rows, out_dir, BY_COUNT, sinks.term_count_line(rows))
+    sinks.write_lines(rows, out_dir, _by_count(), sinks.term_count_line(rows))
     return sinks.read_back(spark, out_dir)
 
 
@@ -239,7 +243,7 @@ def write_stopwords(spark: SparkSession, tables_dir: str, out_dir: str | None =
                     min_count: int = 4000) -> DataFrame:
     out_dir = out_dir or fresh_dir(spark, "write_stopwords")
     rows = cp.discover_stopwords(spark, tables_dir, min_count)
-    sinks.write_lines(rows, out_dir, BY_COUNT, sinks.stopword_csv_line(rows))
+    sinks.write_lines(rows, out_dir, _by_count(), sinks.stopword_csv_line(rows))
     return sinks.read_back(spark, out_dir)
 
 
