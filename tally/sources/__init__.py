@@ -11,6 +11,12 @@ from tally.sources.baskets import (
     read_str_baskets,
 )
 from tally.sources.corpus import read_corpus, read_stopwords
+from tally.sources.files import (
+    read_basket_files,
+    read_corpus_files,
+    read_pageview_files,
+    read_stopword_file,
+)
 from tally.sources.lines import read_lines
 from tally.sources.pageviews import (
     dedupe_lines,
@@ -24,7 +30,11 @@ __all__ = [
     "dedupe_lines",
     "malformed_pageview_lines",
     "parse_pageviews",
+    "read_basket_files",
     "read_corpus",
+    "read_corpus_files",
+    "read_pageview_files",
+    "read_stopword_file",
     "read_int_baskets",
     "read_lines",
     "read_stopwords",
