@@ -26,6 +26,11 @@ def inverted_index(tokens: DataFrame) -> DataFrame:
     array form puts a term's whole posting list in one row.
     """
     pairs = tokens.select("term", "doc_id").distinct()
+    return doc_lists(pairs)
+
+
+def doc_lists(pairs: DataFrame) -> DataFrame:
+    """``term, doc_ids`` from distinct ``(term, doc_id)`` pairs."""
     return pairs.groupBy("term").agg(F.array_sort(F.collect_list("doc_id")).alias("doc_ids"))
 
 
@@ -49,6 +54,25 @@ def assign_term_ids(terms: DataFrame) -> DataFrame:
     return with_dense_ids(distinct_terms, [F.col("term")], "term_id").select("term_id", "term")
 
 
+def numbered(index: DataFrame) -> DataFrame:
+    """Number the rows of an index keyed by term 1..V in term order (``term_id`` first).
+
+    The index is numbered in place, so no separate vocabulary or join is needed.
+    """
+    return with_dense_ids(index, [F.col("term")], "term_id")
+
+
+def totals_from_term_docs(term_docs: DataFrame) -> DataFrame:
+    """``n_terms, n_single_doc, n_hapax`` from :func:`term_doc_counts` rows."""
+    per_term = term_docs.groupBy("term").agg(
+        F.count(F.lit(1)).alias("n_docs"), F.sum("tf").alias("n_tokens"))
+    return per_term.agg(
+        F.count(F.lit(1)).alias("n_terms"),
+        F.count_if(F.col("n_docs") == 1).cast("bigint").alias("n_single_doc"),
+        F.count_if(F.col("n_tokens") == 1).cast("bigint").alias("n_hapax"),
+    )
+
+
 def number_index(index: DataFrame, term_ids: DataFrame) -> DataFrame:
     """Attach ``term_id`` to an index keyed by term (both have one row per term)."""
     return term_ids.join(index, "term")

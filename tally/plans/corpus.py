@@ -119,17 +119,14 @@ def document_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def numbered_inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``term_id, term, doc_ids`` for the indexed corpus."""
-    words = indexed_tokens(spark, tables_dir)
-    return ix.number_index(ix.inverted_index(words), ix.assign_term_ids(words)).select(
+    return ix.numbered(ix.inverted_index(indexed_tokens(spark, tables_dir))).select(
         "term_id", "term", "doc_ids")
 
 
 def numbered_counted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``term_id, term, postings`` for the indexed corpus."""
-    words = indexed_tokens(spark, tables_dir)
-    counted = ix.counted_index(ix.term_doc_counts(words))
-    return ix.number_index(counted, ix.assign_term_ids(words)).select(
-        "term_id", "term", "postings")
+    counted = ix.counted_index(ix.term_doc_counts(indexed_tokens(spark, tables_dir)))
+    return ix.numbered(counted).select("term_id", "term", "postings")
 
 
 def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:

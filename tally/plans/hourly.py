@@ -3,7 +3,10 @@
 Shards (dump files) are merged in landing order, backfilled shards (no
 landing time) first. Each merge adds the new shards' hourly totals to the
 table keyed by ``(dump_hour, project)``: existing hours are updated, new
-ones inserted, however late a shard lands. The table is versioned; a merge
+ones inserted, however late a shard lands. The landing table is scanned once
+per run: its unmerged lines are summed per shard, hour and project (copies
+of a line always sit in the same shard), and the merges then read only
+those small per-shard totals. The table is versioned; a merge
 writes version ``v`` from version ``v - 1`` and then records its shards with
 ``v`` in the ledger, so a restart recomputes an unrecorded merge from the
 same predecessor and no shard is ever counted twice.
@@ -11,6 +14,8 @@ same predecessor and no shard is ever counted twice.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,11 +28,15 @@ EMPTY_SCHEMA = ("dump_hour timestamp, project string, views bigint, n_lines bigi
                 "last_loaded_at timestamp")
 
 
-def hourly_totals(lines: DataFrame) -> DataFrame:
-    """Hourly totals of raw dump lines: parsed, one row per line, then summed."""
-    one_per_line = parse_pageviews(
-        lines, columns=["dump_hour", "project", "views", "loaded_at"], carry=["loaded_at"])
-    return one_per_line.groupBy(*KEY).agg(
+def hourly_totals(lines: DataFrame, by_shard: bool = False) -> DataFrame:
+    """Hourly totals of raw dump lines: parsed, one row per line, then summed.
+
+    With ``by_shard`` the totals are kept apart per ``dump_file``.
+    """
+    group = (["dump_file"] if by_shard else []) + KEY
+    one_per_line = parse_pageviews(lines, columns=group + ["views", "loaded_at"],
+                                   carry=["loaded_at"])
+    return one_per_line.groupBy(*group).agg(
         F.sum("views").cast("bigint").alias("views"),
         F.count(F.lit(1)).alias("n_lines"),
         F.max("loaded_at").alias("last_loaded_at"),
@@ -72,20 +81,27 @@ def hourly_views_late_merge(spark: SparkSession, tables_dir: str, out_dir: str |
     pending = lines
     if ledger is not None:
         pending = lines.join(F.broadcast(ledger.select("dump_file")), "dump_file", "left_anti")
+    # The one scan of the landing table: per-shard hourly totals, stored.
+    per_shard = hourly_totals(pending, by_shard=True)
+    run = f"{out_dir}/runs/{uuid.uuid4().hex}"
+    per_shard.write.parquet(run)
+    per_shard = spark.read.parquet(run)
     # One row per shard: the landing order is planned on shard names only.
     shards = pending.groupBy("dump_file").agg(F.min("loaded_at").alias("landed")).orderBy(
         F.col("landed").asc_nulls_first(), "dump_file").collect()
     version = 0 if ledger is None else ledger.agg(F.max("version")).first()[0]
     for start in range(0, len(shards), shards_per_merge):
         names = [row["dump_file"] for row in shards[start:start + shards_per_merge]]
-        batch = spark.createDataFrame([(n,) for n in names], "dump_file string")
-        updates = hourly_totals(pending.join(F.broadcast(batch), "dump_file", "left_semi"))
+        updates = per_shard.where(F.col("dump_file").isin(names)).groupBy(*KEY).agg(
+            F.sum("views").cast("bigint").alias("views"),
+            F.sum("n_lines").cast("bigint").alias("n_lines"),
+            F.max("last_loaded_at").alias("last_loaded_at"))
         current = (spark.read.parquet(f"{out_dir}/v={version}") if version > 0
                    else spark.createDataFrame([], EMPTY_SCHEMA))
         version += 1
         merge_hourly(current, updates).write.mode("overwrite").parquet(f"{out_dir}/v={version}")
-        batch.select("dump_file", F.lit(version).alias("version")).write.mode("append").parquet(
-            ledger_path)
+        spark.createDataFrame([(n, version) for n in names], "dump_file string, version int") \
+            .write.mode("append").parquet(ledger_path)
     if version == 0:
         return spark.createDataFrame([], EMPTY_SCHEMA)
     return spark.read.parquet(f"{out_dir}/v={version}")

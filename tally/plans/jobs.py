@@ -66,8 +66,8 @@ def _indexed_tokens(spark: SparkSession, tables_dir: str, stopwords_path: str |
     return tx.remove_stopwords(words, stop)
 
 
-def _write_totals(spark: SparkSession, words: DataFrame, out_dir: str) -> DataFrame:
-    totals = _stored(ix.index_totals(words.select("term", "doc_id")), f"{out_dir}/totals")
+def _write_totals(spark: SparkSession, term_docs: DataFrame, out_dir: str) -> DataFrame:
+    totals = _stored(ix.totals_from_term_docs(term_docs), f"{out_dir}/totals")
     v = F.col("n_terms").cast("string")
     u = F.col("n_single_doc").cast("string")
     sinks.write_single_line(spark, F.concat(F.lit("Total\t"), v), f"{out_dir}/count", totals)
@@ -77,23 +77,31 @@ def _write_totals(spark: SparkSession, words: DataFrame, out_dir: str) -> DataFr
     return totals
 
 
+def _term_docs(spark: SparkSession, tables_dir: str, stopwords_path: str | None,
+               out_dir: str) -> DataFrame:
+    """The one pass over the corpus: per (term, document) counts, stored."""
+    words = _indexed_tokens(spark, tables_dir, stopwords_path)
+    return _stored(ix.term_doc_counts(words), f"{out_dir}/term_docs")
+
+
 def inverted_index_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                        stopwords_path: str | None = None) -> DataFrame:
     """Numbered inverted index after stop-word removal.
 
     Stop words come from the ``stopword_lines`` table, or from a CSV folder
-    written by :func:`stopword_job` when ``stopwords_path`` is given. Outputs:
-    ``index`` (Parquet ``term_id, term, doc_ids``), ``index_lines`` ('id TAB
-    term TAB d1, d2' by id), and the totals ``count``, ``uniqfiles`` and
-    ``uniq_total``.
+    written by :func:`stopword_job` when ``stopwords_path`` is given. The
+    corpus is tokenized once into stored per-document counts
+    (``term_docs``); the index, its ids and the totals all derive from them.
+    Outputs: ``index`` (Parquet ``term_id, term, doc_ids``), ``index_lines``
+    ('id TAB term TAB d1, d2' by id), and the totals ``count``,
+    ``uniqfiles`` and ``uniq_total``.
     """
     out_dir = out_dir or fresh_dir(spark, "inverted_index_job")
-    words = _indexed_tokens(spark, tables_dir, stopwords_path)
-    numbered = ix.number_index(ix.inverted_index(words), ix.assign_term_ids(words)).select(
-        "term_id", "term", "doc_ids")
-    rows = _stored(numbered, f"{out_dir}/index")
+    term_docs = _term_docs(spark, tables_dir, stopwords_path, out_dir)
+    index = ix.numbered(ix.doc_lists(term_docs.select("term", "doc_id")))
+    rows = _stored(index.select("term_id", "term", "doc_ids"), f"{out_dir}/index")
     sinks.write_lines(rows, f"{out_dir}/index_lines", ["term_id"], sinks.inverted_index_line(rows))
-    _write_totals(spark, words, out_dir)
+    _write_totals(spark, term_docs, out_dir)
     return rows
 
 
@@ -102,13 +110,11 @@ def counted_index_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Numbered index with per-document counts; outputs as :func:`inverted_index_job`
     with 'id TAB term TAB d1 #2, d2 #1' lines."""
     out_dir = out_dir or fresh_dir(spark, "counted_index_job")
-    words = _indexed_tokens(spark, tables_dir, stopwords_path)
-    counted = ix.counted_index(ix.term_doc_counts(words))
-    numbered = ix.number_index(counted, ix.assign_term_ids(words)).select(
-        "term_id", "term", "postings")
-    rows = _stored(numbered, f"{out_dir}/index")
+    term_docs = _term_docs(spark, tables_dir, stopwords_path, out_dir)
+    index = ix.numbered(ix.counted_index(term_docs))
+    rows = _stored(index.select("term_id", "term", "postings"), f"{out_dir}/index")
     sinks.write_lines(rows, f"{out_dir}/index_lines", ["term_id"], sinks.counted_index_line(rows))
-    _write_totals(spark, words, out_dir)
+    _write_totals(spark, term_docs, out_dir)
     return rows
 
 
@@ -261,8 +267,7 @@ def write_counted_index(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 def write_index_summary(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or fresh_dir(spark, "write_index_summary")
-    words = _indexed_tokens(spark, tables_dir, None)
-    _write_totals(spark, words, out_dir)
+    _write_totals(spark, _term_docs(spark, tables_dir, None, out_dir), out_dir)
     return index_summary(spark, out_dir)
 
 
