@@ -2,21 +2,21 @@
 
 from tally.functions.numbers import int64_or_null, is_int64
 from tally.functions.text import (
-    ALNUM_TOKEN,
+    UNDERSCORE,
     WHITESPACE,
+    alnum_pieces,
     base_name,
-    kept_pieces,
     strip_bom,
     utf16_length,
 )
 
 __all__ = [
-    "ALNUM_TOKEN",
+    "UNDERSCORE",
     "WHITESPACE",
+    "alnum_pieces",
     "base_name",
     "int64_or_null",
     "is_int64",
-    "kept_pieces",
     "strip_bom",
     "utf16_length",
 ]

@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Token separators: space, tab, line feed, vertical tab, form feed, carriage return.
-WHITESPACE = r"[ \t\n\x0B\f\r]+"
+# Token separators: space, tab, line feed, vertical tab, form feed, carriage
+# return (the body of a regex character class).
+WHITESPACE = r" \t\n\x0B\f\r"
 
-# A kept token consists only of ASCII letters and digits; \A and \z anchor the
-# whole string (a bare $ would also match before a final line separator).
-ALNUM_TOKEN = r"\A[A-Za-z0-9]+\z"
+# Title terms are separated by underscores.
+UNDERSCORE = "_"
 
 BOM = "﻿"
 
@@ -30,13 +30,18 @@ def strip_bom(line: Column, line_no: Column) -> Column:
     return F.when(opens_file, line.substr(F.lit(2), F.length(line))).otherwise(line)
 
 
-def kept_pieces(text: Column, separator: str, keep: str = ALNUM_TOKEN) -> Column:
-    """Split ``text`` at ``separator`` (a regex) and keep the pieces matching ``keep``.
+def alnum_pieces(text: Column, separators: str) -> Column:
+    """The pieces of ``text`` between ``separators`` that are entirely ASCII letters and digits.
 
-    The result is an array in the original order, so its 1-based index is the
-    position among kept pieces.
+    ``separators`` is the body of a character class. Pieces are separated by
+    runs of those characters; a piece holding anything else (``end.``,
+    ``it's``, ``café``) is dropped, not cleaned. One regex pass finds the
+    kept pieces in order, so the 1-based index in the result is the position
+    among kept pieces: a run of ASCII letters and digits counts only when
+    neither neighbour is a non-separator character.
     """
-    return F.filter(F.split(text, separator, -1), lambda piece: piece.rlike(keep))
+    pattern = rf"(?<![^{separators}])[A-Za-z0-9]+(?![^{separators}])"
+    return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
 def utf16_length(text: Column) -> Column:

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tally.functions import kept_pieces, utf16_length
+from tally.functions import UNDERSCORE, alnum_pieces, utf16_length
 from tally.operators.text import rank_top
 
 RECORD = ["project", "title", "views", "size_bytes"]
@@ -167,7 +167,7 @@ def title_terms(pv: DataFrame, line_key: Sequence[str] | None = None) -> DataFra
     rows = one_per_line(pv, line_key, ["dump_file", "line_no", "title"])
     return rows.select(
         "dump_file", "line_no",
-        F.posexplode(kept_pieces(F.lower(F.col("title")), "_")).alias("_i", "term"),
+        F.posexplode(alnum_pieces(F.lower(F.col("title")), UNDERSCORE)).alias("_i", "term"),
     ).select("dump_file", "line_no", (F.col("_i") + 1).cast("int").alias("pos"), "term")
 
 

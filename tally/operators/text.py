@@ -7,11 +7,11 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tally.functions import WHITESPACE, kept_pieces
+from tally.functions import WHITESPACE, alnum_pieces
 from tally.session import broadcast_if_small
 
 
-def tokenize(corpus: DataFrame) -> DataFrame:
+def tokenize(corpus: DataFrame, positions: bool = True) -> DataFrame:
     """Split corpus lines into lower-cased ASCII letter-and-digit tokens.
 
     Input ``doc_id, file_path, line_no, text`` (see
@@ -19,13 +19,18 @@ def tokenize(corpus: DataFrame) -> DataFrame:
     a piece is kept only if it is entirely ASCII letters and digits (``end.``
     and ``it's`` are dropped, not cleaned) and then lower-cased. ``pos`` is the
     1-based ordinal among the line's kept tokens. Everything happens inside the
-    row: no shuffle.
+    row: no shuffle. With ``positions=False`` the ``pos`` column is left out,
+    for plans that only count.
 
     Returns ``doc_id, file_path, line_no, pos int, term``.
     """
+    pieces = alnum_pieces(F.col("text"), WHITESPACE)
+    if not positions:
+        return corpus.select(
+            "doc_id", "file_path", "line_no", F.explode(pieces).alias("_piece")
+        ).select("doc_id", "file_path", "line_no", F.lower("_piece").alias("term"))
     return corpus.select(
-        "doc_id", "file_path", "line_no",
-        F.posexplode(kept_pieces(F.col("text"), WHITESPACE)).alias("_i", "_piece"),
+        "doc_id", "file_path", "line_no", F.posexplode(pieces).alias("_i", "_piece"),
     ).select(
         "doc_id", "file_path", "line_no",
         (F.col("_i") + 1).cast("int").alias("pos"),

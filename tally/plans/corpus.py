@@ -26,8 +26,9 @@ def stopword_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_stopwords(read_table(spark, tables_dir, STOPWORD_LINES))
 
 
-def indexed_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tx.remove_stopwords(tokens(spark, tables_dir), stopword_list(spark, tables_dir))
+def indexed_tokens(spark: SparkSession, tables_dir: str, positions: bool = True) -> DataFrame:
+    words = tx.tokenize(corpus(spark, tables_dir), positions)
+    return tx.remove_stopwords(words, stopword_list(spark, tables_dir))
 
 
 def read_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,7 +48,7 @@ def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Corpus-wide occurrences of each term."""
-    return tx.term_counts(tokens(spark, tables_dir))
+    return tx.term_counts(tx.tokenize(corpus(spark, tables_dir), positions=False))
 
 
 def discover_stopwords(spark: SparkSession, tables_dir: str, min_count: int = 4000) -> DataFrame:
@@ -78,12 +79,12 @@ def remove_stopwords(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Indexed terms with their sorted distinct documents."""
-    return ix.inverted_index(indexed_tokens(spark, tables_dir))
+    return ix.inverted_index(indexed_tokens(spark, tables_dir, False))
 
 
 def term_doc_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of each indexed term per document."""
-    return ix.term_doc_counts(indexed_tokens(spark, tables_dir))
+    return ix.term_doc_counts(indexed_tokens(spark, tables_dir, False))
 
 
 def counted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,45 +94,45 @@ def counted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def assign_term_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Indexed terms numbered 1..V in code-point order."""
-    return ix.assign_term_ids(indexed_tokens(spark, tables_dir))
+    return ix.assign_term_ids(indexed_tokens(spark, tables_dir, False))
 
 
 def vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of distinct indexed terms."""
-    return ix.vocabulary_size(indexed_tokens(spark, tables_dir))
+    return ix.vocabulary_size(indexed_tokens(spark, tables_dir, False))
 
 
 def hapax_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of indexed terms occurring once in the whole corpus."""
-    return ix.hapax_count(indexed_tokens(spark, tables_dir))
+    return ix.hapax_count(indexed_tokens(spark, tables_dir, False))
 
 
 def single_doc_term_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of indexed terms found in exactly one document."""
-    return ix.single_doc_term_count(indexed_tokens(spark, tables_dir))
+    return ix.single_doc_term_count(indexed_tokens(spark, tables_dir, False))
 
 
 def document_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files, lines, tokens and distinct terms per document."""
     lines = corpus(spark, tables_dir)
-    return ix.document_stats(lines, tx.tokenize(lines))
+    return ix.document_stats(lines, tx.tokenize(lines, positions=False))
 
 
 def numbered_inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``term_id, term, doc_ids`` for the indexed corpus."""
-    return ix.numbered(ix.inverted_index(indexed_tokens(spark, tables_dir))).select(
+    return ix.numbered(ix.inverted_index(indexed_tokens(spark, tables_dir, False))).select(
         "term_id", "term", "doc_ids")
 
 
 def numbered_counted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``term_id, term, postings`` for the indexed corpus."""
-    counted = ix.counted_index(ix.term_doc_counts(indexed_tokens(spark, tables_dir)))
+    counted = ix.counted_index(ix.term_doc_counts(indexed_tokens(spark, tables_dir, False)))
     return ix.numbered(counted).select("term_id", "term", "postings")
 
 
 def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct indexed terms (HyperLogLog++, within 5%)."""
-    return sk.approx_distinct(indexed_tokens(spark, tables_dir), "term")
+    return sk.approx_distinct(indexed_tokens(spark, tables_dir, False), "term")
 
 
 # DuckDB statements over the landing tables, registered as views under their

@@ -60,7 +60,7 @@ def stopwords_from_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _indexed_tokens(spark: SparkSession, tables_dir: str, stopwords_path: str | None) -> DataFrame:
-    words = cp.tokens(spark, tables_dir)
+    words = tx.tokenize(cp.corpus(spark, tables_dir), positions=False)
     stop = (cp.stopword_list(spark, tables_dir) if stopwords_path is None
             else stopwords_from_csv(spark, stopwords_path))
     return tx.remove_stopwords(words, stop)

@@ -116,7 +116,7 @@ def stream_term_counts(spark: SparkSession, tables_dir: str,
     """
     table, checkpoint = _folders(spark, "stream_term_counts", out_dir)
     lines = stream_table(spark, tables_dir, CORPUS_LINES)
-    counts = tx.term_counts(tx.tokenize(read_corpus(lines)))
+    counts = tx.term_counts(tx.tokenize(read_corpus(lines), positions=False))
     run_available(counts, checkpoint, upsert_batch(table, ["term"]))
     return read_table(spark, table, spark.createDataFrame([], "term string, term_count bigint"))
 

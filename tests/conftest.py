@@ -40,7 +40,7 @@ def spark() -> SparkSession:
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tally-test-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tally-test-"))
     yield session
 
 
