@@ -149,7 +149,8 @@ def _candidates(previous: DataFrame, k: int) -> DataFrame:
         F.col("n") == k).select("g", "itemset")
 
 
-def _count_contained(baskets: DataFrame, cand: DataFrame, supports: DataFrame, k: int) -> DataFrame:
+def _count_contained(baskets: DataFrame, cand: DataFrame, supports: DataFrame, k: int,
+                     n_cand: int | None = None) -> DataFrame:
     """Support of each candidate by a containment join on its rarest item.
 
     ``supports`` maps ``(g, item)`` to the item's support; the candidate's
@@ -161,7 +162,8 @@ def _count_contained(baskets: DataFrame, cand: DataFrame, supports: DataFrame, k
         "g", "itemset", "item", F.coalesce("support_count", F.lit(0)).alias("s"))
     anchored = ranked.groupBy("g", "itemset").agg(
         F.min(F.struct("s", "item"))["item"].alias("anchor"))
-    if anchored.count() <= CANDIDATES_MAX_ROWS:
+    # One anchored row per candidate, so the candidate count bounds its size.
+    if (n_cand if n_cand is not None else anchored.count()) <= CANDIDATES_MAX_ROWS:
         anchored = F.broadcast(anchored)
     probes = baskets.where(F.size("items") >= k).select(
         "g", F.explode("items").alias("anchor"), "items")
@@ -218,9 +220,10 @@ def mine_itemsets(baskets: DataFrame, limits: DataFrame, min_size: int = 1,
             break
         k += 1
         cand = checkpointed(_candidates(level, k))
-        if cand.count() == 0:
+        n_cand = cand.count()
+        if n_cand == 0:
             break
-        counted = _count_contained(pruned, cand, level1, k)
+        counted = _count_contained(pruned, cand, level1, k, n_cand)
         level = checkpointed(_apply_limits(counted, limits))
     return _union(levels, baskets)
 

@@ -23,8 +23,16 @@ def _pieces(line: Column) -> Column:
 
 
 def _int_items_ok(pieces: Column) -> Column:
-    return F.forall(
+    """Every piece is ASCII digits fitting 64 bits.
+
+    A line of digits and spaces with no run of 19 or more digits passes on a
+    single regex test; only other lines pay for the per-piece check.
+    """
+    line = F.col("line")
+    plain = line.rlike(r"\A[0-9 ]+\z") & ~line.rlike("[0-9]{19}")
+    each = F.forall(
         pieces, lambda p: p.rlike(UNSIGNED_DIGITS) & p.try_cast("bigint").isNotNull())
+    return F.when(plain, F.lit(True)).otherwise(each)
 
 
 def _lines(basket_lines: DataFrame, dataset: str | None, comments: str) -> DataFrame:
@@ -53,8 +61,7 @@ def read_int_baskets(
         .select(
             "basket_file",
             "line_no",
-            F.array_sort(F.array_distinct(F.transform(pieces, lambda p: p.try_cast("bigint"))))
-            .alias("items"),
+            F.array_sort(F.array_distinct(pieces.try_cast("array<bigint>"))).alias("items"),
         )
     )
 
