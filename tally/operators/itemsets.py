@@ -172,13 +172,43 @@ def _count_contained(baskets: DataFrame, cand: DataFrame, supports: DataFrame, k
     return hits.groupBy("g", "itemset").agg(F.count(F.lit(1)).alias("support_count"))
 
 
+def _tighten(limits: DataFrame, best: dict, level: DataFrame,
+             top_k: int) -> tuple[DataFrame, dict]:
+    """Raise each group's count to the ``top_k``-th best count found so far.
+
+    Only each group's ``top_k`` best counts of the level are collected (a
+    per-group limit that Spark applies before the shuffle), so the driver
+    holds ``top_k`` numbers per group, a size fixed by the caller's
+    parameters, never by the data.
+    """
+    rank = Window.partitionBy("g").orderBy(F.desc("support_count"))
+    top = level.select("g", "support_count").withColumn("_r", F.row_number().over(rank)).where(
+        F.col("_r") <= top_k)
+    for row in top.collect():
+        best.setdefault(row["g"], []).append(row["support_count"])
+    for g in best:
+        best[g] = sorted(best[g], reverse=True)[:top_k]
+    raised = []
+    for row in limits.collect():
+        counts = best.get(row["g"], [])
+        c = row["min_count"]
+        raised.append((row["g"], max(c, counts[-1]) if len(counts) >= top_k else c))
+    return level.sparkSession.createDataFrame(raised, limits.schema), best
+
+
 def mine_itemsets(baskets: DataFrame, limits: DataFrame, min_size: int = 1,
-                  max_size: int | None = None) -> DataFrame:
+                  max_size: int | None = None, top_k: int | None = None) -> DataFrame:
     """All itemsets with ``min_size <= size <= max_size`` reaching their group's count.
 
     ``baskets``: ``g, items`` (distinct items ascending). ``limits``: ``g,
     min_count`` with one row per group. Returns ``g, itemset, support_count``.
     Each level is checkpointed, so the plan does not grow with the depth.
+
+    With ``top_k`` only the itemsets that can rank among each group's
+    ``top_k`` most frequent are needed: after every level a group's count is
+    raised to the ``top_k``-th best count found so far. Every found itemset is
+    real, so the true cut-off is never below that count, and every subset of
+    an itemset above the cut-off cleared every earlier level's count too.
     """
     levels: list[DataFrame] = []
     counts1 = baskets.select("g", F.explode("items").alias("item")).groupBy("g", "item").agg(
@@ -209,8 +239,14 @@ def mine_itemsets(baskets: DataFrame, limits: DataFrame, min_size: int = 1,
     pair_counts = pruned.select("g", F.explode(_pairs(F.col("items"))).alias("itemset")).groupBy(
         "g", "itemset").agg(F.count(F.lit(1)).alias("support_count"))
     level = checkpointed(_apply_limits(pair_counts, limits))
+    best: dict = {}
+    if top_k:
+        limits, best = _tighten(limits, best, level1, top_k)
     k = 2
     while True:
+        if top_k:
+            limits, best = _tighten(limits, best, level, top_k)
+            level = _apply_limits(level, limits)
         size = level.count()
         if size == 0:
             break
@@ -427,7 +463,7 @@ def top_patterns_per_item(baskets: DataFrame, features: Sequence = (17,), k: int
     limits = feature_counts.join(kth, "g", "left").select(
         "g", F.greatest(floor, reach).cast("bigint").alias("min_count"))
     limits = checkpointed(limits)
-    found = mine_itemsets(cond, limits, min_size=1)
+    found = mine_itemsets(cond, limits, min_size=1, top_k=k - 1 if k > 1 else None)
     with_feature = found.select(
         "g", F.array_sort(F.array_union("itemset", F.array(F.col("g")))).alias("itemset"),
         "support_count")

@@ -93,7 +93,7 @@ WHERE dataset = '{dataset}' AND ltrim(line, ' ') <> '' AND substr(line, 1, 1) NO
 
 INT_BASKETS_SQL = (
     "SELECT basket_file, line_no, list_sort(list_distinct(list_transform(pieces, lambda p: "
-    "CAST(p AS BIGINT)))) AS items FROM (" + _BASKET_PIECES.format(dataset="incidents") + ") "
+    "TRY_CAST(p AS BIGINT)))) AS items FROM (" + _BASKET_PIECES.format(dataset="incidents") + ") "
     "WHERE len(list_filter(pieces, lambda p: NOT (regexp_full_match(p, '[0-9]+') "
     "AND TRY_CAST(p AS BIGINT) IS NOT NULL))) = 0")
 
