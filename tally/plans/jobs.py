@@ -22,12 +22,22 @@ from tally.operators import text as tx
 from tally.plans import corpus as cp
 from tally.plans import itemsets as ip
 from tally.plans import pageviews as pp
-from tally.sources import basket_quarantine, read_lines, read_stopwords
+from tally.sources import (
+    basket_quarantine,
+    malformed_pageview_lines,
+    parse_pageviews,
+    read_lines,
+    read_stopwords,
+)
 from tally.session import fresh_dir
 from tally.sources.pageviews import LINE_KEY, PAGEVIEW_COLUMNS
 
 
 
+# Tasks writing each shard's partition of the loaded table.
+WRITERS_PER_SHARD = 8
+
+
 def _by_count() -> list:
     """Highest count first, ties by term."""
     return [F.desc("term_count"), F.asc("term")]
@@ -139,7 +149,6 @@ def pageview_load_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     adding rows; a shard enters ``loaded`` only after its rows are committed.
     """
     out_dir = out_dir or fresh_dir(spark, "pageview_load_job")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     lines = pp.dump_lines(spark, tables_dir)
     ledger = f"{out_dir}/loaded"
     done = _existing(spark, ledger)
@@ -148,12 +157,14 @@ def pageview_load_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     new_shards = lines.select("dump_file").distinct()
     if new_shards.limit(1).count() > 0:
         shards = _stored(new_shards, f"{out_dir}/batches/{_stamp()}")
-        from tally.sources import malformed_pageview_lines, parse_pageviews
-
-        (parse_pageviews(lines).repartition("dump_file").write.mode("overwrite")
-         .partitionBy("dump_file").parquet(f"{out_dir}/pageviews"))
-        (malformed_pageview_lines(lines).repartition("dump_file").write.mode("overwrite")
-         .partitionBy("dump_file").parquet(f"{out_dir}/quarantine"))
+        for table, rows in (("pageviews", parse_pageviews(lines)),
+                            ("quarantine", malformed_pageview_lines(lines))):
+            # Each shard is written by a bounded number of tasks: few files per
+            # shard, and a very large shard still spreads over several tasks.
+            salt = F.pmod(F.xxhash64("line_no"), F.lit(WRITERS_PER_SHARD))
+            (rows.repartition("dump_file", salt).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic")
+             .partitionBy("dump_file").parquet(f"{out_dir}/{table}"))
         shards.write.mode("append").parquet(ledger)
     table = _existing(spark, f"{out_dir}/pageviews")
     if table is None:
