@@ -228,9 +228,11 @@ def pageview_summary(pv: DataFrame, line_key: Sequence[str] | None = None,
     """One-row report: distinct records, size statistics, projects, leading-word
     titles, single-view share and distinct title terms.
 
-    The per-line measures come from one aggregation over the de-duplicated
-    log; the distinct measures are separate aggregations whose results are
-    single rows, joined on nothing but their one row each.
+    Everything derives from one de-duplicated pass over the log. The per-line
+    measures are one aggregation; the three distinct counts are one more: each
+    line contributes its record, its project and its title terms as tagged
+    keys, the keys are made distinct (combined in every task first) and
+    counted per tag. Both aggregations read the same de-duplicating exchange.
     """
     rows = one_per_line(pv, line_key, ["project", "title", "views", "size_bytes"])
     match = leading_word(F.col("title"), word)
@@ -243,16 +245,29 @@ def pageview_summary(pv: DataFrame, line_key: Sequence[str] | None = None,
         F.count_if(match & ~F.col("project").startswith(project_prefix)).alias("the_titles_non_en"),
         F.count_if(F.col("views") == 1).alias("ones"),
     )
-    distinct_records = distinct_record_count(pv).select("n_records").scalar()
-    n_projects = pv.select("project").distinct().agg(F.count(F.lit(1))).scalar()
-    distinct_terms = distinct_title_term_count(pv).select("n_terms").scalar()
+    # Fields hold no spaces, so the space-joined fields identify a record.
+    record = F.concat_ws(" ", "project", "title", F.col("views").cast("string"),
+                         F.col("size_bytes").cast("string"))
+    terms = F.transform(alnum_pieces(F.lower(F.col("title")), UNDERSCORE),
+                        lambda t: F.struct(F.lit(3).alias("tag"), t.alias("key")))
+    keys = rows.select(F.explode(F.concat(
+        F.array(F.struct(F.lit(1).alias("tag"), record.alias("key")),
+                F.struct(F.lit(2).alias("tag"), F.col("project").alias("key"))),
+        terms)).alias("k")).select("k.tag", "k.key").distinct()
+    counts = keys.agg(F.struct(*[
+        F.count_if(F.col("tag") == tag).cast("bigint").alias(f"n{tag}") for tag in (1, 2, 3)
+    ])).scalar()
+
+    def distinct_count(tag: int) -> Column:
+        return F.coalesce(counts[f"n{tag}"], F.lit(0))
+
     return base.select(
-        distinct_records.alias("distinct_records"),
+        distinct_count(1).cast("bigint").alias("distinct_records"),
         "min_size", "max_size",
         F.when(F.col("n") > 0, F.expr("total div n")).cast("bigint").alias("mean_size"),
-        n_projects.alias("n_projects"),
+        distinct_count(2).cast("bigint").alias("n_projects"),
         F.col("the_titles").cast("bigint").alias("the_titles"),
         F.col("the_titles_non_en").cast("bigint").alias("the_titles_non_en"),
         F.when(F.col("n") > 0, F.lit(100.0) * F.col("ones") / F.col("n")).alias("single_view_percent"),
-        distinct_terms.alias("distinct_title_terms"),
+        distinct_count(3).cast("bigint").alias("distinct_title_terms"),
     )
