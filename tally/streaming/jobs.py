@@ -16,12 +16,13 @@ from tally.session import fresh_dir
 from tally.sources import basket_quarantine, read_corpus, read_int_baskets
 from tally.sources.pageviews import LINE_KEY, malformed_reason, parse_pageviews
 from tally.sources.tables import BASKET_LINES, CORPUS_LINES, PAGECOUNT_LINES
-from tally.streaming.upsert import read_table, run_append, run_available, upsert_batch
-
-# How long copies of a line (which land together) are remembered for
-# de-duplication, measured in arrival time.
-DEDUPE_HORIZON = "1 day"
-
+from tally.streaming.upsert import (
+    add_batch,
+    read_table,
+    run_append,
+    run_available,
+    upsert_batch,
+)
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
@@ -47,32 +48,32 @@ def _folders(spark: SparkSession, name: str, out_dir: str | None) -> tuple[str,
     return f"{out_dir}/table", f"{out_dir}/checkpoint"
 
 
-def _arrival(df: DataFrame) -> DataFrame:
-    """Tag lines with an arrival time (backfills count as arriving at their hour)."""
-    return df.withColumn("_arrival", F.coalesce(F.col("loaded_at"), F.col("dump_hour"))) \
-        .withWatermark("_arrival", DEDUPE_HORIZON)
-
-
-def stream_views_per_project(spark: SparkSession, tables_dir: str,
-                             out_dir: str | None = None) -> DataFrame:
+def stream_views_per_project(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                             files_per_batch: int | None = None) -> DataFrame:
     """Views per project, kept current as dump lines stream in.
 
-    Lines are parsed by the page-view rules (malformed lines skipped); copies
-    of a line, which land together, are dropped within the de-duplication
-    horizon so the state stays bounded. Returns ``project, views``.
+    Lines are parsed by the page-view rules (malformed lines skipped). Copies
+    of a line land together, in one file, and a file is never split across
+    micro-batches, so each batch removes its own copies and its per-project
+    totals are added into the table; no de-duplication state is kept, and
+    the arrival order of shards does not matter. Returns ``project, views``.
     """
     table, checkpoint = _folders(spark, "stream_views_per_project", out_dir)
-    lines = _arrival(stream_table(spark, tables_dir, PAGECOUNT_LINES))
-    records = lines.where(malformed_reason().isNull()).dropDuplicatesWithinWatermark(LINE_KEY)
-    parsed = parse_pageviews(records, dedupe=False).select("project", "views")
-    totals = parsed.groupBy("project").agg(F.sum("views").cast("bigint").alias("views"))
-    run_available(totals, checkpoint, upsert_batch(table, ["project"]))
+    lines = stream_table(spark, tables_dir, PAGECOUNT_LINES, files_per_batch)
+
+    def totals(batch: DataFrame) -> DataFrame:
+        records = parse_pageviews(batch, columns=["project", "views"])
+        return records.groupBy("project").agg(F.sum("views").cast("bigint").alias("views"))
+
+    run_available(lines, checkpoint, add_batch(table, ["project"], totals, ["views"]),
+                  output_mode="append")
     empty = spark.createDataFrame([], "project string, views bigint")
     return read_table(spark, table, empty)
 
 
 def stream_hourly_views_watermark(spark: SparkSession, tables_dir: str, lateness_hours: float = 6,
-                                  out_dir: str | None = None) -> DataFrame:
+                                  out_dir: str | None = None,
+                                  files_per_batch: int | None = None) -> DataFrame:
     """Hourly views per project, closing each hour ``lateness_hours`` after it ends.
 
     A line counts when its shard landed no later than ``dump_hour + 1 hour +
@@ -80,7 +81,16 @@ def stream_hourly_views_watermark(spark: SparkSession, tables_dir: str, lateness
     go to the side output ``late`` under ``out_dir``. The event-time
     watermark trails the newest hour by one hour plus the lateness, so the
     state of an hour is dropped once no line can count for it any more.
-    Returns ``dump_hour, project, views, n_lines``.
+
+    Backfilled lines (no landing time) may carry any hour, so they stay out
+    of the watermarked aggregation, where they would move the watermark: their
+    copies land together, so each micro-batch removes its own copies, and the
+    batch totals are added into the table ``backfill``.
+
+    Outputs: ``closed_hours`` receives each hour of landed lines once, in
+    append mode, when the watermark passes it; ``table`` is the current view
+    of every such hour, open or closed, upserted each batch. The result adds
+    the backfill totals to it: ``dump_hour, project, views, n_lines``.
     """
     out_dir = out_dir or fresh_dir(spark, "stream_hourly_views_watermark")
     table, checkpoint = f"{out_dir}/table", f"{out_dir}/checkpoint"
@@ -88,22 +98,39 @@ def stream_hourly_views_watermark(spark: SparkSession, tables_dir: str, lateness
         F.lit(0), F.lit(0), F.lit(int(round(lateness_hours * 60))), F.lit(0))
     closes = F.col("dump_hour") + limit
     on_time = F.col("loaded_at").isNull() | (F.col("loaded_at") <= closes)
-    horizon_minutes = int(round(60 + lateness_hours * 60))
+    # One minute of slack keeps a line landing exactly at the limit inside.
+    horizon_minutes = int(round(60 + lateness_hours * 60)) + 1
 
-    lines = stream_table(spark, tables_dir, PAGECOUNT_LINES).where(malformed_reason().isNull())
+    lines = stream_table(spark, tables_dir, PAGECOUNT_LINES, files_per_batch).where(
+        malformed_reason().isNull())
     late = lines.where(~on_time)
     run_append(late, f"{out_dir}/late_checkpoint", f"{out_dir}/late")
 
-    kept = (lines.where(on_time)
+    kept = (lines.where(F.col("loaded_at").isNotNull() & on_time)
             .withWatermark("dump_hour", f"{horizon_minutes} minutes")
             .dropDuplicatesWithinWatermark(LINE_KEY))
-    parsed = parse_pageviews(kept, dedupe=False).select("dump_hour", "project", "views")
-    hourly = parsed.groupBy("dump_hour", "project").agg(
-        F.sum("views").cast("bigint").alias("views"), F.count(F.lit(1)).alias("n_lines"))
+    hourly = _hourly(kept)
     run_available(hourly, checkpoint, upsert_batch(table, ["dump_hour", "project"]))
-    empty = spark.createDataFrame(
-        [], "dump_hour timestamp, project string, views bigint, n_lines bigint")
-    return read_table(spark, table, empty)
+    run_append(hourly, f"{out_dir}/closed_checkpoint", f"{out_dir}/closed_hours")
+
+    backfill = lines.where(F.col("loaded_at").isNull())
+    run_available(backfill, f"{out_dir}/backfill_checkpoint",
+                  add_batch(f"{out_dir}/backfill", ["dump_hour", "project"],
+                            lambda batch: _hourly(batch.dropDuplicates(LINE_KEY)),
+                            ["views", "n_lines"]), output_mode="append")
+    schema = "dump_hour timestamp, project string, views bigint, n_lines bigint"
+    empty = spark.createDataFrame([], schema)
+    both = read_table(spark, table, empty).unionByName(
+        read_table(spark, f"{out_dir}/backfill", empty))
+    return both.groupBy("dump_hour", "project").agg(
+        F.sum("views").cast("bigint").alias("views"),
+        F.sum("n_lines").cast("bigint").alias("n_lines"))
+
+
+def _hourly(lines: DataFrame) -> DataFrame:
+    parsed = parse_pageviews(lines, dedupe=False).select("dump_hour", "project", "views")
+    return parsed.groupBy("dump_hour", "project").agg(
+        F.sum("views").cast("bigint").alias("views"), F.count(F.lit(1)).alias("n_lines"))
 
 
 def stream_term_counts(spark: SparkSession, tables_dir: str,

@@ -25,5 +25,33 @@ def test_hourly_stream_with_lateness(spark, sf):
     out = fresh_dir(spark, "hourly")
     got = rows_of(streams.stream_hourly_views_watermark(spark, sf, 6, out))
     assert got == duck_rows(pp.STREAM_HOURLY_VIEWS_WATERMARK_SQL, sf)
+    # Hours emitted as closed carry their final totals, each exactly once.
+    closed = rows_of(spark.read.parquet(f"{out}/closed_hours"))
+    assert len({r[:2] for r in closed}) == len(closed)
+    assert set(closed) <= set(got)
     wide = rows_of(streams.stream_hourly_views_watermark(spark, sf, 24 * 365))
     assert wide == rows_of(pp.views_per_project_hour(spark, sf))
+
+
+def test_hourly_stream_closes_hours_as_shards_land(spark, sf):
+    # Land the dump table again as separate files, one group of shards per
+    # file, in landing order (backfilled shards first).
+    from pyspark.sql import functions as F
+
+    lines = spark.read.parquet(f"{sf}/pagecount_lines.parquet")
+    order = (lines.groupBy("dump_file").agg(F.min("loaded_at").alias("landed"))
+             .orderBy(F.col("landed").asc_nulls_first(), "dump_file").collect())
+    landing = fresh_dir(spark, "landing")
+    groups = [order[i:i + 40] for i in range(0, len(order), 40)]
+    for group in groups:
+        names = [r.dump_file for r in group]
+        lines.where(F.col("dump_file").isin(names)).coalesce(1).write.mode("append").parquet(
+            f"{landing}/pagecount_lines.parquet")
+    out = fresh_dir(spark, "hourly")
+    views = rows_of(streams.stream_views_per_project(spark, landing, files_per_batch=1))
+    assert views == rows_of(pp.views_per_project(spark, sf))
+    got = rows_of(streams.stream_hourly_views_watermark(spark, landing, 6, out, files_per_batch=1))
+    assert got == duck_rows(pp.STREAM_HOURLY_VIEWS_WATERMARK_SQL, sf)
+    closed = rows_of(spark.read.parquet(f"{out}/closed_hours"))
+    assert closed and len({r[:2] for r in closed}) == len(closed)
+    assert set(closed) <= set(got)
