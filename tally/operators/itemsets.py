@@ -279,7 +279,8 @@ def _union(levels: list[DataFrame], baskets: DataFrame) -> DataFrame:
 
 def _single_group(baskets: DataFrame, min_support: float) -> tuple[DataFrame, DataFrame, int]:
     check_support(min_support)
-    grouped = baskets.select(F.lit(0).alias("g"), "items")
+    # Parsed once and stored: the count and the first levels all read it.
+    grouped = checkpointed(baskets.select(F.lit(0).alias("g"), "items"))
     n = grouped.count()
     limits = grouped.sparkSession.range(1).select(
         F.lit(0).alias("g"), min_count_for(F.lit(n), min_support).alias("min_count"))
@@ -364,10 +365,11 @@ def _son_local(baskets, local_support, parts, min_size, order_by):
     check_support(local_support, "local_support")
     if parts < 1:
         raise ValueError("parts must be at least 1")
-    n = baskets.count()
     if parts == 1:
-        chunked = baskets.select(F.lit(0).alias("g"), "items")
+        chunked = checkpointed(baskets.select(F.lit(0).alias("g"), "items"))
+        n = chunked.count()
     else:
+        n = baskets.count()
         per_chunk = n // parts
         ranked = with_dense_ids(baskets.select(*order_by, "items"), list(order_by), "_r")
         chunk = (F.lit(parts - 1) if per_chunk == 0 else
@@ -375,6 +377,9 @@ def _son_local(baskets, local_support, parts, min_size, order_by):
         chunked = ranked.select(chunk.cast("int").alias("g"), "items")
     sizes = chunked.groupBy("g").agg(F.count(F.lit(1)).alias("m"))
     limits = sizes.select("g", min_count_for(F.col("m"), local_support).alias("min_count"))
+    # One row per chunk, a number fixed by ``parts``: kept as a small local
+    # table so that no level recounts the chunks.
+    limits = baskets.sparkSession.createDataFrame(limits.collect(), "g int, min_count bigint")
     return mine_itemsets(chunked, limits, min_size), n
 
 
