@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,9 +44,18 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
     Used where a result is reused and must not be recomputed differently
     (row numbering) or where an iterative plan would otherwise grow.
+
+    An eager checkpoint runs one job to compute the rows and a second to
+    write them; the rows are cached for the length of the call so that the
+    second job writes them instead of computing them again. The returned
+    DataFrame reads the checkpoint files, so the cache is dropped at once.
     """
     work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

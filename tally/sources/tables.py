@@ -12,4 +12,22 @@ BASKET_LINES = "basket_lines"
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read the landing table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give an under-split scan at least one partition per core.
+
+    Parquet splits only at row-group boundaries, so a file written as one
+    large row group is scanned by one task, and every row-local step after it
+    (parsing, tokenizing, exploding) stays in that task until the first
+    shuffle. Such a scan is dealt round-robin over the session's default
+    parallelism. A large table already yields many more splits than cores,
+    so it is left as it is and no shuffle is added. The split count comes from
+    planning the scan over the file listing the DataFrame already holds; no
+    data is read.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
