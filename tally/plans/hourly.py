@@ -66,13 +66,17 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def hourly_views_late_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                            shards_per_merge: int = 24) -> DataFrame:
+                            shards_per_merge: int | None = None) -> DataFrame:
     """Merge every landed shard not yet merged into the hourly table; return it.
 
-    ``shards_per_merge`` shards are merged per step (one step per shard
-    with 1). Returns ``dump_hour, project, views, n_lines, last_loaded_at``.
+    By default all pending shards are merged in one step, so a run rewrites
+    the table once however large its backlog: the merge adds totals, so the
+    final table does not depend on how the shards are grouped into steps.
+    With ``shards_per_merge`` they are merged that many at a time in landing
+    order (one step per shard with 1), each step recorded before the next.
+    Returns ``dump_hour, project, views, n_lines, last_loaded_at``.
     """
-    if shards_per_merge < 1:
+    if shards_per_merge is not None and shards_per_merge < 1:
         raise ValueError("shards_per_merge must be at least 1")
     out_dir = out_dir or fresh_dir(spark, "hourly_views_late_merge")
     ledger_path = f"{out_dir}/merged_shards"
@@ -90,9 +94,14 @@ def hourly_views_late_merge(spark: SparkSession, tables_dir: str, out_dir: str |
     shards = pending.groupBy("dump_file").agg(F.min("loaded_at").alias("landed")).orderBy(
         F.col("landed").asc_nulls_first(), "dump_file").collect()
     version = 0 if ledger is None else ledger.agg(F.max("version")).first()[0]
-    for start in range(0, len(shards), shards_per_merge):
-        names = [row["dump_file"] for row in shards[start:start + shards_per_merge]]
-        updates = per_shard.where(F.col("dump_file").isin(names)).groupBy(*KEY).agg(
+    step = shards_per_merge or max(len(shards), 1)
+    for start in range(0, len(shards), step):
+        names = [row["dump_file"] for row in shards[start:start + step]]
+        # The stored totals hold pending shards only; a step that takes them
+        # all reads them without a filter.
+        chosen = per_shard if step >= len(shards) else per_shard.where(
+            F.col("dump_file").isin(names))
+        updates = chosen.groupBy(*KEY).agg(
             F.sum("views").cast("bigint").alias("views"),
             F.sum("n_lines").cast("bigint").alias("n_lines"),
             F.max("last_loaded_at").alias("last_loaded_at"))

@@ -80,7 +80,10 @@ def test_late_merge_does_not_depend_on_merge_size_or_restarts(spark, sf):
     per_shard = rows_of(hourly.hourly_views_late_merge(spark, sf, out, shards_per_merge=50))
     rerun = rows_of(hourly.hourly_views_late_merge(spark, sf, out, shards_per_merge=50))
     whole = rows_of(hourly.hourly_views_late_merge(spark, sf, fresh_dir(spark, "m"), 1000))
-    assert per_shard == rerun == whole
+    one_step_dir = fresh_dir(spark, "one")
+    one_step = rows_of(hourly.hourly_views_late_merge(spark, sf, one_step_dir))
+    assert per_shard == rerun == whole == one_step
+    assert spark.read.parquet(f"{one_step_dir}/merged_shards").select("version").distinct().count() == 1
     hours = rows_of(pp.views_per_project_hour(spark, sf))
     assert [r[:4] for r in whole] == hours
 
