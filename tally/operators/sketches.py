@@ -5,7 +5,9 @@
 * heavy hitters use a mergeable frequent-items summary: each partition keeps
   its ``k`` most frequent values with their counts lowered by the count of
   the ``k+1``-th, which undercounts any value by at most ``M_p / (k + 1)``
-  for a partition of ``M_p`` rows. Summing the summaries over partitions
+  for a partition of ``M_p`` rows; the summary is compacted as batches
+  arrive, so a task holds ``O(k)`` counters whatever the partition's
+  vocabulary. Summing the summaries over partitions
   undercounts by at most ``M / (k + 1)``, and only ``k`` rows per partition
   are shuffled, however skewed the values are.
 """
@@ -45,6 +47,19 @@ def approx_quantiles(df: DataFrame, column: str, probabilities: Sequence[float]
     ).select(F.col("_z.p").alias("p"), F.col("_z.v").alias(column))
 
 
+def _compact(counts, k: int):
+    """Keep the ``k`` largest counters, each lowered by the ``k+1``-th count.
+
+    Every compaction removes at least ``k + 1`` times the amount it lowers a
+    counter by, so however often a partition compacts, no value loses more
+    than ``M_p / (k + 1)`` in total.
+    """
+    counts = counts.sort_values(ascending=False, kind="stable")
+    floor = counts.iloc[k] if len(counts) > k else 0
+    kept = counts.iloc[:k] - floor
+    return kept[kept > 0]
+
+
 def _summary(k: int, column: str):
     def per_partition(batches):
         import pandas as pd
@@ -53,12 +68,12 @@ def _summary(k: int, column: str):
         for batch in batches:
             vc = batch[column].value_counts()
             counts = vc if counts is None else counts.add(vc, fill_value=0)
+            # Bounded memory: at most 2k counters plus one Arrow batch.
+            if len(counts) > 2 * k:
+                counts = _compact(counts, k)
         if counts is None or counts.empty:
             return
-        counts = counts.sort_values(ascending=False, kind="stable")
-        floor = counts.iloc[k] if len(counts) > k else 0
-        kept = counts.iloc[:k] - floor
-        kept = kept[kept > 0]
+        kept = _compact(counts, k)
         yield pd.DataFrame({column: kept.index.astype(object), "est_count": kept.values.astype("int64")})
 
     return per_partition

@@ -37,6 +37,23 @@ def test_heavy_hitters_on_a_skewed_column(spark):
     assert set(got) == {"hot"} and abs(got["hot"] - 10000) <= 30
 
 
+def test_heavy_hitters_bounds_hold_when_the_summary_compacts(spark):
+    # One partition of mostly unique values with k = 500: the summary passes
+    # 2k counters after the first Arrow batch and compacts many times.
+    n = 60000
+    v = (F.when(F.col("id") % 3 == 0, F.lit("a"))
+         .when(F.col("id") % 10 == 1, F.lit("b"))
+         .when(F.col("id") % 50 == 2, F.lit("c"))
+         .otherwise(F.concat(F.lit("u"), F.col("id").cast("string"))))
+    df = spark.range(0, n, 1, 1).select(v.alias("v"))
+    phi, eps = 0.01, 0.002
+    true = {r.v: r["count"] for r in df.groupBy("v").count().collect()}
+    got = {r.v: r.est_count for r in sk.heavy_hitters(df, "v", phi, eps).collect()}
+    assert {t for t, c in true.items() if c > phi * n} <= set(got)
+    assert all(true[t] >= (phi - eps) * n for t in got)
+    assert all(0 <= true[t] - c <= eps * n for t, c in got.items())
+
+
 def test_quantiles_within_rank_error(spark, sf):
     sizes = sorted(r.size_bytes for r in pp.pageview_parse(spark, sf).select("size_bytes").collect())
     n = len(sizes)
