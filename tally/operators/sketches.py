@@ -47,20 +47,21 @@ def approx_quantiles(df: DataFrame, column: str, probabilities: Sequence[float]
     ).select(F.col("_z.p").alias("p"), F.col("_z.v").alias(column))
 
 
-def _compact(counts, k: int):
-    """Keep the ``k`` largest counters, each lowered by the ``k+1``-th count.
-
-    Every compaction removes at least ``k + 1`` times the amount it lowers a
-    counter by, so however often a partition compacts, no value loses more
-    than ``M_p / (k + 1)`` in total.
-    """
-    counts = counts.sort_values(ascending=False, kind="stable")
-    floor = counts.iloc[k] if len(counts) > k else 0
-    kept = counts.iloc[:k] - floor
-    return kept[kept > 0]
-
-
 def _summary(k: int, column: str):
+    # Both functions are closures, so they travel to the Python workers by
+    # value and the workers need nothing but pandas.
+    def compact(counts):
+        """Keep the ``k`` largest counters, each lowered by the ``k+1``-th count.
+
+        Every compaction removes at least ``k + 1`` times the amount it lowers
+        a counter by, so however often a partition compacts, no value loses
+        more than ``M_p / (k + 1)`` in total.
+        """
+        counts = counts.sort_values(ascending=False, kind="stable")
+        floor = counts.iloc[k] if len(counts) > k else 0
+        kept = counts.iloc[:k] - floor
+        return kept[kept > 0]
+
     def per_partition(batches):
         import pandas as pd
 
@@ -70,10 +71,10 @@ def _summary(k: int, column: str):
             counts = vc if counts is None else counts.add(vc, fill_value=0)
             # Bounded memory: at most 2k counters plus one Arrow batch.
             if len(counts) > 2 * k:
-                counts = _compact(counts, k)
+                counts = compact(counts)
         if counts is None or counts.empty:
             return
-        kept = _compact(counts, k)
+        kept = compact(counts)
         yield pd.DataFrame({column: kept.index.astype(object), "est_count": kept.values.astype("int64")})
 
     return per_partition
