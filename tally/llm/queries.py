@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.llm import (
-    bpe, embedding_dedup, language_id, secret_scan, sharding, simhash, suffix_dedup)
+    bpe, decontamination, embedding_dedup, language_id, line_dedup, secret_scan, sharding,
+    simhash, suffix_dedup)
 from tally.llm import substring_dedup as substrings
 
 
@@ -22,6 +23,11 @@ def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir.rstrip('/')}/{name}.parquet")
 
 
+def vocabulary(spark: SparkSession) -> dict[bytes, int]:
+    """The byte-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
+    return bpe.read_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], BPE_VOCABULARY))
+
+
 def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Words left per document once 20-word sequences seen earlier are removed."""
     kept = substrings.without_repeats(table(spark, sf_dir, "documents"), window=20)
@@ -35,6 +41,17 @@ def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
                         "component_id")
 
 
+def without_boilerplate(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents without the lines that many sites share."""
+    return line_dedup.without_boilerplate(table(spark, sf_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents that hold passages of the benchmark, and which."""
+    return decontamination.leaks(table(spark, sf_dir, "documents"),
+                                 table(spark, sf_dir, "benchmark"))
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of the labelled ones."""
     docs = table(spark, sf_dir, "documents")
@@ -75,11 +92,8 @@ def embedding_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Token ids of every document, and what they decode to, as digests.
-
-    The vocabulary is read from the folder that TOKENIZER_DIR names.
-    """
-    ranks = bpe.read_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], BPE_VOCABULARY))
+    """Token ids of every document, and what they decode to, as digests."""
+    ranks = vocabulary(spark)
     encoded = bpe.encode(table(spark, sf_dir, "documents"), ranks, BPE_PATTERN)
     return bpe.decode(encoded, ranks).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
