@@ -21,9 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tally.llm.arrow import by_group, pieces, utf8, whole_groups
+from tally.llm.rolling import Spans
 
 BLOCK_BYTES = 1 << 25
 OUTPUT_BYTES = 1 << 23
+# Whatever any definition of white space may hold.
+BLANK = r"[\x00-\x20\x7f-\xa0\p{Z}]"
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -36,7 +39,7 @@ def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def split_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
+def split_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """Cut texts into words and number the distinct ones.
 
     A word starts at each single space between other characters and keeps that
@@ -47,12 +50,14 @@ def split_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
     parts = pc.split_pattern(pc.fill_null(texts, ""), " ")
     sizes = parts.value_lengths().to_numpy().astype(np.int64)
     coded = parts.flatten().dictionary_encode()
-    codes = coded.indices.to_numpy().astype(np.int64)
-    strings = coded.dictionary.to_pylist()
+    codes, strings = coded.indices.to_numpy(), coded.dictionary
+    del parts, coded
+    blank_start, blank_end = (
+        pc.match_substring_regex(strings, p).to_numpy(zero_copy_only=False)
+        for p in (f"^({BLANK}|$)", f"({BLANK}|^)$"))
+    first = np.cumsum(sizes) - sizes
     opening = np.zeros(len(codes), bool)
-    opening[np.cumsum(sizes) - sizes] = True
-    blank_start = np.array([not s or s[0].isspace() for s in strings], bool)
-    blank_end = np.array([not s or s[-1].isspace() for s in strings], bool)
+    opening[first] = True
     heads = opening.copy()
     heads[1:] |= ~(blank_end[codes[:-1]] | blank_start[codes[1:]])
     at = np.flatnonzero(heads)
@@ -61,17 +66,18 @@ def split_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
     wide = {}
     for k in np.flatnonzero(run > 1):
         text = " " * (not opening[at[k]]) + " ".join(
-            strings[c] for c in codes[at[k]:at[k] + run[k]])
+            strings.take(pa.array(codes[at[k]:at[k] + run[k]])).to_pylist())
         words[k] = wide.setdefault(text, 2 * len(strings) + len(wide))
-    wide = list(wide)
+    sizes = np.add.reduceat(heads, first, dtype=np.int64) if len(first) else sizes
     often = np.bincount(words, minlength=2 * len(strings) + len(wide))
     order = np.argsort(-often, kind="stable")[:np.count_nonzero(often)]
     rank = np.empty(len(often), np.uint32)
     rank[order] = np.arange(len(order))
-    text = np.searchsorted(np.cumsum(sizes), at, side="right")
-    return np.bincount(text, minlength=len(sizes)), rank[words], [
-        " " * (k % 2) + strings[k // 2] if k < 2 * len(strings) else wide[k - 2 * len(strings)]
-        for k in order.tolist()]
+    all_strings = pa.concat_arrays([strings, pa.array(list(wide), pa.string())])
+    plain = order < 2 * len(strings)
+    found = all_strings.take(pa.array(np.where(plain, order // 2, order - len(strings))))
+    space = pa.array(["", " "]).take(pa.array(order % 2 * plain))
+    return sizes, rank[words], pc.binary_join_element_wise(space, found, "")
 
 
 def blocks(batches):
@@ -87,11 +93,19 @@ def blocks(batches):
                    *split_texts(part.column("text")))
 
 
-def shares(words: list[str], parts: int) -> tuple[list[bytes], np.ndarray]:
-    """The words as bytes, and which of ``parts`` tasks encodes each."""
-    words = [w.encode() for w in words]
-    digest = xxhash.xxh32_intdigest
-    return words, np.fromiter(map(digest, words), np.int64, len(words)) % parts
+def shares(words: pa.Array, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Deal words to ``parts`` tasks by their content.
+
+    Returns the words' numbers ordered by task, and where each task's begin.
+    """
+    data, offsets = utf8(words)
+    share = np.empty(len(words), np.int32)
+    for a, b in pieces(offsets, 1 << 18):
+        at = offsets[a:b + 1] - offsets[a]
+        spans = Spans(data[offsets[a]:offsets[b]].astype(np.uint64) + np.uint64(1))
+        share[a:b] = spans.hash(at[:-1], at[1:]) % np.uint64(parts)
+    order = np.argsort(share, kind="stable")
+    return order, np.searchsorted(share[order], np.arange(parts + 1))
 
 
 def packed(numbers: np.ndarray) -> bytes:
@@ -122,20 +136,18 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str) -> DataFrame:
 
     def send_words(batches):
         for block, _, _, _, words in blocks(batches):
-            words, share = shares(words, parts)
-            order = np.argsort(share, kind="stable")
-            cuts = np.searchsorted(share[order], np.arange(parts + 1))
+            order, cuts = shares(words, parts)
+            dealt = words.take(pa.array(order)).cast(pa.binary())
             for k in np.flatnonzero(np.diff(cuts)):
+                own = dealt.slice(cuts[k], cuts[k + 1] - cuts[k])
                 yield pa.RecordBatch.from_pydict({
                     "share": pa.array([k], pa.int64()), "block": pa.array([block], pa.int64()),
-                    "words": pa.array([[words[i] for i in order[cuts[k]:cuts[k + 1]]]],
-                                      pa.list_(pa.binary()))})
+                    "words": pa.ListArray.from_arrays(pa.array([0, len(own)], pa.int32()), own)})
 
     def send_places(batches):
         for block, ids, sizes, codes, words in blocks(batches):
-            _, share = shares(words, parts)
             place = np.empty(len(words), np.int64)
-            place[np.argsort(share, kind="stable")] = np.arange(len(words))
+            place[shares(words, parts)[0]] = np.arange(len(words))
             yield pa.RecordBatch.from_pydict({
                 "block": pa.array([block], pa.int64()), "share": pa.array([-1], pa.int64()),
                 "doc_ids": pa.array([ids.to_pylist()], pa.list_(ids.type)),
