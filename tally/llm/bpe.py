@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tally.llm.arrow import by_group, pieces, utf8, whole_groups
+from tally.llm.arrow import by_group, group_bounds, pieces, utf8, whole_groups
 from tally.llm.rolling import Spans
 
 BLOCK_BYTES = 1 << 25
@@ -173,30 +173,35 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str) -> DataFrame:
 
     def assemble(batches):
         for table in whole_groups(batches, "block"):
-            rows = table.select(["share", "data"]).to_pylist()
-            coded = {r["share"]: r["data"] for r in rows if r["share"] >= 0}
-            lengths = [unpacked(coded[k][0]) for k in sorted(coded)]
-            ids = [unpacked(coded[k][1]) for k in sorted(coded)]
-            lengths = np.concatenate([np.zeros(0, np.uint32), *lengths]).astype(np.int64)
-            ids = np.concatenate([np.zeros(0, "<u4"), *ids])
-            first = np.cumsum(lengths) - lengths
-            for row, own in zip(rows, table.column("doc_ids")):
-                if row["share"] >= 0:
-                    continue
-                sizes, codes, place = map(unpacked, row["data"])
-                if len(place) != len(lengths):
-                    raise RuntimeError("the documents changed while they were being encoded")
-                bounds = np.append(0, np.cumsum(sizes.astype(np.int64)))
-                for a, b in pieces(bounds * 12, OUTPUT_BYTES):
-                    word = place[codes[bounds[a]:bounds[b]]]
-                    n = lengths[word]
-                    end = np.append(0, np.cumsum(n))
-                    at = np.repeat(first[word] - end[:-1], n) + np.arange(end[-1])
-                    stream, cut = ids[at].tobytes(), end[bounds[a:b + 1] - bounds[a]] * 4
-                    yield pa.RecordBatch.from_arrays(
-                        [own.values.slice(a, b - a),
-                         pa.array([stream[i:j] for i, j in zip(cut, cut[1:])], pa.binary())],
-                        ["doc_id", "ids"])
+            bounds = group_bounds(table.column("block").to_numpy())
+            for a, b in zip(bounds, bounds[1:]):
+                yield from block_ids(table.slice(a, b - a))
+
+    def block_ids(table):
+        rows = table.select(["share", "data"]).to_pylist()
+        coded = {r["share"]: r["data"] for r in rows if r["share"] >= 0}
+        lengths = [unpacked(coded[k][0]) for k in sorted(coded)]
+        ids = [unpacked(coded[k][1]) for k in sorted(coded)]
+        lengths = np.concatenate([np.zeros(0, np.uint32), *lengths]).astype(np.int64)
+        ids = np.concatenate([np.zeros(0, "<u4"), *ids])
+        first = np.cumsum(lengths) - lengths
+        for row, own in zip(rows, table.column("doc_ids")):
+            if row["share"] >= 0:
+                continue
+            sizes, codes, place = map(unpacked, row["data"])
+            if len(place) != len(lengths):
+                raise RuntimeError("the documents changed while they were being encoded")
+            bounds = np.append(0, np.cumsum(sizes.astype(np.int64)))
+            for a, b in pieces(bounds * 12, OUTPUT_BYTES):
+                word = place[codes[bounds[a]:bounds[b]]]
+                n = lengths[word]
+                end = np.append(0, np.cumsum(n))
+                at = np.repeat(first[word] - end[:-1], n) + np.arange(end[-1])
+                stream, cut = ids[at].tobytes(), end[bounds[a:b + 1] - bounds[a]] * 4
+                yield pa.RecordBatch.from_arrays(
+                    [own.values.slice(a, b - a),
+                     pa.array([stream[i:j] for i, j in zip(cut, cut[1:])], pa.binary())],
+                    ["doc_id", "ids"])
 
     texts = docs.select("doc_id", "text")
     coded = by_group(texts.mapInArrow(send_words, "share long, block long, words array<binary>"),
