@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tally.llm.arrow import by_group, group_bounds, pieces, utf8, whole_groups
+from tally.llm.arrow import by_group, group_bounds, map_batches, pieces, utf8, whole_groups
 from tally.llm.rolling import Spans
 
 BLOCK_BYTES = 1 << 25
@@ -60,13 +60,13 @@ def split_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     opening[first] = True
     heads = opening.copy()
     heads[1:] |= ~(blank_end[codes[:-1]] | blank_start[codes[1:]])
-    at = np.flatnonzero(heads)
-    run = np.diff(np.append(at, len(codes)))
-    words = 2 * codes[at] + ~opening[at]
+    words = 2 * codes[heads] + ~opening[heads]
+    joined = np.flatnonzero(~heads)
+    begin = joined[heads[joined - 1]] - 1
+    end = joined[np.append(heads, True)[joined + 1]] + 1
     wide = {}
-    for k in np.flatnonzero(run > 1):
-        text = " " * (not opening[at[k]]) + " ".join(
-            strings.take(pa.array(codes[at[k]:at[k] + run[k]])).to_pylist())
+    for i, j, k in zip(begin, end, begin - np.searchsorted(joined, begin)):
+        text = " " * (not opening[i]) + " ".join(strings.take(pa.array(codes[i:j])).to_pylist())
         words[k] = wide.setdefault(text, 2 * len(strings) + len(wide))
     sizes = np.add.reduceat(heads, first, dtype=np.int64) if len(first) else sizes
     often = np.bincount(words, minlength=2 * len(strings) + len(wide))
@@ -80,9 +80,22 @@ def split_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     return sizes, rank[words], pc.binary_join_element_wise(space, found, "")
 
 
+def gathered(batches):
+    """Join small batches into ones with about ``BLOCK_BYTES`` of text."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= BLOCK_BYTES:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def blocks(batches):
     """Blocks of documents: a key made from their content, doc ids and split texts."""
-    for batch in batches:
+    for batch in gathered(batches):
         data, offsets = utf8(batch.column("text"))
         for a, b in pieces(offsets, BLOCK_BYTES):
             part = batch.slice(a, b - a)
@@ -204,12 +217,11 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str) -> DataFrame:
                     ["doc_id", "ids"])
 
     texts = docs.select("doc_id", "text")
-    coded = by_group(texts.mapInArrow(send_words, "share long, block long, words array<binary>"),
-                     "share")
+    coded = by_group(map_batches(
+        texts, send_words, "share long, block long, words array<binary>"), "share")
     row = f"block long, share long, doc_ids array<{id_type}>, data array<binary>"
-    return by_group(coded.mapInArrow(encode_words, row).union(
-        texts.mapInArrow(send_places, row)), "block").mapInArrow(
-        assemble, f"doc_id {id_type}, ids binary")
+    rows = map_batches(coded, encode_words, row).union(map_batches(texts, send_places, row))
+    return map_batches(by_group(rows, "block"), assemble, f"doc_id {id_type}, ids binary")
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -223,5 +235,5 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                      for x in batch.column("ids")]
             yield batch.append_column("text", pa.array(texts, pa.binary()))
 
-    return encoded.mapInArrow(read, T.StructType([*encoded.schema,
-                                                  T.StructField("text", T.BinaryType())]))
+    return map_batches(encoded, read, T.StructType(
+        [*encoded.schema, T.StructField("text", T.BinaryType())]))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tally.llm.arrow import by_group, group_bounds, stored, whole_groups
+from tally.llm.arrow import by_group, group_bounds, map_batches, stored, whole_groups
 from tally.llm.components import components, lowest_linked, tiled
 
 PROJECTIONS = 24
@@ -106,8 +106,8 @@ def near_duplicates(vectors: DataFrame, similarity: float = 0.98, seed: int = 7)
                 [*batch.columns, pa.array(out.tolist(), pa.list_(pa.int64()))],
                 [*batch.schema.names, "cells"])
 
-    spread = distinct.mapInArrow(
-        cells, T.StructType([*distinct.schema, T.StructField("cells", T.ArrayType(T.LongType()))]))
+    spread = map_batches(
+        distinct, cells, T.StructType([*distinct.schema, T.StructField("cells", T.ArrayType(T.LongType()))]))
     rows = spread.select("*", F.posexplode("cells").alias("table", "cell")).withColumn(
         "key", F.xxhash64("label", F.size("embedding"), "table", "cell")).drop("label", "cell")
 
@@ -146,8 +146,8 @@ def near_duplicates(vectors: DataFrame, similarity: float = 0.98, seed: int = 7)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(x)) for x in zip(*out)], ["a", "links", "b"])
 
-    found = stored(by_group(tiled(rows, "key", "node", TILE_ROWS), "group").mapInArrow(
-        compare, "a long, links long, b long"), "vector-links")
+    found = stored(map_batches(
+        by_group(tiled(rows, "key", "node", TILE_ROWS), "group"), compare, "a long, links long, b long"), "vector-links")
     counts = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     named = (distinct.join(counts, "node", "left").join(components(found), "node", "left")
              .select(*equal, "node", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1)

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tally.llm.arrow import pieces, utf8
+from tally.llm.arrow import map_batches, pieces, utf8
 
 UNKNOWN = "und"
 PIECE_BYTES = 1 << 20
@@ -81,8 +81,8 @@ def train(docs: DataFrame, usable: Column, per_language: int = 1500,
                     "lang": pa.array([lang.as_py()] * len(gram), pa.string()),
                     "gram": gram.astype(np.int64), "n": n.astype(np.int64)})
 
-    found = (training_rows(docs, usable, per_language)
-             .mapInArrow(count, "lang string, gram long, n long")
+    found = (map_batches(training_rows(docs, usable, per_language), count,
+                         "lang string, gram long, n long")
              .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
     if not len(found):
         return None
@@ -174,8 +174,8 @@ def identify(docs: DataFrame, model: ByteModel | None) -> DataFrame:
                 "score": np.where(letters, share, 0.0),
                 "bits_per_byte": least / np.maximum(np.diff(offsets), 1)})
 
-    return docs.select("doc_id", "text").mapInArrow(
-        score, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, lang_pred string, "
+    return map_batches(
+        docs.select("doc_id", "text"), score, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, lang_pred string, "
                "score double, bits_per_byte double")
 
 

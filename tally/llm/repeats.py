@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tally.llm.arrow import stored
+from tally.llm.arrow import map_batches, stored
 
 SEGMENT = "doc long, start int, windows int, anchor long, digest long"
 
@@ -34,8 +34,8 @@ def compressed(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> D
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(texts, pa.binary())], ["doc", "packed"])
 
-    return docs.select(F.col(doc_id).cast("long"), text).mapInArrow(
-        pack, "doc long, packed binary")
+    return map_batches(docs.select(F.col(doc_id).cast("long"), text), pack,
+                       "doc long, packed binary")
 
 
 def repeated_segments(docs: DataFrame, cut: Callable) -> DataFrame:
@@ -46,7 +46,7 @@ def repeated_segments(docs: DataFrame, cut: Callable) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc"), "text").where(
         "doc IS NOT NULL AND text IS NOT NULL")
-    found = texts.mapInArrow(cut, SEGMENT)
+    found = map_batches(texts, cut, SEGMENT)
     common = found.groupBy("anchor").count().where("count > 1").select("anchor")
     return stored(found.join(common, "anchor", "left_semi"), "segments")
 

@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tally.llm.arrow import map_batches
+
 # kind: (pattern, group whose length counts, its least length). Kinds are listed in this order.
 RULES = {
     "assign": (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?"""
@@ -86,7 +88,7 @@ def train(docs: DataFrame, samples: int = 20_000) -> np.ndarray | None:
                 schema=pa.schema([("string", pa.string()), ("random", pa.bool_())]))
 
     draw = Window.partitionBy("random").orderBy(F.xxhash64("string"), "string")
-    rows = (docs.select("text").mapInArrow(label, "string string, random boolean").distinct()
+    rows = (map_batches(docs.select("text"), label, "string string, random boolean").distinct()
             .withColumn("_rank", F.row_number().over(draw)).where(F.col("_rank") <= samples)
             .select("string", "random").collect())
     size = (len(SYMBOLS) + 1) ** 2
@@ -130,6 +132,6 @@ def find_secrets(docs: DataFrame, model: np.ndarray | None, evidence: float = 20
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(out, pa.list_(span))], ["doc_id", "spans"])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        scan, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "
+    return map_batches(
+        docs.select("doc_id", "text"), scan, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "
               "spans array<struct<kind: string, start: int, end: int>>")

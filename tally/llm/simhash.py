@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tally.llm.arrow import by_group, group_bounds, stored, whole_groups
+from tally.llm.arrow import by_group, group_bounds, map_batches, stored, whole_groups
 from tally.llm.components import components, lowest_linked, tiled
 
 SEED = 42
@@ -50,8 +50,8 @@ def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(out.view(np.int64))], ["doc_id", "bits"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(
-        sketch, "doc_id long, bits long")
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
+    return map_batches(texts, sketch, "doc_id long, bits long")
 
 
 def near_pairs(bits: np.ndarray, tile: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
@@ -117,8 +117,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataF
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(x)) for x in zip(*out)], ["a", "b"])
 
-    links = by_group(tiled(rows, "key", "node", TILE_ROWS), "group").mapInArrow(
-        compare, "a long, b long")
+    links = map_batches(
+        by_group(tiled(rows, "key", "node", TILE_ROWS), "group"), compare, "a long, b long")
     labels = components(links)
     named = distinct.join(labels, distinct.node == labels.node, "left").select(
         "bits", F.coalesce("component", distinct.node).alias("component_id"))

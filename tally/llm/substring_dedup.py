@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tally.llm.arrow import pieces, stored, utf8
+from tally.llm.arrow import map_batches, pieces, stored, utf8
 from tally.llm.repeats import classes_of, joined_texts, repeated_segments
 from tally.llm.rolling import Spans, segments, words_of
 
@@ -93,8 +93,8 @@ def repeated_windows(heads: DataFrame, docs: DataFrame, window: int) -> DataFram
             if out["doc"]:
                 yield pa.RecordBatch.from_pydict({k: np.concatenate(v) for k, v in out.items()})
 
-    windows = stored(joined_texts(heads, docs, "inner").mapInArrow(
-        explode, "doc long, start int, anchor long, content long"), "windows")
+    windows = stored(map_batches(
+        joined_texts(heads, docs, "inner"), explode, "doc long, start int, anchor long, content long"), "windows")
     firsts = windows.groupBy("anchor", "content").agg(
         F.min(F.struct("doc", "start")).alias("source"),
         F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
@@ -151,5 +151,5 @@ def without_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
                 ["doc_id", "n_words", "n_removed", "kept"])
 
     paths = repeated_paths(docs, window).select("doc", "start", "words")
-    return joined_texts(paths, docs, "left").mapInArrow(
-        remove, "doc_id long, n_words long, n_removed long, kept string")
+    return map_batches(
+        joined_texts(paths, docs, "left"), remove, "doc_id long, n_words long, n_removed long, kept string")

@@ -10,20 +10,22 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tally.llm.arrow import by_group, pieces, stored, utf8, whole_groups
+from tally.llm.arrow import (
+    by_group, group_bounds, map_batches, pieces, stored, utf8, whole_groups)
 from tally.llm.repeats import classes_of, joined_texts, repeated_segments
 from tally.llm.rolling import Spans, segments
 from tally.llm.suffix_array import common_prefixes, suffix_array
 
 GRAM = 48
 PIECE_BYTES = 1 << 20
-# Distinct segments that share one suffix array, at least; a group of equal anchors stays whole.
-SHARD_SEGMENTS = 2000
+# Text that shares one suffix array, about; segments of equal anchors stay together.
+SHARD_BYTES = 1 << 20
 
 
 def repeated_starts(strings: list[bytes], copies: np.ndarray, window: int) -> list[np.ndarray]:
@@ -45,6 +47,15 @@ def repeated_starts(strings: list[bytes], copies: np.ndarray, window: int) -> li
             for b, n, c in zip(begin, lengths, copies)]
 
 
+def shards(batches):
+    """Tables of whole groups of equal anchors with about ``SHARD_BYTES`` of strings."""
+    for table in whole_groups(batches, "anchor", 1000):
+        bounds = group_bounds(table.column("anchor").to_numpy())
+        sizes = pc.binary_length(table.column("string")).to_numpy().astype(np.int64)
+        for a, b in pieces(np.append(0, np.add.reduceat(sizes, bounds[:-1]).cumsum()), SHARD_BYTES):
+            yield table.slice(bounds[a], bounds[b] - bounds[a])
+
+
 def repeated_spans(docs: DataFrame, window: int = 400) -> DataFrame:
     """Find the byte spans of ``docs`` (doc_id, text) covered by repeated strings.
 
@@ -80,7 +91,7 @@ def repeated_spans(docs: DataFrame, window: int = 400) -> DataFrame:
                  ("string", pa.binary())]))
 
     def search(batches):
-        for shard in whole_groups(batches, "anchor", SHARD_SEGMENTS):
+        for shard in shards(batches):
             found = repeated_starts(shard.column("string").to_pylist(),
                                     shard.column("copies").to_numpy(), window)
             row, low, high = [], [], []
@@ -98,10 +109,10 @@ def repeated_spans(docs: DataFrame, window: int = 400) -> DataFrame:
     found = repeated_segments(docs, cut)
     heads = classes_of(found).select("source.doc", "source.start", "windows", "anchor", "digest",
                                      "copies")
-    strings = joined_texts(heads, docs, "inner").mapInArrow(
-        read_strings, "anchor long, digest long, copies long, string binary")
-    runs = stored(by_group(strings, "anchor").mapInArrow(
-        search, "anchor long, digest long, low int, high int"), "repeated-runs")
+    strings = map_batches(
+        joined_texts(heads, docs, "inner"), read_strings, "anchor long, digest long, copies long, string binary")
+    runs = stored(map_batches(
+        by_group(strings, "anchor"), search, "anchor long, digest long, low int, high int"), "repeated-runs")
     return found.join(runs, ["anchor", "digest"]).select(
         "doc", (F.col("start") + F.col("low")).alias("start"),
         (F.col("high") - F.col("low") + window).alias("bytes"))
@@ -136,5 +147,5 @@ def without_repeats(docs: DataFrame, window: int = 400) -> DataFrame:
                  pa.array(kept, pa.binary())],
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return joined_texts(repeated_spans(docs, window), docs, "left").mapInArrow(
-        remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return map_batches(
+        joined_texts(repeated_spans(docs, window), docs, "left"), remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
