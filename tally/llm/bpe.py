@@ -89,6 +89,7 @@ def gathered(batches):
         if size >= BLOCK_BYTES:
             yield pa.concat_batches(held)
             held, size = [], 0
+            pa.default_memory_pool().release_unused()
     if held:
         yield pa.concat_batches(held)
 
