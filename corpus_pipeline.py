@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm import (
-    bpe, decontamination, language_id, line_dedup, simhash)
+from tally.llm import bpe, decontamination, language_id, line_dedup, simhash
 from tally.llm.arrow import stored
 from tally.llm.queries import BPE_PATTERN, table, vocabulary
 
@@ -22,10 +21,10 @@ MAX_BITS_PER_BYTE = 7.0
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are written in a language the labels know."""
     model = language_id.train(docs, usable=~language_id.held_out(F.col("doc_id")))
-    found = language_id.identify(docs, model).where(
-        (F.col("lang_pred") == language_id.UNKNOWN)
-        | (F.col("bits_per_byte") > MAX_BITS_PER_BYTE)).select(F.col("doc_id").alias("rejected"))
-    return docs.join(found, docs["doc_id"] == found["rejected"], "left_anti")
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    return language_id.identify(rows, model, carry="row").where(
+        (F.col("lang_pred") != language_id.UNKNOWN)
+        & (F.col("bits_per_byte") <= MAX_BITS_PER_BYTE)).select("row.*")
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

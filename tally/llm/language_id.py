@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tally.llm.arrow import map_batches, pieces, utf8
 
@@ -57,7 +58,9 @@ def training_rows(docs: DataFrame, usable: Column, per_language: int) -> DataFra
     ids = (docs.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull())
            .select("doc_id", "lang").withColumn("_rank", F.row_number().over(draw))
            .where(F.col("_rank") <= per_language).select("doc_id", "lang"))
-    return docs.select("doc_id", "lang", "text").join(ids, ["doc_id", "lang"], "left_semi")
+    # At most per_language ids for each language.
+    return docs.select("doc_id", "lang", "text").join(
+        F.broadcast(ids), ["doc_id", "lang"], "left_semi")
 
 
 def train(docs: DataFrame, usable: Column, per_language: int = 1500,
@@ -142,10 +145,10 @@ def code_lengths(model: ByteModel, data: np.ndarray, offsets: np.ndarray) -> np.
     return out
 
 
-def identify(docs: DataFrame, model: ByteModel | None) -> DataFrame:
+def identify(docs: DataFrame, model: ByteModel | None, carry: str = "doc_id") -> DataFrame:
     """Name the language under which each text of ``docs`` (doc_id, text) is shortest.
 
-    Returns doc_id, lang_pred, score (the chosen language's share of the
+    Returns the column ``carry``, lang_pred, score (the chosen language's share of the
     probability that all models give to the text) and bits_per_byte. A text
     that is null or has no letter is ``und`` with score 0, as is every text if
     there is no model. Of languages with equal code lengths the first by name wins.
@@ -168,15 +171,16 @@ def identify(docs: DataFrame, model: ByteModel | None) -> DataFrame:
             least = cost[np.arange(len(cost)), best]
             share = 1 / np.exp2(np.maximum(least[:, None] - cost, -1000)).sum(axis=1)
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column("doc_id"),
+                carry: batch.column(0),
                 "lang_pred": pa.array([names[k] if ok else UNKNOWN
                                        for k, ok in zip(best, letters)], pa.string()),
                 "score": np.where(letters, share, 0.0),
                 "bits_per_byte": least / np.maximum(np.diff(offsets), 1)})
 
     return map_batches(
-        docs.select("doc_id", "text"), score, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, lang_pred string, "
-               "score double, bits_per_byte double")
+        docs.select(carry, "text"), score, StructType(
+            [docs.schema[carry], StructField("lang_pred", StringType()),
+             StructField("score", DoubleType()), StructField("bits_per_byte", DoubleType())]))
 
 
 def held_out(doc_id: Column) -> Column:
