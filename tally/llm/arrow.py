@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -20,12 +21,24 @@ BATCH_ROWS = 1000
 BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
+def return_memory() -> None:
+    """Give freed memory back to the system, as idle Python workers live on after a task."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not every C library has it
+    if trim:
+        trim(0)
+
+
 def map_batches(df: DataFrame, function: Callable, schema: str | StructType) -> DataFrame:
     """``mapInArrow`` with batches of ``BATCH_ROWS`` rows at most, in the whole session."""
+    def run(batches):
+        yield from function(batches)
+        return_memory()
+
     conf = df.sparkSession.conf
     if not 0 < int(conf.get(BATCH_SETTING)) <= BATCH_ROWS:
         conf.set(BATCH_SETTING, BATCH_ROWS)
-    return df.mapInArrow(function, schema)
+    return df.mapInArrow(run, schema)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

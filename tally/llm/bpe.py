@@ -20,7 +20,8 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tally.llm.arrow import by_group, group_bounds, map_batches, pieces, utf8, whole_groups
+from tally.llm.arrow import (
+    by_group, group_bounds, map_batches, pieces, return_memory, utf8, whole_groups)
 from tally.llm.rolling import Spans
 
 BLOCK_BYTES = 1 << 25
@@ -89,7 +90,7 @@ def gathered(batches):
         if size >= BLOCK_BYTES:
             yield pa.concat_batches(held)
             held, size = [], 0
-            pa.default_memory_pool().release_unused()
+            return_memory()
     if held:
         yield pa.concat_batches(held)
 
@@ -171,19 +172,23 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str) -> DataFrame:
     def encode_words(batches):
         coder = tiktoken.Encoding("words", pat_str=pattern, mergeable_ranks=held.value,
                                   special_tokens={})
-        known = {}
+        known, last = {}, None
         for batch in batches:
             for share, block, words in zip(*(batch.column(c) for c in ("share", "block", "words"))):
+                if share != last:  # rows come sorted, and shares have no word in common
+                    known, last = {}, share
                 out = []
-                for word in words.as_py():
+                for word in words.values:
+                    word = word.as_py()
                     if word not in known:
-                        known[word] = np.array(coder.encode_ordinary(word.decode()), np.uint32)
+                        known[word] = np.array(coder.encode_ordinary(word.decode()), "<u4").tobytes()
                     out.append(known[word])
                 yield pa.RecordBatch.from_pydict({
                     "block": pa.array([block.as_py()]), "share": pa.array([share.as_py()]),
                     "doc_ids": pa.array([None], pa.list_(pa.int64())),
-                    "data": pa.array([[packed(np.array([len(x) for x in out])),
-                                       packed(np.concatenate(out))]], pa.list_(pa.binary()))})
+                    "data": pa.array([[packed(np.array([len(x) // 4 for x in out])),
+                                       packed(np.frombuffer(b"".join(out), "<u4"))]],
+                                     pa.list_(pa.binary()))})
 
     def assemble(batches):
         for table in whole_groups(batches, "block"):

@@ -16,7 +16,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from tally.llm.arrow import map_batches, pieces, utf8
 
 UNKNOWN = "und"
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 SYMBOL_SHARE = 1e-5
 
 

@@ -23,7 +23,7 @@ from tally.llm.repeats import classes_of, joined_texts, repeated_segments
 from tally.llm.rolling import Spans, segments, words_of
 
 GRAM = 4
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 19
 
 
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[Spans, np.ndarray]:

@@ -23,7 +23,7 @@ from tally.llm.rolling import Spans, segments
 from tally.llm.suffix_array import common_prefixes, suffix_array
 
 GRAM = 48
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 19
 # Text that shares one suffix array, about; segments of equal anchors stay together.
 SHARD_BYTES = 1 << 20
 
