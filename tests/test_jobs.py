@@ -11,7 +11,7 @@ from tally.sinks import read_back
 from tally.sources import read_stopwords
 from tally.sources.lines import read_lines
 
-from conftest import rows_of
+from table_checks import rows_of
 
 
 def test_stopword_job_writes_lines_the_index_reads(spark, sf):

@@ -4,7 +4,7 @@ from tally.plans import pageviews as pp
 from tally.session import fresh_dir
 from tally.streaming import jobs as streams
 
-from conftest import duck_rows, rows_of
+from table_checks import duck_rows, rows_of
 
 
 def test_stream_views_equal_batch_and_survive_restart(spark, sf):
