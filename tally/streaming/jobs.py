@@ -7,7 +7,7 @@ long-running job. The returned DataFrame is the current result table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.operators import itemsets as im
@@ -17,13 +17,13 @@ from tally.sources import basket_quarantine, read_corpus, read_int_baskets
 from tally.sources.pageviews import LINE_KEY, malformed_reason, parse_pageviews
 from tally.sources.tables import BASKET_LINES, CORPUS_LINES, PAGECOUNT_LINES
 from tally.streaming.upsert import (
-    add_batch,
     read_table,
     run_append,
     run_available,
     upsert_batch,
 )
 
+
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """The landing table ``<tables_dir>/<name>.parquet`` as a file stream.
@@ -48,27 +48,51 @@ def _folders(spark: SparkSession, name: str, out_dir: str | None) -> tuple[str,
     return f"{out_dir}/table", f"{out_dir}/checkpoint"
 
 
-def stream_views_per_project(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                             files_per_batch: int | None = None) -> DataFrame:
-    """Views per project, kept current as dump lines stream in.
+def _hourly_stream(spark: SparkSession, tables_dir: str, out_dir: str, counted: Column,
+                   files_per_batch: int | None) -> DataFrame:
+    """Keep ``dump_hour, project, views, n_lines`` current as dump lines stream in.
 
-    Lines are parsed by the page-view rules (malformed lines skipped). Copies
-    of a line land together, in one file, and a file is never split across
-    micro-batches, so each batch removes its own copies and its per-project
-    totals are added into the table; no de-duplication state is kept, and
-    the arrival order of shards does not matter. Returns ``project, views``.
+    Each micro-batch stores its parsed lines by hour under its own id, then
+    counts the hours that it touched again from all lines stored for them.
+    Copies of a line count once wherever they landed, files may come in any
+    order, and a batch that is replayed after a stop replaces what it had
+    written. ``counted`` tells which lines count.
     """
-    table, checkpoint = _folders(spark, "stream_views_per_project", out_dir)
+    table, stored = f"{out_dir}/table", f"{out_dir}/lines"
+    replace_hours = upsert_batch(table, ["dump_hour"])
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        parse_pageviews(batch, columns=[*LINE_KEY, "dump_hour", "loaded_at", "project", "views"],
+                        carry=["loaded_at"], dedupe=False).write.mode("overwrite").partitionBy(
+            "dump_hour").parquet(f"{stored}/batch={batch_id}")
+        schema = ("dump_file string, line_no bigint, loaded_at timestamp, project string, "
+                  "views bigint, batch bigint, dump_hour timestamp")
+        lines = session.read.schema(schema).parquet(stored).where(F.col("batch") <= batch_id)
+        touched = lines.where(F.col("batch") == batch_id).select("dump_hour").distinct()
+        counts = (lines.join(touched, "dump_hour", "left_semi").where(counted).drop("batch")
+                  .distinct().groupBy("dump_hour", "project").agg(
+                      F.sum("views").cast("bigint").alias("views"),
+                      F.count(F.lit(1)).alias("n_lines")))
+        replace_hours(counts, batch_id)
+
     lines = stream_table(spark, tables_dir, PAGECOUNT_LINES, files_per_batch)
+    run_available(lines, f"{out_dir}/checkpoint", take, output_mode="append")
+    schema = "dump_hour timestamp, project string, views bigint, n_lines bigint"
+    return read_table(spark, table, spark.createDataFrame([], schema))
 
-    def totals(batch: DataFrame) -> DataFrame:
-        records = parse_pageviews(batch, columns=["project", "views"])
-        return records.groupBy("project").agg(F.sum("views").cast("bigint").alias("views"))
 
-    run_available(lines, checkpoint, add_batch(table, ["project"], totals, ["views"]),
-                  output_mode="append")
-    empty = spark.createDataFrame([], "project string, views bigint")
-    return read_table(spark, table, empty)
+def stream_views_per_project(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                             files_per_batch: int | None = None) -> DataFrame:
+    """Views per project, kept current as dump lines stream in: ``project, views``.
+
+    Lines are parsed by the page-view rules, malformed ones are skipped, and a
+    line that landed more than once counts once. Totals are kept by hour, so a
+    new file only touches the hours that it holds.
+    """
+    out_dir = out_dir or fresh_dir(spark, "stream_views_per_project")
+    hourly = _hourly_stream(spark, tables_dir, out_dir, F.lit(True), files_per_batch)
+    return hourly.groupBy("project").agg(F.sum("views").cast("bigint").alias("views"))
 
 
 def stream_hourly_views_watermark(spark: SparkSession, tables_dir: str, lateness_hours: float = 6,
@@ -77,60 +101,34 @@ def stream_hourly_views_watermark(spark: SparkSession, tables_dir: str, lateness
     """Hourly views per project, closing each hour ``lateness_hours`` after it ends.
 
     A line counts when its shard landed no later than ``dump_hour + 1 hour +
-    lateness`` (backfilled lines without a landing time count). Later lines
-    go to the side output ``late`` under ``out_dir``. The event-time
-    watermark trails the newest hour by one hour plus the lateness, so the
-    state of an hour is dropped once no line can count for it any more.
-
-    Backfilled lines (no landing time) may carry any hour, so they stay out
-    of the watermarked aggregation, where they would move the watermark: their
-    copies land together, so each micro-batch removes its own copies, and the
-    batch totals are added into the table ``backfill``.
-
-    Outputs: ``closed_hours`` receives each hour of landed lines once, in
-    append mode, when the watermark passes it; ``table`` is the current view
-    of every such hour, open or closed, upserted each batch. The result adds
-    the backfill totals to it: ``dump_hour, project, views, n_lines``.
+    lateness``; backfilled lines without a landing time count. What decides is
+    when a shard landed, not when its file is read. Later lines go to the side
+    output ``late`` under ``out_dir``.
+
+    An hour is closed when some shard has landed after its limit. Closed hours
+    are appended to ``closed_hours`` once, at the end of the run that has read
+    all files present, with their backfilled lines. Returns the current table:
+    ``dump_hour, project, views, n_lines``.
     """
     out_dir = out_dir or fresh_dir(spark, "stream_hourly_views_watermark")
-    table, checkpoint = f"{out_dir}/table", f"{out_dir}/checkpoint"
     limit = F.expr("INTERVAL 1 HOUR") + F.make_dt_interval(
         F.lit(0), F.lit(0), F.lit(int(round(lateness_hours * 60))), F.lit(0))
     closes = F.col("dump_hour") + limit
     on_time = F.col("loaded_at").isNull() | (F.col("loaded_at") <= closes)
-    # One minute of slack keeps a line landing exactly at the limit inside.
-    horizon_minutes = int(round(60 + lateness_hours * 60)) + 1
 
-    lines = stream_table(spark, tables_dir, PAGECOUNT_LINES, files_per_batch).where(
-        malformed_reason().isNull())
-    late = lines.where(~on_time)
+    late = stream_table(spark, tables_dir, PAGECOUNT_LINES, files_per_batch).where(
+        malformed_reason().isNull() & ~on_time)
     run_append(late, f"{out_dir}/late_checkpoint", f"{out_dir}/late")
-
-    kept = (lines.where(F.col("loaded_at").isNotNull() & on_time)
-            .withWatermark("dump_hour", f"{horizon_minutes} minutes")
-            .dropDuplicatesWithinWatermark(LINE_KEY))
-    hourly = _hourly(kept)
-    run_available(hourly, checkpoint, upsert_batch(table, ["dump_hour", "project"]))
-    run_append(hourly, f"{out_dir}/closed_checkpoint", f"{out_dir}/closed_hours")
-
-    backfill = lines.where(F.col("loaded_at").isNull())
-    run_available(backfill, f"{out_dir}/backfill_checkpoint",
-                  add_batch(f"{out_dir}/backfill", ["dump_hour", "project"],
-                            lambda batch: _hourly(batch.dropDuplicates(LINE_KEY)),
-                            ["views", "n_lines"]), output_mode="append")
-    schema = "dump_hour timestamp, project string, views bigint, n_lines bigint"
-    empty = spark.createDataFrame([], schema)
-    both = read_table(spark, table, empty).unionByName(
-        read_table(spark, f"{out_dir}/backfill", empty))
-    return both.groupBy("dump_hour", "project").agg(
-        F.sum("views").cast("bigint").alias("views"),
-        F.sum("n_lines").cast("bigint").alias("n_lines"))
-
-
-def _hourly(lines: DataFrame) -> DataFrame:
-    parsed = parse_pageviews(lines, dedupe=False).select("dump_hour", "project", "views")
-    return parsed.groupBy("dump_hour", "project").agg(
-        F.sum("views").cast("bigint").alias("views"), F.count(F.lit(1)).alias("n_lines"))
+    hourly = _hourly_stream(spark, tables_dir, out_dir, on_time, files_per_batch)
+
+    newest = spark.read.schema("loaded_at timestamp").parquet(f"{out_dir}/lines").agg(F.max("loaded_at").alias("newest"))
+    closed = hourly.join(F.broadcast(newest), closes < F.col("newest")).drop("newest")
+    emitted = f"{out_dir}/closed_hours"
+    # The first write makes the folder that later runs compare with.
+    hourly.limit(0).write.mode("append").parquet(emitted)
+    done = spark.read.schema(hourly.schema).parquet(emitted).select("dump_hour").distinct()
+    closed.join(done, "dump_hour", "left_anti").write.mode("append").parquet(emitted)
+    return hourly
 
 
 def stream_term_counts(spark: SparkSession, tables_dir: str,

@@ -60,35 +60,6 @@ def upsert_batch(table_dir: str, key: Sequence[str]) -> Callable[[DataFrame, int
     return upsert
 
 
-def add_batch(table_dir: str, key: Sequence[str], prepare: Callable[[DataFrame], DataFrame],
-              sums: Sequence[str]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function adding each batch's totals into a keyed table.
-
-    ``prepare`` turns the raw batch into rows of ``key`` and ``sums``
-    (stateless: it may only rely on what the batch holds). The totals are
-    added to the newest committed version older than the batch, as
-    :func:`upsert_batch` replaces them.
-    """
-    key = list(key)
-
-    def add(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        totals = prepare(batch)
-        previous = latest_version(spark, table_dir, before=batch_id)
-        merged = totals
-        if previous is not None:
-            old = spark.read.parquet(f"{table_dir}/v={previous}")
-            joined = old.alias("o").join(totals.alias("n"), key, "full_outer")
-            merged = joined.select(*key, *[
-                (F.coalesce(F.col(f"o.{c}"), F.lit(0)) + F.coalesce(F.col(f"n.{c}"), F.lit(0)))
-                .cast("bigint").alias(c) for c in sums])
-        merged.write.mode("overwrite").parquet(f"{table_dir}/v={batch_id}")
-        spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id")).write.mode(
-            "append").parquet(f"{table_dir}/_commits")
-
-    return add
-
-
 def run_available(stream: DataFrame, checkpoint_dir: str, sink: Callable[[DataFrame, int], None],
                   output_mode: str = "update", timeout_s: float | None = None) -> None:
     """Process everything available now through ``sink`` and stop."""

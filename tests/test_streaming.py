@@ -55,3 +55,30 @@ def test_hourly_stream_closes_hours_as_shards_land(spark, sf):
     closed = rows_of(spark.read.parquet(f"{out}/closed_hours"))
     assert closed and len({r[:2] for r in closed}) == len(closed)
     assert set(closed) <= set(got)
+
+
+def test_copies_and_shards_in_any_order_of_files(spark):
+    # Invented dump lines: a copy in a later file, an on-time shard read last, a backfilled
+    # shard, and one that landed too late.
+    from datetime import datetime, timedelta
+
+    start = datetime(2026, 3, 1)
+    schema = ("dump_file string, line_no bigint, line string, dump_hour timestamp, "
+              "loaded_at timestamp")
+
+    def shard(name, hour, landed, views):
+        at = None if landed is None else start + timedelta(hours=landed)
+        return (name, 1, f"en Page {views} 10", start + timedelta(hours=hour), at)
+
+    files = [[shard("a", 0, 1.5, 5)], [shard("b", 20, 21, 1), shard("late", 0, 9, 100)],
+             [shard("a", 0, 1.5, 5), shard("c", 0, None, 7)], [shard("d", 0, 2, 3)]]
+    landing, out = fresh_dir(spark, "landing"), fresh_dir(spark, "hourly")
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(
+            f"{landing}/pagecount_lines.parquet")
+        if i in (1, 3):  # a stop between two runs
+            hourly = streams.stream_hourly_views_watermark(spark, landing, 6, out,
+                                                           files_per_batch=1).collect()
+    assert sorted((r.views, r.n_lines) for r in hourly) == [(1, 1), (15, 3)]
+    totals = streams.stream_views_per_project(spark, landing, files_per_batch=1).collect()
+    assert [(r.project, r.views) for r in totals] == [("en", 116)]
