@@ -30,7 +30,8 @@ def one_per_line(pv: DataFrame, line_key: Sequence[str] | None, columns: Sequenc
         return rows.select(*columns)
     key = list(line_key)
     rows = rows.select(*key, *[c for c in columns if c not in key])
-    return rows.dropDuplicates(key).select(*columns)
+    # Copies are equal in every column, and whole rows can be compared by hashing alone.
+    return rows.distinct().select(*columns)
 
 
 def first_records(pv: DataFrame, k: int = 10, line_key: Sequence[str] | None = None) -> DataFrame:

@@ -96,13 +96,13 @@ def parse_pageviews(
     keep = list(columns) if columns is not None else PAGEVIEW_COLUMNS + list(carry)
     if dedupe:
         keep_with_key = LINE_KEY + [c for c in keep if c not in LINE_KEY]
-        return dedupe_lines(parsed.select(*keep_with_key), LINE_KEY).select(*keep)
+        return dedupe_lines(parsed.select(*keep_with_key)).select(*keep)
     return parsed.select(*keep)
 
 
-def dedupe_lines(df: DataFrame, key: Sequence[str] = LINE_KEY) -> DataFrame:
+def dedupe_lines(df: DataFrame) -> DataFrame:
     """One row per line key; copies of a line are identical, so any copy will do."""
-    return df.dropDuplicates(list(key))
+    return df.distinct()
 
 
 def malformed_pageview_lines(pagecount_lines: DataFrame) -> DataFrame:
