@@ -14,7 +14,7 @@ def lines_of(docs: DataFrame, min_chars: int) -> DataFrame:
 
     Lines are compared without the white space around them.
     """
-    line = F.trim(F.regexp_replace("line", r"\s+$", ""))
+    line = F.btrim("line", F.lit(" \t\n\x0b\f\r"))
     return (docs.where("doc_id IS NOT NULL")
             .select(F.col("doc_id").alias("doc"), F.col("source").cast("string").alias("site"),
                     F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
