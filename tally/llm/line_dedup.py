@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tally.llm.arrow import stored
+
 # Relative error of the sketches, with a wide margin: estimates this near the limit are recounted.
 SKETCH_MARGIN = 0.1
 
@@ -23,25 +25,30 @@ def lines_of(docs: DataFrame, min_chars: int) -> DataFrame:
 
 
 def widespread_lines(docs: DataFrame, min_sites: int = 10, min_chars: int = 10) -> DataFrame:
-    """Hashes of the lines that stand on ``min_sites`` different sites or more.
+    """Every copy of the lines that stand on ``min_sites`` different sites or more.
 
     Each line's sites are gathered in a HyperLogLog sketch, merged across
     tasks. Where the estimate is within a tenth of the limit, the sites are
-    counted exactly. Returns hash and first, the place (doc, line_no) of the
-    line's first copy. A null source is no site.
+    counted exactly. Returns doc and line_no of each copy, hash, and first, the
+    place (doc, line_no) of the line's first copy. A null source is no site.
+
+    The sketches' result and the copies found with it are stored, so that the
+    planner knows their size and moves all lines only if there are too many of
+    them to send around.
     """
     lines = lines_of(docs, min_chars)
-    spread = lines.groupBy("hash").agg(
+    spread = stored(lines.groupBy("hash").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("site")).alias("sites"),
         F.min(F.struct("doc", "line_no")).alias("first")).where(
-        F.col("sites") >= min_sites * (1 - SKETCH_MARGIN))
-    near = spread.where(F.col("sites") <= min_sites * (1 + SKETCH_MARGIN))
-    exact = (lines.join(near.select("hash"), "hash", "left_semi").where("site IS NOT NULL")
+        F.col("sites") >= min_sites * (1 - SKETCH_MARGIN)), "widespread-lines")
+    copies = stored(lines.join(spread, "hash"), "widespread-copies")
+    near = F.col("sites") <= min_sites * (1 + SKETCH_MARGIN)
+    exact = (copies.where(near & F.col("site").isNotNull())
              .select("hash", "site").distinct().groupBy("hash").count()
              .where(F.col("count") >= min_sites).select("hash"))
-    sure = spread.where(F.col("sites") > min_sites * (1 + SKETCH_MARGIN))
-    return sure.select("hash", "first").union(
-        near.join(exact, "hash", "left_semi").select("hash", "first"))
+    columns = ["doc", "line_no", "hash", "first"]
+    return copies.where(~near).select(*columns).union(
+        copies.where(near).join(exact, "hash", "left_semi").select(*columns))
 
 
 def without_boilerplate(docs: DataFrame, min_sites: int = 10, min_chars: int = 10) -> DataFrame:
@@ -52,8 +59,7 @@ def without_boilerplate(docs: DataFrame, min_sites: int = 10, min_chars: int = 1
     text loses the lines, and n_chars, if there, is set to its new length. Texts
     that are null, and rows without a doc_id, stay as they are.
     """
-    spread = widespread_lines(docs, min_sites, min_chars)
-    drop = (lines_of(docs, min_chars).join(spread, "hash")
+    drop = (widespread_lines(docs, min_sites, min_chars)
             .where(F.struct("doc", "line_no") != F.col("first"))
             .groupBy("doc").agg(F.collect_set("line_no").alias("drop")))
     # Whole rows are carried in one column, so that their names cannot clash.
