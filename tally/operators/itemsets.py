@@ -10,8 +10,8 @@ The level-wise miner (:func:`mine_itemsets`) never brings baskets together in
 one task:
 
 * level 1 is an exploded ``groupBy(item).count()`` with partial aggregation;
-* baskets are then cut down to their frequent items inside the row, through a
-  broadcast lookup whose size is bounded by the frequent-item count (checked);
+* baskets are then cut down to their frequent items by a join of their exploded
+  items, so the cost of an item does not grow with the number of frequent ones;
 * level 2 counts the pairs of each pruned basket, again with partial counts;
 * level k > 2 builds candidates from level k-1 by a prefix join, keeps those
   whose every (k-1)-subset is frequent, and counts them with a containment
@@ -20,6 +20,8 @@ one task:
 
 An optional group column mines several independent basket sets at once
 (chunks for SON, features for per-item patterns), each with its own count.
+Results of every level are stored, so the planner knows their size when it
+chooses how to join them.
 """
 
 from __future__ import annotations
@@ -30,13 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.operators.ids import with_dense_ids
-from tally.session import checkpointed
-
-# Beyond this many frequent items, the per-group item lookup is not
-# broadcast and baskets are pruned with a shuffle join instead.
-LOOKUP_MAX_ITEMS = 1_000_000
-# Candidate tables up to this many rows are broadcast to the basket scan.
-CANDIDATES_MAX_ROWS = 2_000_000
+from tally.session import stored
 
 
 def check_support(s: float, name: str = "min_support") -> None:
@@ -60,6 +56,16 @@ def min_count_for(n: Column, s: float) -> Column:
     ).cast("bigint")
 
 
+def least_count(n: Column, min_support: float, min_count: int | None) -> Column:
+    """The count an itemset needs among ``n`` baskets; ``min_count`` goes before the ratio."""
+    if min_count is None:
+        check_support(min_support)
+        return min_count_for(n, min_support)
+    if min_count < 1:
+        raise ValueError(f"min_count must be at least 1, got {min_count!r}")
+    return F.lit(int(min_count)).cast("bigint")
+
+
 def basket_stats(baskets: DataFrame) -> DataFrame:
     """One row ``n_baskets, n_items, max_item``."""
     n_items = item_support(baskets).agg(F.count(F.lit(1))).scalar()
@@ -77,48 +83,40 @@ def item_support(baskets: DataFrame) -> DataFrame:
     )
 
 
-def frequent_items(baskets: DataFrame, min_support: float) -> DataFrame:
+def frequent_items(baskets: DataFrame, min_support: float,
+                   min_count: int | None = None) -> DataFrame:
     """Items passing the support test over all baskets: ``item, support_count``."""
-    check_support(min_support)
     n = baskets.agg(F.count(F.lit(1))).scalar()
     return item_support(baskets).where(
-        F.col("support_count") >= min_count_for(n, min_support))
-
-
-def _lookup(frequent: DataFrame) -> DataFrame:
-    """Per group, a map item -> support of its frequent items."""
-    return frequent.groupBy("g").agg(
-        F.map_from_entries(F.collect_list(F.struct("item", "support_count"))).alias("supports"))
+        F.col("support_count") >= least_count(n, min_support, min_count))
 
 
 def prune_baskets(baskets: DataFrame, min_support: float = 0.1,
-                  key: Sequence[str] = ("basket_file", "line_no")) -> DataFrame:
+                  key: Sequence[str] = ("basket_file", "line_no"),
+                  min_count: int | None = None) -> DataFrame:
     """Keep each basket's frequent items, ordered by support descending, then item.
 
     Emptied baskets stay, so the row count is unchanged. Returns ``key`` and
-    ``items``.
+    ``items``. ``min_count`` asks for a number of baskets instead of a share.
     """
-    frequent = frequent_items(baskets, min_support).withColumn("g", F.lit(0))
-    key = list(key)
-    if frequent.count() <= LOOKUP_MAX_ITEMS:
-        lookup = F.broadcast(_lookup(frequent))
-        joined = baskets.withColumn("g", F.lit(0)).join(lookup, "g", "left")
-        supports = F.col("supports")
-        kept = F.filter("items", lambda i: supports[i].isNotNull())
-        ranked = F.array_sort(F.transform(kept, lambda i: F.struct((-supports[i]).alias("s"), i.alias("i"))))
-        return joined.select(*key, F.transform(ranked, lambda r: r["i"]).alias("items"))
-    exploded = baskets.select(*key, F.explode_outer("items").alias("item"))
-    matched = exploded.join(frequent.select("item", "support_count"), "item", "left")
+    row = [*key, "_row"]
+    items = baskets.withColumn("_row", F.monotonically_increasing_id()).select(
+        *row, F.explode_outer("items").alias("item"))
+    frequent = stored(frequent_items(baskets, min_support, min_count), "frequent-items")
     entry = F.when(F.col("support_count").isNotNull(),
                    F.struct((-F.col("support_count")).alias("s"), F.col("item").alias("i")))
-    return matched.groupBy(*key).agg(F.array_sort(F.collect_list(entry)).alias("r")).select(
-        *key, F.transform("r", lambda r: r["i"]).alias("items"))
+    return items.join(frequent, "item", "left").groupBy(*row).agg(
+        F.array_sort(F.collect_list(entry)).alias("ranked")).select(
+        *key, F.col("ranked.i").alias("items"))
 
 
-def _pairs(items: Column) -> Column:
-    """All ascending pairs of an ascending array, as 2-element arrays."""
-    return F.flatten(F.transform(items, lambda x, i: F.transform(
-        F.slice(items, i + 2, F.size(items) - i - 1), lambda y: F.array(x, y))))
+def _pair_counts(baskets: DataFrame) -> DataFrame:
+    """Baskets of each group that hold each pair of items; pairs are never gathered in a row."""
+    firsts = baskets.select("g", "items", F.posexplode("items").alias("at", "a"))
+    later = F.slice("items", F.col("at") + 2, F.size("items"))
+    return (firsts.select("g", "a", F.explode(later).alias("b")).groupBy("g", "a", "b")
+            .agg(F.count(F.lit(1)).alias("support_count"))
+            .select("g", F.array("a", "b").alias("itemset"), "support_count"))
 
 
 def _drop_each(itemset: Column, k: int) -> Column:
@@ -128,8 +126,8 @@ def _drop_each(itemset: Column, k: int) -> Column:
 
 
 def _apply_limits(counts: DataFrame, limits: DataFrame) -> DataFrame:
-    return counts.join(F.broadcast(limits), "g").where(
-        F.col("support_count") >= F.col("min_count")).select("g", "itemset", "support_count")
+    return counts.join(limits, "g").where(
+        F.col("support_count") >= F.col("min_count")).drop("min_count")
 
 
 def _candidates(previous: DataFrame, k: int) -> DataFrame:
@@ -149,22 +147,23 @@ def _candidates(previous: DataFrame, k: int) -> DataFrame:
         F.col("n") == k).select("g", "itemset")
 
 
-def _count_contained(baskets: DataFrame, cand: DataFrame, supports: DataFrame, k: int,
-                     n_cand: int | None = None) -> DataFrame:
-    """Support of each candidate by a containment join on its rarest item.
+def _anchored(candidates: DataFrame, supports: DataFrame) -> DataFrame:
+    """Add to each candidate its anchor, the item with the smallest support.
 
-    ``supports`` maps ``(g, item)`` to the item's support; the candidate's
-    anchor is its item with the smallest support, so a basket is only probed
-    against the candidates whose rarest item it holds.
+    ``supports`` maps ``(g, item)`` to the item's support.
     """
-    exploded = cand.select("g", "itemset", F.explode("itemset").alias("item"))
+    exploded = candidates.select("g", "itemset", F.explode("itemset").alias("item"))
     ranked = exploded.join(supports, ["g", "item"], "left").select(
         "g", "itemset", "item", F.coalesce("support_count", F.lit(0)).alias("s"))
-    anchored = ranked.groupBy("g", "itemset").agg(
-        F.min(F.struct("s", "item"))["item"].alias("anchor"))
-    # One anchored row per candidate, so the candidate count bounds its size.
-    if (n_cand if n_cand is not None else anchored.count()) <= CANDIDATES_MAX_ROWS:
-        anchored = F.broadcast(anchored)
+    return stored(ranked.groupBy("g", "itemset").agg(
+        F.min(F.struct("s", "item"))["item"].alias("anchor")), "candidates")
+
+
+def _count_contained(baskets: DataFrame, anchored: DataFrame, k: int) -> DataFrame:
+    """Support of each candidate by a containment join on its anchor.
+
+    A basket is only probed against the candidates whose rarest item it holds.
+    """
     probes = baskets.where(F.size("items") >= k).select(
         "g", F.explode("items").alias("anchor"), "items")
     hits = probes.join(anchored, ["g", "anchor"]).where(
@@ -172,28 +171,20 @@ def _count_contained(baskets: DataFrame, cand: DataFrame, supports: DataFrame, k
     return hits.groupBy("g", "itemset").agg(F.count(F.lit(1)).alias("support_count"))
 
 
-def _tighten(limits: DataFrame, best: dict, level: DataFrame,
-             top_k: int) -> tuple[DataFrame, dict]:
-    """Raise each group's count to the ``top_k``-th best count found so far.
+def _tightened(limits: DataFrame, levels: list[DataFrame], top_k: int) -> DataFrame:
+    """Counts that larger itemsets need to rank among each group's ``top_k``.
 
-    Only each group's ``top_k`` best counts of the level are collected (a
-    per-group limit that Spark applies before the shuffle), so the driver
-    holds ``top_k`` numbers per group, a size fixed by the caller's
-    parameters, never by the data.
+    Of itemsets with equal counts the smaller ranks first. So once a group has
+    ``top_k`` itemsets, larger ones must exceed the ``top_k``-th best count.
     """
-    rank = Window.partitionBy("g").orderBy(F.desc("support_count"))
-    top = level.select("g", "support_count").withColumn("_r", F.row_number().over(rank)).where(
-        F.col("_r") <= top_k)
-    for row in top.collect():
-        best.setdefault(row["g"], []).append(row["support_count"])
-    for g in best:
-        best[g] = sorted(best[g], reverse=True)[:top_k]
-    raised = []
-    for row in limits.collect():
-        counts = best.get(row["g"], [])
-        c = row["min_count"]
-        raised.append((row["g"], max(c, counts[-1]) if len(counts) >= top_k else c))
-    return level.sparkSession.createDataFrame(raised, limits.schema), best
+    found = levels[0].select("g", "support_count")
+    for level in levels[1:]:
+        found = found.union(level.select("g", "support_count"))
+    rank = F.row_number().over(Window.partitionBy("g").orderBy(F.desc("support_count")))
+    last = found.withColumn("_r", rank).where(F.col("_r") == top_k).select(
+        "g", (F.col("support_count") + 1).alias("_more"))
+    return stored(limits.join(last, "g", "left").select(
+        "g", F.greatest("min_count", "_more").alias("min_count")), "limits")
 
 
 def mine_itemsets(baskets: DataFrame, limits: DataFrame, min_size: int = 1,
@@ -202,66 +193,39 @@ def mine_itemsets(baskets: DataFrame, limits: DataFrame, min_size: int = 1,
 
     ``baskets``: ``g, items`` (distinct items ascending). ``limits``: ``g,
     min_count`` with one row per group. Returns ``g, itemset, support_count``.
-    Each level is checkpointed, so the plan does not grow with the depth.
+    Each level is stored, so the plan does not grow with the depth.
 
-    With ``top_k`` only the itemsets that can rank among each group's
-    ``top_k`` most frequent are needed: after every level a group's count is
-    raised to the ``top_k``-th best count found so far. Every found itemset is
-    real, so the true cut-off is never below that count, and every subset of
-    an itemset above the cut-off cleared every earlier level's count too.
+    With ``top_k`` the result holds each group's ``top_k`` most frequent
+    itemsets, smaller ones first among equals, and some others: after every
+    level a group's count is raised to what larger itemsets need to be among
+    them. Their subsets are at least as frequent, so none is lost.
     """
-    levels: list[DataFrame] = []
-    counts1 = baskets.select("g", F.explode("items").alias("item")).groupBy("g", "item").agg(
-        F.count(F.lit(1)).alias("support_count"))
-    level1 = checkpointed(
-        counts1.join(F.broadcast(limits), "g")
-        .where(F.col("support_count") >= F.col("min_count"))
-        .select("g", "item", "support_count"))
-    n_frequent = level1.count()
-    if min_size <= 1:
-        levels.append(level1.select("g", F.array("item").alias("itemset"), "support_count"))
-    if n_frequent == 0 or (max_size is not None and max_size < 2):
-        return _union(levels, baskets)
-
-    if n_frequent <= LOOKUP_MAX_ITEMS:
-        lookup = F.broadcast(level1.groupBy("g").agg(
-            F.array_sort(F.collect_list("item")).alias("frequent")))
-        pruned = baskets.join(lookup, "g").select(
-            "g", F.array_intersect("items", "frequent").alias("items"))
-    else:
-        key = baskets.withColumn("_bid", F.monotonically_increasing_id())
-        exploded = key.select("g", "_bid", F.explode("items").alias("item"))
-        kept = exploded.join(level1.select("g", "item"), ["g", "item"], "left_semi")
-        pruned = kept.groupBy("g", "_bid").agg(F.array_sort(F.collect_list("item")).alias("items"))
-        pruned = pruned.select("g", "items")
-    pruned = checkpointed(pruned.where(F.size("items") >= 2))
-
-    pair_counts = pruned.select("g", F.explode(_pairs(F.col("items"))).alias("itemset")).groupBy(
-        "g", "itemset").agg(F.count(F.lit(1)).alias("support_count"))
-    level = checkpointed(_apply_limits(pair_counts, limits))
-    best: dict = {}
-    if top_k:
-        limits, best = _tighten(limits, best, level1, top_k)
-    k = 2
-    while True:
+    level = stored(_apply_limits(
+        baskets.select("g", F.explode("items").alias("item")).groupBy("g", "item").agg(
+            F.count(F.lit(1)).alias("support_count")), limits), "frequent-items")
+    levels = [level.select("g", F.array("item").alias("itemset"), "support_count")]
+    items, pruned, size = level, None, 1
+    while (max_size is None or size < max_size) and not level.isEmpty():
         if top_k:
-            limits, best = _tighten(limits, best, level, top_k)
+            limits = _tightened(limits, levels, top_k)
             level = _apply_limits(level, limits)
-        size = level.count()
-        if size == 0:
-            break
-        if min_size <= k:
-            levels.append(level)
-        if max_size is not None and k >= max_size:
-            break
-        k += 1
-        cand = checkpointed(_candidates(level, k))
-        n_cand = cand.count()
-        if n_cand == 0:
-            break
-        counted = _count_contained(pruned, cand, level1, k, n_cand)
-        level = checkpointed(_apply_limits(counted, limits))
-    return _union(levels, baskets)
+        size += 1
+        if pruned is None:
+            held = baskets.withColumn("_row", F.monotonically_increasing_id()).select(
+                "g", "_row", F.explode("items").alias("item"))
+            pruned = stored(
+                held.join(level.select("g", "item"), ["g", "item"], "left_semi")
+                .groupBy("g", "_row").agg(F.array_sort(F.collect_list("item")).alias("items"))
+                .where(F.size("items") >= 2).select("g", "items"), "pruned-baskets")
+            counts = _pair_counts(pruned)
+        else:
+            candidates = _anchored(_candidates(level, size), items)
+            if candidates.isEmpty():
+                break
+            counts = _count_contained(pruned, candidates, size)
+        level = stored(_apply_limits(counts, limits), "frequent-itemsets")
+        levels.append(level)
+    return _union(levels[min_size - 1:], baskets)
 
 
 def _union(levels: list[DataFrame], baskets: DataFrame) -> DataFrame:
@@ -277,13 +241,12 @@ def _union(levels: list[DataFrame], baskets: DataFrame) -> DataFrame:
     return out
 
 
-def _single_group(baskets: DataFrame, min_support: float) -> tuple[DataFrame, DataFrame, int]:
-    check_support(min_support)
-    # Parsed once and stored: the count and the first levels all read it.
-    grouped = checkpointed(baskets.select(F.lit(0).alias("g"), "items"))
+def _single_group(baskets: DataFrame, min_support: float,
+                  min_count: int | None = None) -> tuple[DataFrame, DataFrame, int]:
+    grouped = baskets.select(F.lit(0).alias("g"), "items")
     n = grouped.count()
     limits = grouped.sparkSession.range(1).select(
-        F.lit(0).alias("g"), min_count_for(F.lit(n), min_support).alias("min_count"))
+        F.lit(0).alias("g"), least_count(F.lit(n), min_support, min_count).alias("min_count"))
     return grouped, limits, n
 
 
@@ -294,9 +257,12 @@ def _with_support(found: DataFrame, n: int) -> DataFrame:
 
 
 def apriori(baskets: DataFrame, min_support: float = 0.8, min_size: int = 1,
-            max_size: int | None = None) -> DataFrame:
-    """All frequent itemsets, level by level: ``itemset, support_count, support``."""
-    grouped, limits, n = _single_group(baskets, min_support)
+            max_size: int | None = None, min_count: int | None = None) -> DataFrame:
+    """All frequent itemsets, level by level: ``itemset, support_count, support``.
+
+    ``min_count`` asks for a number of baskets instead of a share.
+    """
+    grouped, limits, n = _single_group(baskets, min_support, min_count)
     if n == 0:
         return _with_support(_union([], grouped), 1)
     return _with_support(mine_itemsets(grouped, limits, min_size, max_size), n)
@@ -320,7 +286,7 @@ def count_itemset_support(baskets: DataFrame, itemsets: DataFrame) -> DataFrame:
     cand_g = cand.withColumn("g", F.lit(0))
     supports = item_support(baskets).withColumn("g", F.lit(0))
     grouped = baskets.select(F.lit(0).alias("g"), "items")
-    counts = _count_contained(grouped, cand_g, supports, 1)
+    counts = _count_contained(grouped, _anchored(cand_g, supports), 1)
     return cand.join(counts.select("itemset", "support_count"), "itemset", "left").select(
         "itemset", F.coalesce("support_count", F.lit(0)).cast("bigint").alias("support_count"))
 
@@ -366,7 +332,7 @@ def _son_local(baskets, local_support, parts, min_size, order_by):
     if parts < 1:
         raise ValueError("parts must be at least 1")
     if parts == 1:
-        chunked = checkpointed(baskets.select(F.lit(0).alias("g"), "items"))
+        chunked = baskets.select(F.lit(0).alias("g"), "items")
         n = chunked.count()
     else:
         n = baskets.count()
@@ -385,12 +351,17 @@ def _son_local(baskets, local_support, parts, min_size, order_by):
 
 def son(baskets: DataFrame, min_support: float = 0.4, local_support: float | None = None,
         parts: int = 1, min_size: int = 2,
-        order_by: Sequence[str] = ("basket_file", "line_no")) -> DataFrame:
+        order_by: Sequence[str] = ("basket_file", "line_no"),
+        min_count: int | None = None) -> DataFrame:
     """Two-pass SON: local candidates, then exact global counts.
 
     ``local_support`` defaults to ``min_support``; a higher one could miss
-    itemsets and is rejected. Returns ``itemset, support_count, support``.
+    itemsets and is rejected. ``min_count`` asks for a number of baskets
+    instead of a share. Returns ``itemset, support_count, support``.
     """
+    if min_count is not None:
+        # Beyond the number of baskets nothing is frequent, and any share will do.
+        min_support = min(min_count / max(baskets.count(), 1), 1.0)
     check_support(min_support)
     local = min_support if local_support is None else local_support
     check_support(local, "local_support")
@@ -399,33 +370,33 @@ def son(baskets: DataFrame, min_support: float = 0.4, local_support: float | Non
     found, n = _son_local(baskets, local, parts, min_size, order_by)
     if n == 0:
         return _with_support(found.drop("g"), 1)
-    if parts == 1 and local == min_support:
+    if parts == 1 and local == min_support and min_count is None:
         # One chunk holding every basket: its local counts are the global ones.
         return _with_support(found, n)
     cand = found.select("itemset").distinct()
     counted = count_itemset_support(baskets, cand)
     return _with_support(
-        counted.where(F.col("support_count") >= min_count_for(F.lit(n), min_support)), n)
+        counted.where(F.col("support_count") >= least_count(F.lit(n), min_support, min_count)), n)
 
 
-def fp_growth(baskets: DataFrame, min_support: float = 0.1) -> DataFrame:
+def fp_growth(baskets: DataFrame, min_support: float = 0.1,
+              min_count: int | None = None) -> DataFrame:
     """All frequent itemsets by FP-Growth (Spark MLlib's parallel FP-Growth).
 
     MLlib's threshold is ``ceil(minSupport * N)``; the ratio test is converted
     to the smallest passing count ``c`` and handed over as ``(c - 0.5) / N``,
-    which MLlib turns back into exactly ``c``. Returns ``itemset,
-    support_count, support``, items ascending.
+    which MLlib turns back into exactly ``c``. ``min_count`` gives ``c`` itself.
+    Returns ``itemset, support_count, support``, items ascending.
     """
     from pyspark.ml.fpm import FPGrowth
 
-    check_support(min_support)
     data = baskets.select("items")
     n = data.count()
     item_type = baskets.schema["items"].dataType.simpleString()
     if n == 0:
         return baskets.sparkSession.createDataFrame(
             [], f"itemset {item_type}, support_count bigint, support double")
-    c = data.sparkSession.range(1).select(min_count_for(F.lit(n), min_support)).first()[0]
+    c = data.sparkSession.range(1).select(least_count(F.lit(n), min_support, min_count)).first()[0]
     if c > n:
         return baskets.sparkSession.createDataFrame(
             [], f"itemset {item_type}, support_count bigint, support double")
@@ -452,7 +423,7 @@ def top_patterns_per_item(baskets: DataFrame, features: Sequence = (17,), k: int
     wanted = F.array(*[F.lit(f).cast(item_type) for f in features])
     cond = baskets.select(F.explode(F.array_intersect("items", wanted)).alias("g"), "items").select(
         "g", F.array_remove("items", F.col("g")).alias("items"))
-    cond = checkpointed(cond)
+    cond = stored(cond, "feature-baskets")
     feature_counts = cond.groupBy("g").agg(F.count(F.lit(1)).alias("support_count"))
     companions = cond.select("g", F.explode("items").alias("item")).groupBy("g", "item").agg(
         F.count(F.lit(1)).alias("c"))
@@ -467,7 +438,7 @@ def top_patterns_per_item(baskets: DataFrame, features: Sequence = (17,), k: int
         reach = F.when(F.col("n") >= k - 1, F.col("c")).otherwise(F.lit(0))
     limits = feature_counts.join(kth, "g", "left").select(
         "g", F.greatest(floor, reach).cast("bigint").alias("min_count"))
-    limits = checkpointed(limits)
+    limits = stored(limits, "limits")
     found = mine_itemsets(cond, limits, min_size=1, top_k=k - 1 if k > 1 else None)
     with_feature = found.select(
         "g", F.array_sort(F.array_union("itemset", F.array(F.col("g")))).alias("itemset"),

@@ -58,6 +58,17 @@ def checkpointed(df: DataFrame) -> DataFrame:
         held.unpersist()
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared work folder and read it from there.
+
+    Cuts the lineage, and tells the planner the size of the rows. Their order
+    and partitions are not kept.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint a broadcast only after counting that ``df`` is within ``max_rows``.
 

@@ -86,11 +86,13 @@ def test_son_does_not_depend_on_chunking(spark):
         im.son(baskets, 0.2, 0.3)
 
 
-def test_son_candidates_cover_the_result(spark):
-    baskets = _df(spark, _random_baskets(5))
-    cand = {tuple(r.itemset) for r in im.son_candidates(baskets, 0.2, 4).collect()}
-    final = {tuple(r.itemset) for r in im.son(baskets, 0.2).collect()}
-    assert final <= cand
+def test_son_candidates_are_the_frequent_itemsets_of_each_chunk(spark):
+    baskets = _random_baskets(5, n=83)
+    chunks = [baskets[i:i + 20] for i in (0, 20, 40)] + [baskets[60:]]
+    want = Counter(s for chunk in chunks for s, c in _brute(chunk).items()
+                   if len(s) > 1 and c / len(chunk) >= 0.2)
+    got = im.son_candidates(_df(spark, baskets), 0.2, 4).collect()
+    assert {tuple(r.itemset): r.n_chunks for r in got} == want
 
 
 def test_top_patterns_equal_brute_force(spark):
@@ -105,6 +107,29 @@ def test_top_patterns_equal_brute_force(spark):
         assert got == [(i + 1, s, c) for i, (c, s) in enumerate(mine)]
 
 
+def test_top_patterns_of_a_wide_basket_with_ties(spark):
+    got = im.top_patterns_per_item(_df(spark, [list(range(1, 61))]), [60], 5).orderBy("rank")
+    assert [(r.itemset, r.support_count) for r in got.collect()] == [
+        ([60], 1), ([1, 60], 1), ([2, 60], 1), ([3, 60], 1), ([4, 60], 1)]
+
+
+def test_counts_in_place_of_shares(spark):
+    baskets = _random_baskets(13)
+    df = _df(spark, baskets)
+    want = {s: c for s, c in _brute(baskets).items() if c >= 15}
+
+    def found(df):
+        return {tuple(r.itemset): r.support_count for r in df.collect()}
+
+    assert found(im.apriori(df, min_count=15)) == want == found(im.fp_growth(df, min_count=15))
+    pairs = {s: c for s, c in want.items() if len(s) > 1}
+    assert found(im.son(df, min_count=15)) == pairs == found(im.son(df, parts=3, min_count=15))
+    assert found(im.son(df, min_count=len(baskets) + 1)) == {}
+    kept = {r.line_no: r.items for r in im.prune_baskets(df, min_count=15).collect()}
+    assert kept == {i: sorted((x for x in b if (x,) in want), key=lambda x: (-want[x,], x))
+                    for i, b in enumerate(baskets)}
+
+
 def test_fp_growth_threshold_is_the_ratio_test(spark):
     words = [["a", "b"], ["a"], ["a", "c"], ["b"], ["a", "b", "c"]] * 2
     df = spark.createDataFrame([(w,) for w in words], "items array<string>")
