@@ -61,7 +61,9 @@ def without_boilerplate(docs: DataFrame, min_sites: int = 10, min_chars: int = 1
     """
     drop = (widespread_lines(docs, min_sites, min_chars)
             .where(F.struct("doc", "line_no") != F.col("first"))
-            .groupBy("doc").agg(F.collect_set("line_no").alias("drop")))
+            .groupBy("doc").agg(F.collect_set("line_no").alias("drop"))
+            # Shuffled at every size, without sorting the texts.
+            .hint("shuffle_hash"))
     # Whole rows are carried in one column, so that their names cannot clash.
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"))
     kept = F.array_join(F.filter(F.split("row.text", "\n"),
