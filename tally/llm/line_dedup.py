@@ -11,20 +11,20 @@ from tally.llm.arrow import stored
 SKETCH_MARGIN = 0.1
 
 
-def lines_of(docs: DataFrame, min_chars: int) -> DataFrame:
+def lines_of(docs: DataFrame) -> DataFrame:
     """The lines of ``docs`` (doc_id, text, source) as doc, line_no, site and hash.
 
-    Lines are compared without the white space around them.
+    Lines are compared without the white space around them; blank ones are left out.
     """
     line = F.btrim("line", F.lit(" \t\n\x0b\f\r"))
     return (docs.where("doc_id IS NOT NULL")
             .select(F.col("doc_id").alias("doc"), F.col("source").cast("string").alias("site"),
                     F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-            .where(F.length(line) >= min_chars)
+            .where(line != "")
             .select("doc", "line_no", "site", F.xxhash64(line, F.reverse(line)).alias("hash")))
 
 
-def widespread_lines(docs: DataFrame, min_sites: int = 10, min_chars: int = 10) -> DataFrame:
+def widespread_lines(docs: DataFrame, min_sites: int = 10) -> DataFrame:
     """Every copy of the lines that stand on ``min_sites`` different sites or more.
 
     Each line's sites are gathered in a HyperLogLog sketch, merged across
@@ -36,7 +36,7 @@ def widespread_lines(docs: DataFrame, min_sites: int = 10, min_chars: int = 10)
     planner knows their size and moves all lines only if there are too many of
     them to send around.
     """
-    lines = lines_of(docs, min_chars)
+    lines = lines_of(docs)
     spread = stored(lines.groupBy("hash").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("site")).alias("sites"),
         F.min(F.struct("doc", "line_no")).alias("first")).where(
@@ -51,15 +51,15 @@ def widespread_lines(docs: DataFrame, min_sites: int = 10, min_chars: int = 10)
         copies.where(near).join(exact, "hash", "left_semi").select(*columns))
 
 
-def without_boilerplate(docs: DataFrame, min_sites: int = 10, min_chars: int = 10) -> DataFrame:
-    """Remove lines that stand on ``min_sites`` sites or more from ``docs``.
+def without_boilerplate(docs: DataFrame, min_sites: int = 10) -> DataFrame:
+    """Remove lines of any length that stand on ``min_sites`` sites or more from ``docs``.
 
     The first copy of such a line, by doc_id and line, stays, so that text
     which was copied as a whole is not lost. All rows and columns are kept;
     text loses the lines, and n_chars, if there, is set to its new length. Texts
     that are null, and rows without a doc_id, stay as they are.
     """
-    drop = (widespread_lines(docs, min_sites, min_chars)
+    drop = (widespread_lines(docs, min_sites)
             .where(F.struct("doc", "line_no") != F.col("first"))
             .groupBy("doc").agg(F.collect_set("line_no").alias("drop"))
             # Shuffled at every size, without sorting the texts.
