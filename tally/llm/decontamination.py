@@ -12,7 +12,10 @@ from tally.llm.arrow import stored
 # A passage has at least so many words, or is the whole item if that is shorter.
 PASSAGE_WORDS = 10
 # Least words of an item: its masks. Each reads the words under 1 and ignores those under 0.
-MASKS = {10: ("1110110111", "1101011101011"), 3: ("111", "1101"), 2: ("11",), 1: ("1",)}
+# However the fifth of a passage's words that may differ is spread, one mask fits between
+# them. This holds for 10 to 19 words, and a longer passage has a part of such length that
+# agrees as well as the whole.
+MASKS = {8: ("11111", "110111", "11010011"), 3: ("111", "1101"), 2: ("11",), 1: ("1",)}
 # A test set's seeds are sent to every task up to this number (about 30 bytes each).
 BROADCAST_SEEDS = 1_000_000
 
