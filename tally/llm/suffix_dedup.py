@@ -3,7 +3,8 @@
 Segments with an anchor of their own cannot hold a repeated string and are
 left out first. Of the others, each distinct segment is sent once to the shard
 of its anchor, where a suffix array over the shard's text and the prefixes that
-its neighbours share tell which strings occur more than once.
+its neighbours share tell which strings occur more than once. Where the segments of
+one anchor are too much text for a shard, their windows are grouped by hash.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.llm.arrow import (
@@ -24,7 +25,7 @@ from tally.llm.suffix_array import common_prefixes, suffix_array
 
 GRAM = 48
 PIECE_BYTES = 1 << 19
-# Text that shares one suffix array, about; segments of equal anchors stay together.
+# Text that shares one suffix array, about. Anchors with more text than this get none.
 SHARD_BYTES = 1 << 20
 
 
@@ -56,6 +57,61 @@ def shards(batches):
             yield table.slice(bounds[a], bounds[b] - bounds[a])
 
 
+def repeated_parts(strings: DataFrame, window: int, step: int) -> DataFrame:
+    """What ``step`` neighbouring windows of ``strings`` have in common, if it occurs twice.
+
+    ``strings`` has anchor, digest, copies and string. Equal windows hold their
+    anchor at equal offsets, so windows are taken together by that offset,
+    divided by ``step``: block. Returns anchor, digest, block and place, where
+    the anchor starts in the string. With a ``step`` of 1 these are the repeated
+    windows themselves.
+    """
+    def cut(batches):
+        for batch in batches:
+            data, offsets = utf8(batch.column("string"))
+            if not len(data):
+                continue
+            anchor = batch.column("anchor").to_numpy()
+            spans = Spans(data.astype(np.uint64) + np.uint64(1))
+            grams = spans.grams(GRAM).view(np.int64)
+            at = np.flatnonzero(grams == np.repeat(anchor, np.diff(offsets))[:len(grams)])
+            at = at[np.searchsorted(at, offsets[:-1])]
+            place = at - offsets[:-1]
+            low = (place - np.diff(offsets) + window) // step
+            count = place // step - low + 1
+            row = np.repeat(np.arange(len(at)), count)
+            block = np.arange(len(row)) - np.repeat(np.cumsum(count) - count - low, count)
+            start = at[row] - block * step
+            yield pa.RecordBatch.from_pydict({
+                "anchor": anchor[row], "digest": batch.column("digest").to_numpy()[row],
+                "copies": batch.column("copies").to_numpy()[row],
+                "block": block.astype(np.int32), "place": place[row].astype(np.int32),
+                "part": spans.hash(start, start + window - step + 1).view(np.int64)})
+
+    parts = stored(map_batches(
+        strings, cut, "anchor long, digest long, copies long, block int, place int, part long"),
+        "window-parts")
+    twice = parts.groupBy("anchor", "block", "part").agg(F.sum("copies").alias("n")).where("n > 1")
+    return parts.join(twice, ["anchor", "block", "part"], "left_semi").select(
+        "anchor", "digest", "block", "place")
+
+
+def hashed_runs(strings: DataFrame, window: int) -> DataFrame:
+    """Runs of repeated windows in ``strings``, however many of them share an anchor.
+
+    Returns anchor, digest, and the offsets low and high of the first and last window.
+    """
+    strings, key = stored(strings, "crowded-strings"), ["anchor", "digest"]
+    # Few strings agree in what many windows share; only those are looked at window by window.
+    likely = strings.join(repeated_parts(strings, window, GRAM).select(*key).distinct(),
+                          key, "left_semi")
+    order = Window.partitionBy(*key).orderBy("low")
+    return (repeated_parts(likely, window, 1).select(*key, (F.col("place") - F.col("block")).alias("low"))
+            .withColumn("_run", F.col("low") - F.row_number().over(order))
+            .groupBy(*key, "_run").agg(F.min("low").alias("first"), F.max("low").alias("high"))
+            .select(*key, F.col("first").alias("low"), "high"))
+
+
 def repeated_spans(docs: DataFrame, window: int = 400) -> DataFrame:
     """Find the byte spans of ``docs`` (doc_id, text) covered by repeated strings.
 
@@ -106,13 +162,22 @@ def repeated_spans(docs: DataFrame, window: int = 400) -> DataFrame:
                 "low": pa.array(low, pa.int32()), "high": pa.array(high, pa.int32()),
             }).to_batches()
 
+    def strings_of(heads):
+        return map_batches(joined_texts(heads, docs, "inner"), read_strings,
+                           "anchor long, digest long, copies long, string binary")
+
     found = repeated_segments(docs, cut)
-    heads = classes_of(found).select("source.doc", "source.start", "windows", "anchor", "digest",
-                                     "copies")
-    strings = map_batches(
-        joined_texts(heads, docs, "inner"), read_strings, "anchor long, digest long, copies long, string binary")
+    heads = stored(classes_of(found).select(
+        "source.doc", "source.start", "windows", "anchor", "digest", "copies"), "segment-classes")
+    crowded = stored(heads.groupBy("anchor").agg(
+        F.sum(F.col("windows") + window - 1).alias("size")).where(F.col("size") > SHARD_BYTES)
+        .select("anchor"), "crowded-anchors")
     runs = stored(map_batches(
-        by_group(strings, "anchor"), search, "anchor long, digest long, low int, high int"), "repeated-runs")
+        by_group(strings_of(heads.join(crowded, "anchor", "left_anti")), "anchor"), search,
+        "anchor long, digest long, low int, high int"), "repeated-runs")
+    if not crowded.isEmpty():
+        runs = runs.union(stored(hashed_runs(
+            strings_of(heads.join(crowded, "anchor", "left_semi")), window), "hashed-runs"))
     return found.join(runs, ["anchor", "digest"]).select(
         "doc", (F.col("start") + F.col("low")).alias("start"),
         (F.col("high") - F.col("low") + window).alias("bytes"))

@@ -6,6 +6,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from tally.llm import substring_dedup, suffix_dedup
 from tally.llm.suffix_array import common_prefixes, suffix_array
 
@@ -42,7 +44,16 @@ def test_words_seen_earlier_are_removed(docs):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in got} == want
 
 
-def test_bytes_that_occur_elsewhere_are_removed(docs):
+@pytest.mark.parametrize("shard_bytes", [0, 500, 1 << 20])
+def test_bytes_that_occur_elsewhere_are_removed(docs, monkeypatch, shard_bytes):
+    def by_group(strings, anchor):
+        sizes = strings.groupBy(anchor).agg(F.sum(F.octet_length("string")).alias("n"))
+        assert sizes.where(F.col("n") > shard_bytes).isEmpty()  # one task reads each group
+        return whole(strings, anchor)
+
+    whole = suffix_dedup.by_group
+    monkeypatch.setattr(suffix_dedup, "by_group", by_group)
+    monkeypatch.setattr(suffix_dedup, "SHARD_BYTES", shard_bytes)
     frame, rows = docs
     size, texts = 80, {doc: (text or "").encode() for doc, text, _ in rows}
     seen = Counter(t[i:i + size] for t in texts.values() for i in range(len(t) - size + 1))
