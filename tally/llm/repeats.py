@@ -38,6 +38,22 @@ def compressed(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> D
                        "doc long, packed binary")
 
 
+def uncompressed(rows: DataFrame) -> DataFrame:
+    """``rows`` with the texts that :func:`compressed` packed as a last column, text."""
+    others = [c for c in rows.columns if c != "packed"]
+
+    def unpack(batches):
+        unpack_one = zstandard.ZstdDecompressor().decompress
+        for batch in batches:
+            texts = [unpack_one(p.as_buffer()) if p.is_valid else None
+                     for p in batch.column("packed")]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in others), pa.array(texts, pa.binary()).cast(pa.string())],
+                [*others, "text"])
+
+    return map_batches(rows, unpack, rows.select(*others).schema.add("text", "string"))
+
+
 def repeated_segments(docs: DataFrame, cut: Callable) -> DataFrame:
     """The segments whose anchor is not unique, written once to the work folder.
 
