@@ -1,116 +1,131 @@
 """Hourly per-project views kept current as dump shards land.
 
-Shards (dump files) are merged in landing order, backfilled shards (no
-landing time) first. Each merge adds the new shards' hourly totals to the
-table keyed by ``(dump_hour, project)``: existing hours are updated, new
-ones inserted, however late a shard lands. The landing table is scanned once
-per run: its unmerged lines are summed per shard, hour and project (copies
-of a line always sit in the same shard), and the merges then read only
-those small per-shard totals. The table is versioned; a merge
-writes version ``v`` from version ``v - 1`` and then records its shards with
-``v`` in the ledger, so a restart recomputes an unrecorded merge from the
-same predecessor and no shard is ever counted twice.
+Two jobs maintain them. :func:`hourly_views_late_merge` counts shards whose lines never
+change, however late they land and in however many parts.
+:func:`hourly_views_corrections_job` also takes corrections: a shard may land again with
+other lines, which then replace the ones counted so far.
+
+Both store hourly totals per shard (see :mod:`tally.plans.shards`). The views of an hour are
+the sum over its shards: a few hundred rows for each, whatever the size of the log.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.session import fresh_dir
+from tally.plans import shards
+from tally.session import fresh_dir, read_if_written, stored
 from tally.sources import parse_pageviews, read_table
-from tally.sources.tables import PAGECOUNT_LINES
+from tally.sources.pageviews import LINE_KEY, malformed_reason, record_fields
+from tally.sources.tables import PAGECOUNT_LANDINGS, PAGECOUNT_LINES
 
 KEY = ["dump_hour", "project"]
-EMPTY_SCHEMA = ("dump_hour timestamp, project string, views bigint, n_lines bigint, "
-                "last_loaded_at timestamp")
 
 
-def hourly_totals(lines: DataFrame, by_shard: bool = False) -> DataFrame:
-    """Hourly totals of raw dump lines: parsed, one row per line, then summed.
-
-    With ``by_shard`` the totals are kept apart per ``dump_file``.
-    """
-    group = (["dump_file"] if by_shard else []) + KEY
-    one_per_line = parse_pageviews(lines, columns=group + ["views", "loaded_at"],
+def hourly_totals(lines: DataFrame) -> DataFrame:
+    """Views, lines and latest landing per shard, hour and project of raw dump lines."""
+    one_per_line = parse_pageviews(lines, columns=[shards.SHARD, *KEY, "views", "loaded_at"],
                                    carry=["loaded_at"])
-    return one_per_line.groupBy(*group).agg(
+    return one_per_line.groupBy(shards.SHARD, *KEY).agg(
         F.sum("views").cast("bigint").alias("views"),
         F.count(F.lit(1)).alias("n_lines"),
-        F.max("loaded_at").alias("last_loaded_at"),
-    )
-
-
-def merge_hourly(table: DataFrame, updates: DataFrame) -> DataFrame:
-    """Add ``updates`` into ``table`` by key (an upsert that sums)."""
-    joined = table.alias("t").join(updates.alias("u"), KEY, "full_outer")
-    return joined.select(
-        *KEY,
-        (F.coalesce("t.views", F.lit(0)) + F.coalesce("u.views", F.lit(0))).cast("bigint")
-        .alias("views"),
-        (F.coalesce("t.n_lines", F.lit(0)) + F.coalesce("u.n_lines", F.lit(0))).cast("bigint")
-        .alias("n_lines"),
-        F.greatest("t.last_loaded_at", "u.last_loaded_at").alias("last_loaded_at"),
-    )
-
-
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
-
-
-def hourly_views_late_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                            shards_per_merge: int | None = None) -> DataFrame:
-    """Merge every landed shard not yet merged into the hourly table; return it.
-
-    By default all pending shards are merged in one step, so a run rewrites
-    the table once however large its backlog: the merge adds totals, so the
-    final table does not depend on how the shards are grouped into steps.
-    With ``shards_per_merge`` they are merged that many at a time in landing
-    order (one step per shard with 1), each step recorded before the next.
-    Returns ``dump_hour, project, views, n_lines, last_loaded_at``.
+        F.max("loaded_at").alias("last_loaded_at"))
+
+
+def hourly_views_late_merge(spark: SparkSession, tables_dir: str,
+                            out_dir: str | None = None) -> DataFrame:
+    """Count every shard with newly landed lines into the hourly table, and return the table.
+
+    A run reads the lines of these shards alone and replaces their totals, so that shards
+    may land days late and in parts, and copies of a line in any part count once. What was
+    counted is recorded in ``landed``. Returns ``dump_hour, project, views, n_lines,
+    last_loaded_at``.
     """
-    if shards_per_merge is not None and shards_per_merge < 1:
-        raise ValueError("shards_per_merge must be at least 1")
     out_dir = out_dir or fresh_dir(spark, "hourly_views_late_merge")
-    ledger_path = f"{out_dir}/merged_shards"
     lines = read_table(spark, tables_dir, PAGECOUNT_LINES)
-    ledger = _read(spark, ledger_path)
-    pending = lines
-    if ledger is not None:
-        pending = lines.join(F.broadcast(ledger.select("dump_file")), "dump_file", "left_anti")
-    # The one scan of the landing table: per-shard hourly totals, stored.
-    per_shard = hourly_totals(pending, by_shard=True)
-    run = f"{out_dir}/runs/{uuid.uuid4().hex}"
-    per_shard.write.parquet(run)
-    per_shard = spark.read.parquet(run)
-    # One row per shard: the landing order is planned on shard names only.
-    shards = pending.groupBy("dump_file").agg(F.min("loaded_at").alias("landed")).orderBy(
-        F.col("landed").asc_nulls_first(), "dump_file").collect()
-    version = 0 if ledger is None else ledger.agg(F.max("version")).first()[0]
-    step = shards_per_merge or max(len(shards), 1)
-    for start in range(0, len(shards), step):
-        names = [row["dump_file"] for row in shards[start:start + step]]
-        # The stored totals hold pending shards only; a step that takes them
-        # all reads them without a filter.
-        chosen = per_shard if step >= len(shards) else per_shard.where(
-            F.col("dump_file").isin(names))
-        updates = chosen.groupBy(*KEY).agg(
-            F.sum("views").cast("bigint").alias("views"),
-            F.sum("n_lines").cast("bigint").alias("n_lines"),
-            F.max("last_loaded_at").alias("last_loaded_at"))
-        current = (spark.read.parquet(f"{out_dir}/v={version}") if version > 0
-                   else spark.createDataFrame([], EMPTY_SCHEMA))
-        version += 1
-        merge_hourly(current, updates).write.mode("overwrite").parquet(f"{out_dir}/v={version}")
-        spark.createDataFrame([(n, version) for n in names], "dump_file string, version int") \
-            .write.mode("append").parquet(ledger_path)
-    if version == 0:
-        return spark.createDataFrame([], EMPTY_SCHEMA)
-    return spark.read.parquet(f"{out_dir}/v={version}")
+    arrived = shards.arrivals(lines, f"{out_dir}/landed")
+    totals = hourly_totals(shards.of_shards(lines, arrived))
+    if not arrived.isEmpty():
+        shards.replace_shards(totals, f"{out_dir}/shard_totals")
+        arrived.write.mode("append").parquet(f"{out_dir}/landed")
+    return shards.read_shards(totals, f"{out_dir}/shard_totals").groupBy(*KEY).agg(
+        F.sum("views").cast("bigint").alias("views"),
+        F.sum("n_lines").cast("bigint").alias("n_lines"),
+        F.max("last_loaded_at").alias("last_loaded_at"))
+
+
+def line_versions(landings: DataFrame) -> DataFrame:
+    """The version of every dump line that counts: the one landed last.
+
+    Versions without a landing time come before all others, and of two that landed at the
+    same time the one with the greater ``landing_id`` is later. A malformed version counts
+    too, as nothing but a ``reason``; it keeps its raw ``line``.
+    """
+    reason = malformed_reason()
+    fields = [F.when(reason.isNull(), field).alias(name) for name, field in record_fields().items()]
+    version = F.struct("landed_at", "landing_id", "dump_hour", *fields, reason.alias("reason"),
+                       F.when(reason.isNotNull(), F.col("line")).alias("line"))
+    return latest(landings.select(*LINE_KEY, version.alias("version")))
+
+
+def latest(versions: DataFrame) -> DataFrame:
+    """The greatest ``version`` of each line; its first fields say when it landed."""
+    return versions.groupBy(*LINE_KEY).agg(F.max("version").alias("version"))
+
+
+def hourly_views_corrections_job(spark: SparkSession, tables_dir: str,
+                                 out_dir: str | None = None) -> DataFrame:
+    """Merge every landing not merged yet into the hourly views, and return them.
+
+    A landing brings some or all lines of a shard, for the first time or again. Under
+    ``out_dir``, ``lines`` holds the version of each line that counts, parsed, with the reason
+    where it is malformed (:func:`quarantined_lines`). A merge compares new lines with the
+    stored ones of the same shards, keeps whichever landed last, and counts these shards
+    again, which takes back what replaced lines had added. The order of merges does not
+    matter, and old landings need not be kept. ``merged`` records the landings done; one that
+    was merged but not recorded before a stop changes nothing the second time.
+
+    Returns ``dump_hour, project, views, n_lines`` for each hour and project with a line.
+    """
+    out_dir = out_dir or fresh_dir(spark, "hourly_views_corrections_job")
+    landings = read_table(spark, tables_dir, PAGECOUNT_LANDINGS)
+    merged = read_if_written(spark, f"{out_dir}/merged")
+    if merged is not None:
+        landings = landings.join(merged, "landing_id", "left_anti")
+    new_ids = stored(landings.select("landing_id").distinct(), "landings")
+    if not new_ids.isEmpty():
+        merge_landings(landings, out_dir)
+        new_ids.write.mode("append").parquet(f"{out_dir}/merged")
+    totals = read_if_written(spark, f"{out_dir}/shard_totals")
+    if totals is None:
+        totals = shard_views(line_versions(landings))
+    return totals.where("project IS NOT NULL").groupBy(*KEY).agg(
+        F.sum("views").cast("bigint").alias("views"),
+        F.sum("n_lines").cast("bigint").alias("n_lines"))
+
+
+def merge_landings(landings: DataFrame, out_dir: str) -> None:
+    """Bring the stored lines and totals of the shards in ``landings`` up to date."""
+    new = stored(line_versions(landings), "new-versions")
+    before = shards.of_shards(shards.read_shards(new, f"{out_dir}/lines"), new)
+    # Written aside first, as the partitions that are read here are replaced next.
+    now = stored(latest(before.unionByName(new)), "line-versions")
+    shards.replace_shards(now, f"{out_dir}/lines")
+    shards.replace_shards(shard_views(now), f"{out_dir}/shard_totals")
+
+
+def shard_views(versions: DataFrame) -> DataFrame:
+    """Views and lines per shard, hour and project.
+
+    Malformed lines are counted under no project, so every shard has a row that replaces
+    its old ones.
+    """
+    return versions.groupBy(shards.SHARD, "version.dump_hour", "version.project").agg(
+        F.sum("version.views").cast("bigint").alias("views"), F.count(F.lit(1)).alias("n_lines"))
+
+
+def quarantined_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Lines whose counting version is malformed: ``dump_file, line_no, line, reason``."""
+    return shards.read_all(spark, f"{out_dir}/lines").where("version.reason IS NOT NULL").select(
+        shards.SHARD, "line_no", "version.line", "version.reason")

@@ -22,6 +22,7 @@ from tally.operators import text as tx
 from tally.plans import corpus as cp
 from tally.plans import itemsets as ip
 from tally.plans import pageviews as pp
+from tally.plans import shards
 from tally.sources import (
     basket_quarantine,
     malformed_pageview_lines,
@@ -30,12 +31,7 @@ from tally.sources import (
     read_stopwords,
 )
 from tally.session import fresh_dir
-from tally.sources.pageviews import LINE_KEY, PAGEVIEW_COLUMNS
-
-
-
-# Tasks writing each shard's partition of the loaded table.
-WRITERS_PER_SHARD = 8
+from tally.sources.pageviews import LINE_KEY
 
 
 def _by_count() -> list:
@@ -141,50 +137,22 @@ def index_summary(spark: SparkSession, out_dir: str) -> DataFrame:
 def pageview_load_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load dump lines into a typed table, one row per line, re-runnable.
 
-    Outputs: ``pageviews`` (Parquet, partitioned by ``dump_file``),
-    ``quarantine`` (malformed lines with the reason, also by ``dump_file``)
-    and ``loaded`` (the shards done). Shards already listed in ``loaded`` are
-    skipped. Both tables are written with dynamic partition overwrite, so a
-    shard written again after a stop replaces its own partition instead of
-    adding rows; a shard enters ``loaded`` only after its rows are committed.
+    Outputs: ``pageviews`` (Parquet, partitioned by ``dump_file``), ``quarantine``
+    (malformed lines with the reason, also by ``dump_file``) and ``landed`` (the files
+    loaded). A run loads the shards that have lines in files not loaded yet and
+    replaces their partitions, so that a shard may land in parts, and one that was
+    written before a stop is replaced instead of added again.
     """
     out_dir = out_dir or fresh_dir(spark, "pageview_load_job")
     lines = pp.dump_lines(spark, tables_dir)
-    ledger = f"{out_dir}/loaded"
-    done = _existing(spark, ledger)
-    if done is not None:
-        lines = lines.join(F.broadcast(done), "dump_file", "left_anti")
-    new_shards = lines.select("dump_file").distinct()
-    if new_shards.limit(1).count() > 0:
-        shards = _stored(new_shards, f"{out_dir}/batches/{_stamp()}")
-        for table, rows in (("pageviews", parse_pageviews(lines)),
-                            ("quarantine", malformed_pageview_lines(lines))):
-            # Each shard is written by a bounded number of tasks: few files per
-            # shard, and a very large shard still spreads over several tasks.
-            salt = F.pmod(F.xxhash64("line_no"), F.lit(WRITERS_PER_SHARD))
-            (rows.repartition("dump_file", salt).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic")
-             .partitionBy("dump_file").parquet(f"{out_dir}/{table}"))
-        shards.write.mode("append").parquet(ledger)
-    table = _existing(spark, f"{out_dir}/pageviews")
-    if table is None:
-        return pp.pageview_parse(spark, tables_dir).where(F.lit(False))
-    return table.select(*PAGEVIEW_COLUMNS)
-
-
-def _stamp() -> str:
-    import uuid
-
-    return uuid.uuid4().hex
-
-
-def _existing(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
+    arrived = shards.arrivals(lines, f"{out_dir}/landed")
+    pending = shards.of_shards(lines, arrived)
+    records = parse_pageviews(pending)
+    if not arrived.isEmpty():
+        for table, rows in (("pageviews", records), ("quarantine", malformed_pageview_lines(pending))):
+            shards.replace_shards(rows, f"{out_dir}/{table}")
+        arrived.write.mode("append").parquet(f"{out_dir}/landed")
+    return shards.read_shards(records, f"{out_dir}/pageviews")
 
 
 def pageview_report_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -275,3 +275,8 @@ STREAM_HOURLY_VIEWS_WATERMARK_SQL = (
     "(SELECT DISTINCT dump_file, line_no, loaded_at FROM pagecount_lines) p USING (dump_file, line_no)) "
     "SELECT dump_hour, project, CAST(sum(views) AS BIGINT) AS views, count(*) AS n_lines FROM log "
     "WHERE loaded_at IS NULL OR loaded_at <= dump_hour + INTERVAL 7 HOUR GROUP BY dump_hour, project")
+
+HOURLY_VIEWS_CORRECTIONS_SQL = (
+    "WITH pagecount_lines AS (SELECT DISTINCT ON (dump_file, line_no) dump_file, line_no, dump_hour, "
+    "line FROM pagecount_landings ORDER BY dump_file, line_no, landed_at DESC NULLS LAST, "
+    "landing_id DESC) " + VIEWS_PER_PROJECT_HOUR_SQL.replace("WITH log", ", log", 1))

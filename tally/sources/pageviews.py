@@ -41,6 +41,17 @@ def malformed_reason() -> Column:
     )
 
 
+def record_fields() -> dict[str, Column]:
+    """The typed fields of a well-formed dump line, by name."""
+    fields = _fields()
+    return {
+        "project": F.get(fields, 0),
+        "title": F.get(fields, 1),
+        "views": F.get(fields, 2).try_cast("bigint"),
+        "size_bytes": F.get(fields, 3).try_cast("bigint"),
+    }
+
+
 def parse_pageviews(
     pagecount_lines: DataFrame,
     mode: str = "PERMISSIVE",
@@ -80,17 +91,9 @@ def parse_pageviews(
         lines = pagecount_lines.where(check)
     else:
         lines = pagecount_lines.where(reason.isNull())
-    fields = _fields()
     parsed = lines.select(
-        "dump_file",
-        "line_no",
-        "dump_hour",
-        F.get(fields, 0).alias("project"),
-        F.get(fields, 1).alias("title"),
-        F.get(fields, 2).cast("bigint").alias("views"),
-        F.get(fields, 3).cast("bigint").alias("size_bytes"),
-        *carry,
-    )
+        "dump_file", "line_no", "dump_hour",
+        *[field.alias(name) for name, field in record_fields().items()], *carry)
     if where is not None:
         parsed = parsed.where(where)
     keep = list(columns) if columns is not None else PAGEVIEW_COLUMNS + list(carry)

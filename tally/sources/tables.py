@@ -8,6 +8,7 @@ CORPUS_LINES = "corpus_lines"
 STOPWORD_LINES = "stopword_lines"
 PAGECOUNT_LINES = "pagecount_lines"
 BASKET_LINES = "basket_lines"
+PAGECOUNT_LANDINGS = "pagecount_landings"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

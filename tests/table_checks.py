@@ -6,7 +6,8 @@ import datetime as dt
 
 import duckdb
 
-TABLES = ["corpus_lines", "stopword_lines", "pagecount_lines", "basket_lines"]
+TABLES = ["corpus_lines", "stopword_lines", "pagecount_lines", "basket_lines",
+          "pagecount_landings"]
 
 
 def _norm(v):

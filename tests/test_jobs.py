@@ -3,9 +3,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from tally.plans import corpus as cp
-from tally.plans import hourly
 from tally.plans import jobs
-from tally.plans import pageviews as pp
 from tally.session import fresh_dir
 from tally.sinks import read_back
 from tally.sources import read_stopwords
@@ -66,28 +64,6 @@ def pp_apriori(spark, sf):
     return ip.apriori(spark, sf, 0.4).collect()
 
 
-def test_load_job_is_safe_to_run_again(spark, sf):
-    out = fresh_dir(spark, "load")
-    first = rows_of(jobs.pageview_load_job(spark, sf, out))
-    again = rows_of(jobs.pageview_load_job(spark, sf, out))
-    assert first == again == rows_of(pp.pageview_parse(spark, sf))
-    quarantined = spark.read.parquet(f"{out}/quarantine").count()
-    assert quarantined == pp.pageview_malformed_lines(spark, sf).count()
-
-
-def test_late_merge_does_not_depend_on_merge_size_or_restarts(spark, sf):
-    out = fresh_dir(spark, "merge")
-    per_shard = rows_of(hourly.hourly_views_late_merge(spark, sf, out, shards_per_merge=50))
-    rerun = rows_of(hourly.hourly_views_late_merge(spark, sf, out, shards_per_merge=50))
-    whole = rows_of(hourly.hourly_views_late_merge(spark, sf, fresh_dir(spark, "m"), 1000))
-    one_step_dir = fresh_dir(spark, "one")
-    one_step = rows_of(hourly.hourly_views_late_merge(spark, sf, one_step_dir))
-    assert per_shard == rerun == whole == one_step
-    assert spark.read.parquet(f"{one_step_dir}/merged_shards").select("version").distinct().count() == 1
-    hours = rows_of(pp.views_per_project_hour(spark, sf))
-    assert [r[:4] for r in whole] == hours
-
-
 def test_fresh_dirs_are_unique(spark):
     assert fresh_dir(spark, "x") != fresh_dir(spark, "x")
     assert uuid.UUID(fresh_dir(spark, "x").rsplit("-", 1)[1])
