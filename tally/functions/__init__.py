@@ -6,9 +6,11 @@ from tally.functions.text import (
     WHITESPACE,
     alnum_pieces,
     base_name,
+    percent_decoded,
     strip_bom,
     utf16_length,
 )
+from tally.functions.time import utc_day, utc_hour
 
 __all__ = [
     "UNDERSCORE",
@@ -17,6 +19,9 @@ __all__ = [
     "base_name",
     "int64_or_null",
     "is_int64",
+    "percent_decoded",
     "strip_bom",
+    "utc_day",
+    "utc_hour",
     "utf16_length",
 ]

@@ -44,6 +44,23 @@ def alnum_pieces(text: Column, separators: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
+def percent_decoded(text: Column) -> Column:
+    """``text`` with its percent escapes resolved once, or unchanged if that is not valid UTF-8.
+
+    ``+`` stays, and so does a ``%`` without two hexadecimal digits.
+    """
+    plain = F.replace(F.regexp_replace(text, "%(?![0-9A-Fa-f]{2})", "%25"), F.lit("+"), F.lit("%2B"))
+    decoded = F.try_url_decode(plain)
+
+    def unreadable(value):
+        """Characters that stand for bytes which are not UTF-8 (U+FFFD)."""
+        return F.length(value) - F.length(F.replace(value, F.lit("\ufffd"), F.lit("")))
+
+    # The character may also be meant, written out or escaped.
+    meant = unreadable(F.regexp_replace(text, "(?i)%EF%BF%BD", "\ufffd"))
+    return F.when(~text.contains("%"), text).when(unreadable(decoded) == meant, decoded).otherwise(text)
+
+
 def utf16_length(text: Column) -> Column:
     """Length in UTF-16 code units: characters outside the BMP count twice."""
     return F.floor(F.octet_length(F.encode(text, "UTF-16BE")) / 2).cast("int")

@@ -108,15 +108,6 @@ def single_doc_term_count(tokens: DataFrame) -> DataFrame:
         F.count_if(F.col("first_doc") == F.col("last_doc")).cast("bigint").alias("n_terms"))
 
 
-def index_totals(tokens: DataFrame) -> DataFrame:
-    """One row: ``n_terms`` (V), ``n_single_doc`` (U) and ``n_hapax``, in one pass."""
-    return term_spread(tokens).agg(
-        F.count(F.lit(1)).alias("n_terms"),
-        F.count_if(F.col("first_doc") == F.col("last_doc")).cast("bigint").alias("n_single_doc"),
-        F.count_if(F.col("n_tokens") == 1).cast("bigint").alias("n_hapax"),
-    )
-
-
 def document_stats(corpus: DataFrame, tokens: DataFrame) -> DataFrame:
     """Per document: files, lines, tokens and distinct terms.
 

@@ -406,11 +406,11 @@ def fp_growth(baskets: DataFrame, min_support: float = 0.1,
     return _with_support(found, n)
 
 
-def top_patterns_per_item(baskets: DataFrame, features: Sequence = (17,), k: int = 50,
-                          min_count: int = 1) -> DataFrame:
+def top_patterns_per_item(baskets: DataFrame, features: Sequence | None = (17,), k: int = 50,
+                          min_count: int = 1, min_item_count: int = 1) -> DataFrame:
     """For each feature item, the ``k`` most frequent itemsets containing it.
 
-    Order: support descending, size ascending, itemset ascending. Exact
+    Without ``features``, every item in at least ``min_item_count`` baskets is one. Order: support descending, size ascending, itemset ascending. Exact
     without mining to a count of 1: each feature's conditional baskets are
     mined at the support of its (k-1)-th most common companion item, since
     the itemsets reaching that count already number at least ``k`` and hold
@@ -419,10 +419,15 @@ def top_patterns_per_item(baskets: DataFrame, features: Sequence = (17,), k: int
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    item_type = baskets.schema["items"].dataType.elementType
-    wanted = F.array(*[F.lit(f).cast(item_type) for f in features])
-    cond = baskets.select(F.explode(F.array_intersect("items", wanted)).alias("g"), "items").select(
+    held = F.col("items")
+    if features is not None:
+        item_type = baskets.schema["items"].dataType.elementType
+        held = F.array_intersect(held, F.array(*[F.lit(f).cast(item_type) for f in features]))
+    cond = baskets.select(F.explode(held).alias("g"), "items").select(
         "g", F.array_remove("items", F.col("g")).alias("items"))
+    if min_item_count > 1:
+        common = item_support(baskets).where(F.col("support_count") >= min_item_count)
+        cond = cond.join(common.select(F.col("item").alias("g")), "g", "left_semi")
     cond = stored(cond, "feature-baskets")
     feature_counts = cond.groupBy("g").agg(F.count(F.lit(1)).alias("support_count"))
     companions = cond.select("g", F.explode("items").alias("item")).groupBy("g", "item").agg(

@@ -15,7 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tally.functions import UNDERSCORE, alnum_pieces, utf16_length
+from tally.functions import (
+    UNDERSCORE, alnum_pieces, percent_decoded, utc_day, utc_hour, utf16_length)
+from tally.operators.search import first_ranks
 from tally.operators.text import rank_top
 
 RECORD = ["project", "title", "views", "size_bytes"]
@@ -35,7 +37,14 @@ def one_per_line(pv: DataFrame, line_key: Sequence[str] | None, columns: Sequenc
 
 
 def first_records(pv: DataFrame, k: int = 10, line_key: Sequence[str] | None = None) -> DataFrame:
-    """The first ``k`` records in file order (dump name, then line number)."""
+    """The first ``k`` records in file order (dump name, then line number).
+
+    Every task first drops all but its first ``k`` lines and their copies, so the log is not
+    shuffled to remove copies.
+    """
+    if line_key:
+        place = F.dense_rank().over(Window.orderBy(*line_key))
+        pv = pv.select(*LISTED).withColumn("_place", place).where(F.col("_place") <= k)
     return one_per_line(pv, line_key, LISTED).orderBy("dump_file", "line_no").limit(k)
 
 
@@ -272,3 +281,78 @@ def pageview_summary(pv: DataFrame, line_key: Sequence[str] | None = None,
         F.when(F.col("n") > 0, F.lit(100.0) * F.col("ones") / F.col("n")).alias("single_view_percent"),
         distinct_count(3).cast("bigint").alias("distinct_title_terms"),
     )
+
+
+def trending_pages(pv: DataFrame, k: int = 10, line_key: Sequence[str] | None = None) -> DataFrame:
+    """Per UTC day and project, the ``k`` pages whose views grew most over the day before.
+
+    A page without a line on the day before had 0 views then. The log's first day is left out.
+    Each view is counted for its own day and as the past of the next one, so days need no join.
+    Returns day, project, rank, title, views, prev_views and growth.
+    """
+    rows = one_per_line(pv, line_key, ["dump_hour", "project", "title", "views"]).withColumn(
+        "day", utc_day(F.col("dump_hour")))
+    daily = rows.groupBy("day", "project", "title").agg(F.sum("views").cast("bigint").alias("views"))
+    none = F.lit(None).cast("bigint")
+    both = daily.select("project", "title", F.inline(F.array(
+        F.struct("day", "views", none.alias("prev_views")),
+        F.struct(F.date_add("day", 1).alias("day"), none.alias("views"),
+                 F.col("views").alias("prev_views")))))
+    pages = both.groupBy("day", "project", "title").agg(
+        F.max("views").alias("views"), F.coalesce(F.max("prev_views"), F.lit(0)).alias("prev_views"))
+    first_day = pv.select(F.min(utc_day(F.col("dump_hour")))).scalar()
+    grown = pages.withColumn("growth", F.col("views") - F.col("prev_views")).where(
+        (F.col("growth") > 0) & (F.col("day") > first_day))
+    return first_ranks(grown, ["day", "project"], [F.desc("growth"), F.asc("title")], k).select(
+        "day", "project", "rank", "title", "views", "prev_views", "growth")
+
+
+def daily_pages(pv: DataFrame, line_key: Sequence[str] | None = None) -> DataFrame:
+    """One row per UTC day, project and page, with its views hour by hour.
+
+    Percent-encoded and plain spellings of a title are one page. Returns day, project, page,
+    views, n_titles (spellings) and hours, an array of hour and views.
+    """
+    rows = one_per_line(pv, line_key, ["dump_hour", "project", "title", "views"])
+    hourly = rows.groupBy("dump_hour", "project", "title").agg(F.sum("views").alias("views"))
+    spelled = hourly.select(
+        utc_day(F.col("dump_hour")).alias("day"), "project",
+        percent_decoded(F.col("title")).alias("page"), utc_hour(F.col("dump_hour")).alias("hour"),
+        "title", "views")
+    per_hour = spelled.groupBy("day", "project", "page", "hour").agg(
+        F.sum("views").cast("bigint").alias("views"), F.collect_set("title").alias("titles"))
+    hour = F.struct("hour", "views")
+    return per_hour.groupBy("day", "project", "page").agg(
+        F.sum("views").cast("bigint").alias("views"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("titles")))).cast("bigint").alias("n_titles"),
+        F.array_sort(F.collect_list(hour)).alias("hours"))
+
+
+def traffic_alerts(pv: DataFrame, hours: DataFrame, factor: float = 3.0, min_usual: float = 10.0,
+                   line_key: Sequence[str] | None = None) -> DataFrame:
+    """Hours in which a project's views were ``factor`` times above or below the usual.
+
+    ``hours`` lists every ``dump_hour`` of the log once. Usual is the median of the project's
+    views in all other hours at the same UTC time of day, 0 where it has no line, so outages
+    show too. Projects below ``min_usual`` are left out. Returns dump_hour, project, views, usual.
+    """
+    if factor <= 1 or min_usual <= 0:
+        raise ValueError("factor must be above 1 and min_usual above 0")
+    time_of_day = F.pmod(F.unix_seconds("dump_hour"), F.lit(86400)).alias("time_of_day")
+    # One value for each day of the log.
+    days = hours.groupBy(time_of_day).agg(F.collect_set("dump_hour").alias("days"))
+    seen = views_per_project_hour(pv, line_key).groupBy("project", time_of_day).agg(
+        F.collect_list(F.struct("views", "dump_hour")).alias("seen"))
+    ranked = seen.join(days, "time_of_day").selectExpr("project", """array_sort(concat(seen,
+        transform(array_except(days, seen.dump_hour), d -> struct(0L AS views, d AS dump_hour))))
+        AS ranked""").where(F.size("ranked") > 1)
+    # Without itself, the values behind an hour move up by one place.
+    others = "(size(ranked) - 1)"
+    low, high = (f"ranked[{at} + IF({at} >= i, 1, 0)].views"
+                 for at in (f"(({others} - 1) div 2)", f"({others} div 2)"))
+    return ranked.selectExpr("project", f"""inline(transform(ranked, (h, i) -> struct(
+        h.dump_hour AS dump_hour, h.views AS views,
+        (CAST({low} AS DOUBLE) + {high}) / 2 AS usual)))""").where(
+        (F.col("usual") >= min_usual) & ((F.col("views") >= factor * F.col("usual"))
+                                         | (factor * F.col("views") <= F.col("usual")))
+    ).select("dump_hour", "project", "views", "usual")

@@ -79,6 +79,13 @@ def top_patterns_per_item(spark: SparkSession, tables_dir: str, features: Sequen
     return im.top_patterns_per_item(incidents(spark, tables_dir), features, k, min_count)
 
 
+def top_patterns_per_item_many_features(spark: SparkSession, tables_dir: str,
+                                        min_item_count: int = 1, k: int = 50,
+                                        min_count: int = 1) -> DataFrame:
+    """The most frequent itemsets of every incident item, all items mined at once."""
+    return im.top_patterns_per_item(incidents(spark, tables_dir), None, k, min_count, min_item_count)
+
+
 def itemset_summary(spark: SparkSession, tables_dir: str, min_support: float = 0.4) -> DataFrame:
     return im.itemset_summary(im.apriori(incidents(spark, tables_dir), min_support))
 

@@ -104,7 +104,7 @@ def inverted_index_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     """
     out_dir = out_dir or fresh_dir(spark, "inverted_index_job")
     term_docs = _term_docs(spark, tables_dir, stopwords_path, out_dir)
-    index = ix.numbered(ix.doc_lists(term_docs.select("term", "doc_id")))
+    index = ix.number_index(ix.doc_lists(term_docs), ix.assign_term_ids(term_docs))
     rows = _stored(index.select("term_id", "term", "doc_ids"), f"{out_dir}/index")
     sinks.write_lines(rows, f"{out_dir}/index_lines", ["term_id"], sinks.inverted_index_line(rows))
     _write_totals(spark, term_docs, out_dir)
@@ -117,7 +117,7 @@ def counted_index_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     with 'id TAB term TAB d1 #2, d2 #1' lines."""
     out_dir = out_dir or fresh_dir(spark, "counted_index_job")
     term_docs = _term_docs(spark, tables_dir, stopwords_path, out_dir)
-    index = ix.numbered(ix.counted_index(term_docs))
+    index = ix.number_index(ix.counted_index(term_docs), ix.assign_term_ids(term_docs))
     rows = _stored(index.select("term_id", "term", "postings"), f"{out_dir}/index")
     sinks.write_lines(rows, f"{out_dir}/index_lines", ["term_id"], sinks.counted_index_line(rows))
     _write_totals(spark, term_docs, out_dir)

@@ -26,9 +26,12 @@ def records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_pageviews(dump_lines(spark, tables_dir), dedupe=False)
 
 
-def pageview_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The parsed log: one typed record per well-formed dump line."""
-    return parse_pageviews(dump_lines(spark, tables_dir))
+def pageview_parse(spark: SparkSession, tables_dir: str, mode: str = "PERMISSIVE") -> DataFrame:
+    """The parsed log: one typed record per well-formed dump line.
+
+    Malformed lines are left out, or fail the query with ``mode='FAILFAST'``.
+    """
+    return parse_pageviews(dump_lines(spark, tables_dir), mode)
 
 
 def pageview_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

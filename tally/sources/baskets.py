@@ -35,28 +35,34 @@ def _int_items_ok(pieces: Column) -> Column:
     return F.when(plain, F.lit(True)).otherwise(each)
 
 
-def _lines(basket_lines: DataFrame, dataset: str | None, comments: str) -> DataFrame:
+def _lines(basket_lines: DataFrame, dataset: str | None, comments: str,
+           keep_blank: bool = False) -> DataFrame:
     lines = basket_lines
     if dataset is not None:
         lines = lines.where(F.col("dataset") == dataset)
-    return lines.where(is_basket_line(F.col("line"), comments))
+    wanted = is_basket_line(F.col("line"), comments)
+    if keep_blank:
+        wanted = wanted | (F.ltrim("line", F.lit(" ")) == "")
+    return lines.where(wanted)
 
 
 def read_int_baskets(
-    basket_lines: DataFrame, dataset: str | None = "incidents", comments: str = COMMENT_MARKS
+    basket_lines: DataFrame, dataset: str | None = "incidents", comments: str = COMMENT_MARKS,
+    keep_blank: bool = False
 ) -> DataFrame:
     """Parse integer baskets.
 
     Comment and blank lines are not baskets. A line whose every non-empty
     piece is a run of ASCII digits fitting 64 bits is a basket; its items are
     the distinct values ascending, so ``017`` and ``17`` are one item. Lines
-    with any other piece are left for :func:`basket_quarantine`.
+    with any other piece are left for :func:`basket_quarantine`. With ``keep_blank``, blank
+    lines are baskets without items, which count wherever a share of all baskets is asked for.
 
     Returns ``basket_file, line_no, items array<bigint>``.
     """
     pieces = _pieces(F.col("line"))
     return (
-        _lines(basket_lines, dataset, comments)
+        _lines(basket_lines, dataset, comments, keep_blank)
         .where(_int_items_ok(pieces))
         .select(
             "basket_file",

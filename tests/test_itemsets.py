@@ -169,3 +169,14 @@ def test_summary_has_a_total_even_when_empty(spark):
 def test_support_outside_unit_interval_is_rejected(spark):
     with pytest.raises(ValueError):
         im.apriori(_df(spark, [[1]]), 1.5)
+
+
+def test_patterns_of_all_items_equal_those_of_each(spark):
+    baskets = _df(spark, _random_baskets(5))
+    every = im.top_patterns_per_item(baskets, None, k=7).collect()
+    each = im.top_patterns_per_item(baskets, range(1, 10), k=7).collect()
+    assert sorted(every) == sorted(each) and len({r.feature for r in every}) == 9
+    counts = {r.item: r.support_count for r in im.item_support(baskets).collect()}
+    least = sorted(counts.values())[4]
+    common = im.top_patterns_per_item(baskets, None, k=7, min_item_count=least).collect()
+    assert sorted(common) == sorted(r for r in every if counts[r.feature] >= least)
