@@ -105,8 +105,13 @@ def leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.8,
                 .alias("compared_words")))
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` in which :func:`leaks` finds nothing of ``benchmark``."""
-    found = leaks(docs, benchmark).select(F.col("doc_id").alias("_leaked")).distinct()
+def without_leaks(docs: DataFrame, benchmark: DataFrame, min_words: int = 8) -> DataFrame:
+    """The rows of ``docs`` in which :func:`leaks` finds no passage of ``min_words`` words.
+
+    Shorter ones are ordinary language: an item of a word or two says nothing about a
+    document that uses them too.
+    """
+    found = leaks(docs, benchmark).where(F.col("compared_words") >= min_words).select(
+        F.col("doc_id").alias("_leaked")).distinct()
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"))
     return rows.join(found, rows["id"] == found["_leaked"], "left_anti").select("row.*")

@@ -8,19 +8,28 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tally.llm.arrow import map_batches
+from tally.llm.arrow import map_batches, stored
 
 # kind: (pattern, group whose length counts, its least length). Kinds are listed in this order.
 RULES = {
-    "assign": (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?"""
+    "assign": (r"""((?ai:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?"""
                r"([A-Za-z0-9+/_.=-]+)", 2, 12),
     "access": (r"AKIA[A-Z0-9]+", 0, 18),
     "hex": (r"[0-9a-f]+", 0, 16),
 }
 RANDOM = "random"
+# How random keys are commonly written: the characters that each kind draws from.
+ALPHABETS = (
+    "0123456789abcdef",
+    "0123456789ABCDEF",
+    "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789",
+    "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789",
+    "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
+)
 # What a text must hold for a rule to match with enough characters, for a fast first look.
 HINTS = {
     "assign": r"(?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]",
@@ -65,14 +74,23 @@ def transitions(string: str) -> np.ndarray:
     return at[:-1] * (len(SYMBOLS) + 1) + at[1:]
 
 
+def random_keys(alphabet: str, n: int, length: int, seed: int) -> list[str]:
+    """``n`` strings of characters drawn from ``alphabet``."""
+    drawn = np.random.default_rng(seed).integers(len(alphabet), size=(n, length))
+    return ["".join(alphabet[i] for i in row) for row in drawn]
+
+
 def train(docs: DataFrame, samples: int = 20_000) -> np.ndarray | None:
     """Learn how much likelier each character is in random strings, after the one before.
 
-    The texts of ``docs`` (doc_id, text) label the samples themselves: values
-    that the rules find are random strings, other runs of key characters in the
-    same texts are ordinary identifiers. At most ``samples`` distinct strings of
-    each kind are read, those with the lowest hashes. Returns log-likelihood
-    ratios in bits by transition, or None if either kind is missing.
+    The texts of ``docs`` (doc_id, text) label samples themselves: values that the rules
+    find are random strings, other runs of key characters in the same texts are ordinary
+    identifiers, which are also learned in capitals. At most ``samples`` distinct strings
+    of each kind are read, those with the lowest hashes. As texts seldom hold keys of every
+    kind, each of ``ALPHABETS`` has a model of its own, learned from keys drawn from it.
+
+    Returns, for the texts' random strings and each alphabet, log-likelihood ratios to
+    identifiers in bits by transition, or None if the texts hold no identifiers.
     """
     def label(batches):
         for batch in batches:
@@ -87,20 +105,24 @@ def train(docs: DataFrame, samples: int = 20_000) -> np.ndarray | None:
                 [{"string": s, "random": r} for s, r in out],
                 schema=pa.schema([("string", pa.string()), ("random", pa.bool_())]))
 
-    draw = Window.partitionBy("random").orderBy(F.xxhash64("string"), "string")
-    rows = (map_batches(docs.select("text"), label, "string string, random boolean").distinct()
-            .withColumn("_rank", F.row_number().over(draw)).where(F.col("_rank") <= samples)
-            .select("string", "random").collect())
-    size = (len(SYMBOLS) + 1) ** 2
-    counts = np.ones((2, size))
-    for string, random in rows:
-        known = "".join(c for c in string if c in SYMBOLS)
-        np.add.at(counts[int(random)], transitions(known), 1)
-    if (counts.sum(axis=1) == size).any():
+    found = stored(map_batches(docs.select("text"), label, "string string, random boolean")
+                   .distinct(), "labelled-strings")
+    # Every task keeps its own first strings, so that no task has to sort all of them.
+    strings = [[row.string for row in found.where(F.col("random") == kind).orderBy(
+        F.xxhash64("string"), "string").limit(samples).collect()] for kind in (False, True)]
+    ordinary, own = strings
+    if not ordinary:
         return None
-    rates = counts.reshape(2, len(SYMBOLS) + 1, -1)
-    rates = np.log2(rates / rates.sum(axis=2, keepdims=True))
-    return (rates[1] - rates[0]).ravel()
+    classes = [ordinary + [s.upper() for s in ordinary], own,
+               *(random_keys(alphabet, 2000, 40, i) for i, alphabet in enumerate(ALPHABETS))]
+    rates = []
+    for strings in classes:
+        counts = np.ones((len(SYMBOLS) + 1) ** 2)
+        for string in strings:
+            np.add.at(counts, transitions("".join(c for c in string if c in SYMBOLS)), 1)
+        counts = counts.reshape(len(SYMBOLS) + 1, -1)
+        rates.append(np.log2(counts / counts.sum(axis=1, keepdims=True)).ravel())
+    return np.stack([rate - rates[0] for rate in rates[1:]])
 
 
 def find_secrets(docs: DataFrame, model: np.ndarray | None, evidence: float = 20.0) -> DataFrame:
@@ -108,8 +130,8 @@ def find_secrets(docs: DataFrame, model: np.ndarray | None, evidence: float = 20
 
     Returns doc_id and spans: kind, start and end (in characters, end
     exclusive), ordered by start, then as the rules list the kinds. Beside what
-    the rules find, runs of 16 key characters or more are ``random`` if the
-    random-string model explains them better by ``evidence`` bits (20: a
+    the rules find, runs of 16 key characters or more are ``random`` if one of the
+    random-string models explains them better by ``evidence`` bits (20: a
     million to one). Null and empty texts have no spans; without a model only
     the rules count.
     """
@@ -126,7 +148,7 @@ def find_secrets(docs: DataFrame, model: np.ndarray | None, evidence: float = 20
                 found = matches(text, [k for k, h in zip(RULES, hints[:, i]) if h])
                 if hints[-1, i] and ratio is not None:
                     found += [(a, b, RANDOM, "") for a, b in others(text, CANDIDATE, found)
-                              if ratio[transitions(text[a:b])].sum() >= evidence]
+                              if ratio[:, transitions(text[a:b])].sum(axis=1).max() >= evidence]
                 found.sort(key=lambda x: (x[0], kinds.index(x[2])))
                 out[i] = [{"kind": k, "start": a, "end": b} for a, b, k, _ in found]
             yield pa.RecordBatch.from_arrays(
