@@ -19,8 +19,13 @@ MAX_BITS_PER_BYTE = 7.0
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are written in a language the labels know."""
+    """Keep the documents that are written in a language the labels know.
+
+    Without any label there is nothing to judge by, and all documents stay.
+    """
     model = language_id.train(docs, usable=~language_id.held_out(F.col("doc_id")))
+    if model is None:
+        return docs
     rows = docs.select(F.struct("*").alias("row"), "text")
     return language_id.identify(rows, model, carry="row").where(
         (F.col("lang_pred") != language_id.UNKNOWN)
@@ -45,11 +50,22 @@ def without_test_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the texts, and check that the ids decode to the same texts."""
+    """Encode the texts; ids that do not decode to the document's own text fail the run."""
     ranks = vocabulary(spark)
-    encoded = bpe.decode(bpe.encode(docs, ranks, BPE_PATTERN), ranks)
-    return encoded.select("doc_id", "ids", (F.octet_length("ids") / 4).cast("long")
-                          .alias("n_tokens"), F.crc32("text").alias("text_crc32"))
+    return checked(bpe.decode(bpe.encode(docs, ranks, BPE_PATTERN), ranks), docs).select(
+        "doc_id", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "text_crc32")
+
+
+def checked(decoded: DataFrame, docs: DataFrame) -> DataFrame:
+    """``decoded`` with the checksum of its text, which must be that of a text in ``docs``."""
+    given = docs.select(
+        F.col("doc_id").alias("given_id"), F.crc32(F.coalesce("text", F.lit(""))).alias("given"),
+    ).distinct()
+    found = decoded.withColumn("text_crc32", F.crc32("text"))
+    same = found["doc_id"].eqNullSafe(given["given_id"]) & (found["text_crc32"] == given["given"])
+    return found.join(given, same, "left").where(F.when(F.col("given").isNull(), F.raise_error(
+        F.concat(F.lit("tokens do not decode to the text of document "),
+                 F.coalesce(F.col("doc_id").cast("string"), F.lit("without an id"))))).otherwise(True))
 
 
 STAGES = [
