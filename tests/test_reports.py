@@ -95,7 +95,9 @@ def test_daily_pages_add_up_and_are_replaced(spark, tiny):
     assert first.where("views != aggregate(hours.views, 0L, (a, v) -> a + v)").isEmpty()
     per_project = first.groupBy("project").agg(F.sum("views").alias("views"))
     assert rows_of(per_project) == rows_of(pp.views_per_project(spark, tiny))
-    assert first.where("n_titles > 1").count() > 0
+    log = made_up_log(spark, [(1, "en", "caf%C3%A9", 5), (3, "en", "café", 2), (3, "en", "café", 1)])
+    assert rows_of(pv.daily_pages(log)) == [
+        (date(2026, 3, 1), "en", "café", 8, 2, ((1, 5), (3, 3)))]
 
 
 def test_chunked_itemsets(spark, tiny):
