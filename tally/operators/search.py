@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tally.session import stored
+from tally.functions import WHITESPACE
+from tally.session import broadcast_if_small, stored
 
 
 def first_ranks(rows: DataFrame, group: list[str], order: list, k: int) -> DataFrame:
@@ -84,3 +85,47 @@ def document_keywords(term_docs: DataFrame, k: int = 10) -> DataFrame:
     scored = term_docs.join(spread, "term").withColumn("score", score)
     return first_ranks(scored, ["doc_id"], [F.desc("score"), F.asc("term")], k).select(
         "doc_id", "rank", "term", "tf", "df", "score")
+
+
+def phrase_mentions(corpus: DataFrame, phrases: DataFrame) -> DataFrame:
+    """How often each document holds each phrase word for word: phrase, doc_id, n_mentions.
+
+    ``corpus`` has doc_id, file_path, line_no and text, ``phrases`` has phrase and words. A
+    mention lies within one line; a piece of the line that is no token, such as ``end.``,
+    breaks it. Upper and lower case do not matter, and overlapping mentions all count.
+
+    A phrase is looked for at the places of its rarest pair of neighbouring words, so common
+    words do not bring every phrase and every line together.
+    """
+    pieces = F.filter(F.split("text", f"[{WHITESPACE}]+"), lambda piece: piece != "")
+    lines = corpus.select("doc_id", "file_path", "line_no", F.transform(
+        pieces, lambda p: F.when(p.rlike(r"\A[A-Za-z0-9]+\z"), F.lower(p))).alias("line"))
+    wanted = phrases.select("words").where(F.size("words") > 0).distinct()
+
+    def pairs(words: str):
+        """Each word with the next one, null where either is missing."""
+        return F.transform(words, lambda w, i: F.concat(w, F.lit(" "), F.get(words, i + 1)))
+
+    # A phrase of one word has no pair, and is found by the word.
+    keys = F.when(F.size("words") == 1, F.col("words")).otherwise(
+        F.slice(pairs("words"), 1, F.size("words") - 1))
+    parts = stored(wanted.select("words", F.posexplode(keys).alias("within", "key")), "phrase-parts")
+    sought = parts.select("key").distinct()
+    single = not wanted.where(F.size("words") == 1).isEmpty()
+    places = F.concat(*([F.col("line")] if single else []), pairs("line"))
+    found = stored(
+        lines.select("file_path", "line_no", F.size("line").alias("n"),
+                     F.posexplode(places).alias("place", "key"))
+        .where("key IS NOT NULL").join(broadcast_if_small(sought), "key", "left_semi")
+        .select("file_path", "line_no", "key", (F.col("place") % F.col("n")).alias("place")), "places")
+    counts = found.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    rarest = parts.join(counts, "key", "left").groupBy("words").agg(
+        F.bool_and(F.col("n").isNotNull()).alias("known"),
+        F.min(F.struct("n", "key", "within")).alias("rarest")).where("known")
+    starts = found.join(rarest.select("words", "rarest.key", "rarest.within"), "key").select(
+        "file_path", "line_no", "words", (F.col("place") - F.col("within")).alias("start")).where(
+        "start >= 0")
+    same = F.slice("line", F.col("start") + 1, F.size("words")) == F.col("words")
+    mentions = starts.join(lines, ["file_path", "line_no"]).where(same).groupBy("words", "doc_id").agg(
+        F.count(F.lit(1)).alias("n_mentions"))
+    return phrases.join(mentions, "words").select("phrase", "doc_id", "n_mentions")

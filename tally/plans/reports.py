@@ -42,6 +42,23 @@ def title_search_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return _written(found.withColumnRenamed("phrase", "title"), out_dir, "matches")
 
 
+def title_mentions_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                       min_words: int = 2) -> DataFrame:
+    """Where the corpus mentions the pages people view, word for word.
+
+    Titles of at least ``min_words`` plain words are looked for. Returns ``title, doc_id,
+    n_mentions``.
+    """
+    if min_words < 1:
+        raise ValueError("min_words must be at least 1")
+    pieces = F.size(F.split("title", UNDERSCORE, -1))
+    titles = pp.records(spark, tables_dir).select("title").distinct().select(
+        F.col("title").alias("phrase"), alnum_pieces(F.lower("title"), UNDERSCORE).alias("words"),
+    ).where((pieces >= min_words) & (F.size("words") == pieces))
+    found = search.phrase_mentions(cp.corpus(spark, tables_dir), titles)
+    return _written(found.withColumnRenamed("phrase", "title"), out_dir, "mentions")
+
+
 def document_keywords_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                           k: int = 10) -> DataFrame:
     """The ``k`` terms that set each corpus document apart from the others."""
@@ -142,6 +159,19 @@ TITLE_SEARCH_SQL = (
     "AS INTEGER) AS rank, doc_id, CAST(score AS BIGINT) AS score FROM m JOIN n USING (title) "
     "WHERE hits = n) SELECT * FROM r WHERE rank <= 10")
 
+# Every line as " w1 w2 | w3 ", in which a piece that is no token stands as a bar. Mentions that
+# overlap share words, so each place in the line is compared.
+TITLE_MENTIONS_SQL = (
+    "WITH t AS (SELECT DISTINCT title FROM (" + pp.PARSED_LOG_SQL + ")), "
+    "q AS (SELECT title, " + _KEPT + " AS words FROM t WHERE len(string_split(title, '_')) >= 2 "
+    "AND len(" + _KEPT + ") = len(string_split(title, '_'))), "
+    "l AS (SELECT doc_id, list_transform(list_filter(string_split_regex(text, '[ \\t\\n\\x0B\\f\\r]+'), "
+    "lambda p: p <> ''), lambda p: CASE WHEN regexp_full_match(p, '[A-Za-z0-9]+') THEN lower(p) "
+    "ELSE '|' END) AS line FROM (" + cp.CORPUS_SQL + ")), "
+    "s AS (SELECT doc_id, line, i FROM l, range(1, len(line)) AS r(i)) "
+    "SELECT title, doc_id, count(*) AS n_mentions FROM s JOIN q ON line[i] = words[1] "
+    "AND line[i + 1] = words[2] AND line[i:i + len(words) - 1] = words GROUP BY title, doc_id")
+
 DOCUMENT_KEYWORDS_SQL = (
     "WITH p AS (" + cp.TERM_DOC_COUNTS_SQL + "), f AS (SELECT term, count(*) AS df FROM p GROUP BY term), "
     "s AS (SELECT doc_id, term, tf, df, round(tf * ln((SELECT count(DISTINCT doc_id) FROM p)::DOUBLE "

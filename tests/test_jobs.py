@@ -3,6 +3,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from tally.plans import corpus as cp
+from tally.plans import itemsets as ip
 from tally.plans import jobs
 from tally.session import fresh_dir
 from tally.sinks import read_back
@@ -49,19 +50,14 @@ def test_counted_index_lines(spark, sf):
 
 def test_itemset_lines(spark, sf):
     son = {r.line for r in jobs.write_son_itemsets(spark, sf).collect()}
-    assert son and all(line.startswith("[") and "]\t" in line for line in son)
+    assert son == {f"[{', '.join(map(str, r.itemset))}]\t{r.support_count}"
+                   for r in ip.son(spark, sf).collect()}
     apriori = {r.line for r in jobs.write_apriori_itemsets(spark, sf, min_support=0.4).collect()}
     expected = {f"[{', '.join(map(str, r.itemset))}]  ({repr(r.support)} {r.support_count})"
-                for r in pp_apriori(spark, sf)}
+                for r in ip.apriori(spark, sf, 0.4).collect()}
     assert apriori == expected
     fp = {r.line for r in jobs.write_fp_growth_itemsets(spark, sf).collect()}
-    assert all(":" in line for line in fp)
-
-
-def pp_apriori(spark, sf):
-    from tally.plans import itemsets as ip
-
-    return ip.apriori(spark, sf, 0.4).collect()
+    assert fp == {f"{' '.join(r.itemset)}:{r.support_count}" for r in ip.fp_growth(spark, sf).collect()}
 
 
 def test_fresh_dirs_are_unique(spark):

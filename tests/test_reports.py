@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tally.functions import percent_decoded
 from tally.operators import pageviews as pv
-from tally.operators.search import documents_with_all_terms
+from tally.operators.search import documents_with_all_terms, phrase_mentions
 from tally.plans import pageviews as pp
 from tally.plans import reports
 from tally.session import fresh_dir
@@ -17,6 +17,7 @@ from table_checks import rows_of
 
 CASES = [
     (reports.title_search_job, reports.TITLE_SEARCH_SQL),
+    (reports.title_mentions_job, reports.TITLE_MENTIONS_SQL),
     (reports.document_keywords_job, reports.DOCUMENT_KEYWORDS_SQL),
     (reports.trending_pages_job, reports.TRENDING_PAGES_SQL),
     (reports.traffic_alerts_job, reports.TRAFFIC_ALERTS_SQL),
@@ -47,6 +48,23 @@ def test_search_intersects_from_the_rarest_term(spark):
     assert sorted(map(tuple, found)) == sorted(want)
 
 
+def test_mentions_overlap_and_stay_within_runs(spark):
+    texts = {("d", 1): "The a A a b.", ("d", 2): " a b\tA  a", ("e", 1): "b. a b, a", ("f", 1): ""}
+    corpus = spark.createDataFrame([(d, d, n, t) for (d, n), t in texts.items()],
+                                   "doc_id string, file_path string, line_no long, text string")
+    phrases = ["A a", "a a", "a b", "the a a a", "b", "a a a a", "zz a", "a b a a"]
+    rows = spark.createDataFrame([(p, p.lower().split()) for p in phrases],
+                                 "phrase string, words array<string>")
+    want = []
+    for phrase in phrases:
+        words = phrase.lower().split()
+        for doc in "def":
+            n = sum(line[i:i + len(words)] == words for (d, _), text in texts.items() if d == doc
+                    for line in [text.lower().split()] for i in range(len(line)))
+            want += [(phrase, doc, n)] * bool(n)
+    assert sorted(map(tuple, phrase_mentions(corpus, rows).collect())) == sorted(want)
+
+
 def made_up_log(spark, rows):
     start = datetime(2026, 3, 1)
     return spark.createDataFrame([("f", i, start + timedelta(hours=h), *r, 1)
