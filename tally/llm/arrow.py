@@ -13,10 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tally.session import fresh_dir
 
-
-# Spark bounds the batches it sends to Python by their rows only, and texts may be long.
+# Long texts fill a batch sooner: spark.sql.execution.arrow.maxBytesPerBatch, 64 MiB unless set.
 BATCH_ROWS = 1000
 BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
@@ -41,16 +39,6 @@ def map_batches(df: DataFrame, function: Callable, schema: str | StructType) ->
     return df.mapInArrow(run, schema)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to the shared work folder and read it from there.
-
-    Cuts the lineage: a lost executor costs a reread, not a recomputation.
-    """
-    path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary column as one array, and its offsets.
 

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tally.llm.arrow import by_group, group_bounds, map_batches, stored, whole_groups
+from tally.llm.arrow import by_group, group_bounds, map_batches, whole_groups
 from tally.llm.components import components, lowest_linked, tiled
+from tally.session import stored
 
 PROJECTIONS = 24
 CELL_ROWS = 256

@@ -15,7 +15,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tally.llm.arrow import map_batches, stored
+from tally.llm.arrow import map_batches
+from tally.session import stored
 
 SEGMENT = "doc long, start int, windows int, anchor long, digest long"
 
@@ -63,7 +64,10 @@ def repeated_segments(docs: DataFrame, cut: Callable) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc"), "text").where(
         "doc IS NOT NULL AND text IS NOT NULL")
     found = map_batches(texts, cut, SEGMENT)
-    common = found.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Stored before the join, so that a task need not hold all segments of a frequent anchor:
+    # the planner sends few anchors to every task, and splits the largest groups of many.
+    common = stored(found.groupBy("anchor").count().where("count > 1").select("anchor"),
+                    "common-anchors")
     return stored(found.join(common, "anchor", "left_semi"), "segments")
 
 

@@ -18,9 +18,10 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tally.llm.arrow import map_batches, pieces, stored, utf8
+from tally.llm.arrow import map_batches, pieces, utf8
 from tally.llm.repeats import classes_of, joined_texts, repeated_segments
 from tally.llm.rolling import Spans, segments, words_of
+from tally.session import stored
 
 GRAM = 4
 PIECE_BYTES = 1 << 19
@@ -62,7 +63,8 @@ def repeated_paths(docs: DataFrame, window: int = 20) -> DataFrame:
                          ["anchor", "digest"])
               .where(place != F.col("source"))
               .select("doc", "start", "windows", "source"))
-    branching = classes.groupBy("anchor").count().where("count > 1").select("anchor")
+    branching = stored(classes.groupBy("anchor").count().where("count > 1").select("anchor"),
+                       "branching-anchors")
     heads = classes.join(branching, "anchor", "left_semi").select(
         "source.doc", "source.start", "windows", "anchor")
     earlier = copies.unionByName(repeated_windows(heads, docs, window))
@@ -95,9 +97,9 @@ def repeated_windows(heads: DataFrame, docs: DataFrame, window: int) -> DataFram
 
     windows = stored(map_batches(
         joined_texts(heads, docs, "inner"), explode, "doc long, start int, anchor long, content long"), "windows")
-    firsts = windows.groupBy("anchor", "content").agg(
+    firsts = stored(windows.groupBy("anchor", "content").agg(
         F.min(F.struct("doc", "start")).alias("source"),
-        F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+        F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "first-windows")
     return (windows.join(firsts, ["anchor", "content"])
             .where(F.struct("doc", "start") != F.col("source"))
             .select("doc", "start", F.lit(1).alias("windows"), "source"))

@@ -17,11 +17,11 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tally.llm.arrow import (
-    by_group, group_bounds, map_batches, pieces, stored, utf8, whole_groups)
+from tally.llm.arrow import by_group, group_bounds, map_batches, pieces, utf8, whole_groups
 from tally.llm.repeats import classes_of, joined_texts, repeated_segments
 from tally.llm.rolling import Spans, segments
 from tally.llm.suffix_array import common_prefixes, suffix_array
+from tally.session import stored
 
 GRAM = 48
 PIECE_BYTES = 1 << 19
@@ -64,7 +64,8 @@ def repeated_parts(strings: DataFrame, window: int, step: int) -> DataFrame:
     anchor at equal offsets, so windows are taken together by that offset,
     divided by ``step``: block. Returns anchor, digest, block and place, where
     the anchor starts in the string. With a ``step`` of 1 these are the repeated
-    windows themselves.
+    windows themselves; ``strings`` then has a column within too, and only
+    windows in those blocks of ``GRAM`` are looked at.
     """
     def cut(batches):
         for batch in batches:
@@ -81,6 +82,12 @@ def repeated_parts(strings: DataFrame, window: int, step: int) -> DataFrame:
             count = place // step - low + 1
             row = np.repeat(np.arange(len(at)), count)
             block = np.arange(len(row)) - np.repeat(np.cumsum(count) - count - low, count)
+            if step == 1:
+                within = batch.column("within")
+                owner = np.repeat(np.arange(len(at)), within.value_lengths().to_numpy())
+                use = np.isin(row * window + block // GRAM,
+                              owner * window + within.flatten().to_numpy())
+                row, block = row[use], block[use]
             start = at[row] - block * step
             yield pa.RecordBatch.from_pydict({
                 "anchor": anchor[row], "digest": batch.column("digest").to_numpy()[row],
@@ -91,8 +98,10 @@ def repeated_parts(strings: DataFrame, window: int, step: int) -> DataFrame:
     parts = stored(map_batches(
         strings, cut, "anchor long, digest long, copies long, block int, place int, part long"),
         "window-parts")
-    twice = parts.groupBy("anchor", "block", "part").agg(F.sum("copies").alias("n")).where("n > 1")
-    return parts.join(twice, ["anchor", "block", "part"], "left_semi").select(
+    same = ["anchor", "block", "part"]
+    twice = stored(parts.groupBy(*same).agg(F.sum("copies").alias("n")).where("n > 1")
+                   .select(*same), "repeated-parts")
+    return parts.join(twice, same, "left_semi").select(
         "anchor", "digest", "block", "place")
 
 
@@ -102,9 +111,9 @@ def hashed_runs(strings: DataFrame, window: int) -> DataFrame:
     Returns anchor, digest, and the offsets low and high of the first and last window.
     """
     strings, key = stored(strings, "crowded-strings"), ["anchor", "digest"]
-    # Few strings agree in what many windows share; only those are looked at window by window.
-    likely = strings.join(repeated_parts(strings, window, GRAM).select(*key).distinct(),
-                          key, "left_semi")
+    # Equal windows lie in equal blocks; only blocks found twice are looked at window by window.
+    likely = strings.join(repeated_parts(strings, window, GRAM).groupBy(*key).agg(
+        F.collect_list("block").alias("within")), key)
     order = Window.partitionBy(*key).orderBy("low")
     return (repeated_parts(likely, window, 1).select(*key, (F.col("place") - F.col("block")).alias("low"))
             .withColumn("_run", F.col("low") - F.row_number().over(order))
