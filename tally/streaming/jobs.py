@@ -64,8 +64,8 @@ def _hourly_stream(spark: SparkSession, tables_dir: str, out_dir: str, counted:
     def take(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         parse_pageviews(batch, columns=[*LINE_KEY, "dump_hour", "loaded_at", "project", "views"],
-                        carry=["loaded_at"], dedupe=False).write.mode("overwrite").partitionBy(
-            "dump_hour").parquet(f"{stored}/batch={batch_id}")
+                        carry=["loaded_at"], dedupe=False).hint("rebalance", "dump_hour").write.mode(
+            "overwrite").partitionBy("dump_hour").parquet(f"{stored}/batch={batch_id}")
         schema = ("dump_file string, line_no bigint, loaded_at timestamp, project string, "
                   "views bigint, batch bigint, dump_hour timestamp")
         lines = session.read.schema(schema).parquet(stored).where(F.col("batch") <= batch_id)
@@ -79,7 +79,7 @@ def _hourly_stream(spark: SparkSession, tables_dir: str, out_dir: str, counted:
     lines = stream_table(spark, tables_dir, PAGECOUNT_LINES, files_per_batch)
     run_available(lines, f"{out_dir}/checkpoint", take, output_mode="append")
     schema = "dump_hour timestamp, project string, views bigint, n_lines bigint"
-    return read_table(spark, table, spark.createDataFrame([], schema))
+    return read_table(spark, table, ["dump_hour"], spark.createDataFrame([], schema))
 
 
 def stream_views_per_project(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -142,7 +142,8 @@ def stream_term_counts(spark: SparkSession, tables_dir: str,
     lines = stream_table(spark, tables_dir, CORPUS_LINES)
     counts = tx.term_counts(tx.tokenize(read_corpus(lines), positions=False))
     run_available(counts, checkpoint, upsert_batch(table, ["term"]))
-    return read_table(spark, table, spark.createDataFrame([], "term string, term_count bigint"))
+    return read_table(spark, table, ["term"],
+                      spark.createDataFrame([], "term string, term_count bigint"))
 
 
 def stream_item_support(spark: SparkSession, tables_dir: str,
@@ -158,5 +159,5 @@ def stream_item_support(spark: SparkSession, tables_dir: str,
                f"{out_dir}/quarantine")
     support = im.item_support(read_int_baskets(lines, "incidents"))
     run_available(support, f"{out_dir}/checkpoint", upsert_batch(f"{out_dir}/table", ["item"]))
-    return read_table(spark, f"{out_dir}/table",
+    return read_table(spark, f"{out_dir}/table", ["item"],
                       spark.createDataFrame([], "item bigint, support_count bigint"))

@@ -3,6 +3,7 @@ from tally.plans import itemsets as ip
 from tally.plans import pageviews as pp
 from tally.session import fresh_dir
 from tally.streaming import jobs as streams
+from tally.streaming import upsert
 
 from table_checks import duck_rows, rows_of
 
@@ -82,3 +83,20 @@ def test_copies_and_shards_in_any_order_of_files(spark):
     assert sorted((r.views, r.n_lines) for r in hourly) == [(1, 1), (15, 3)]
     totals = streams.stream_views_per_project(spark, landing, files_per_batch=1).collect()
     assert [(r.project, r.views) for r in totals] == [("en", 116)]
+
+
+def test_batches_write_only_their_keys(spark, monkeypatch):
+    # Counts made up for the test; batch 2 is replayed after a stop, and batch 3 merges the table.
+    monkeypatch.setattr(upsert, "MERGE_AFTER", 2)
+    table, schema = fresh_dir(spark, "counts"), "key string, n bigint"
+    take = upsert.upsert_batch(table, ["key"])
+    batches = [[("a", 1), ("b", 1), (None, 1)], [("a", 2)], [("c", 9)], [("b", 5), ("a", 3), (None, 4)], []]
+    written = []
+    for batch_id in (0, 1, 2, 2, 3, 4):
+        rows = [("c", 1)] if len(written) == 3 else batches[batch_id]
+        take(spark.createDataFrame(rows, schema), batch_id)
+        written.append(spark.read.parquet(f"{table}/v={batch_id}").count())
+    assert written == [3, 1, 1, 1, 4, 0]
+    got = upsert.read_table(spark, table, ["key"], spark.createDataFrame([], schema))
+    assert rows_of(got) == rows_of(spark.createDataFrame(
+        [("a", 3), ("b", 5), ("c", 1), (None, 4)], schema))
