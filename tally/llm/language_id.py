@@ -17,6 +17,8 @@ from tally.llm.arrow import map_batches, pieces, utf8
 
 UNKNOWN = "und"
 PIECE_BYTES = 1 << 18
+# Parts of a language in which training documents are drawn first.
+PARTS = 256
 SYMBOL_SHARE = 1e-5
 
 
@@ -54,10 +56,14 @@ def refined(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
 
 def training_rows(docs: DataFrame, usable: Column, per_language: int) -> DataFrame:
     """The ``per_language`` labelled documents of each language with the lowest id hashes."""
-    draw = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = (docs.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull())
-           .select("doc_id", "lang").withColumn("_rank", F.row_number().over(draw))
-           .where(F.col("_rank") <= per_language).select("doc_id", "lang"))
+    ids = docs.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull()).select(
+        "doc_id", "lang", F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(PARTS)).alias("part"))
+    # First within parts of each language, so that no task has to sort all ids of a common one.
+    for group in (["lang", "part"], ["lang"]):
+        draw = Window.partitionBy(*group).orderBy(F.xxhash64("doc_id"), "doc_id")
+        ids = ids.withColumn("_rank", F.row_number().over(draw)).where(
+            F.col("_rank") <= per_language).drop("_rank")
+    ids = ids.select("doc_id", "lang")
     # At most per_language ids for each language.
     return docs.select("doc_id", "lang", "text").join(
         F.broadcast(ids), ["doc_id", "lang"], "left_semi")
