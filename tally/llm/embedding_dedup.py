@@ -9,7 +9,6 @@ import pyarrow as pa
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tally.llm.arrow import by_group, group_bounds, map_batches, whole_groups
 from tally.llm.components import components, lowest_linked, tiled
@@ -18,6 +17,7 @@ from tally.session import stored
 PROJECTIONS = 24
 CELL_ROWS = 256
 TILE_ROWS = 1024
+PAIR_ROWS = 65536
 MISSED_PAIRS = 1e-4
 
 
@@ -93,49 +93,65 @@ def near_duplicates(vectors: DataFrame, similarity: float = 0.98, seed: int = 7)
         rows /= np.abs(rows).max(axis=1, keepdims=True)
         return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
-    def cells(batches):
+    def places(batches):
         powers = 1 << np.arange(signs)
         for batch in batches:
             column = batch.column("embedding")
             sizes = column.value_lengths().to_numpy(zero_copy_only=False)
-            out = np.zeros((len(sizes), tables), np.int64)
+            cells = np.zeros((len(sizes), tables), np.int32)
+            lines = np.zeros((len(sizes), PROJECTIONS), np.float32)
             for size in np.unique(sizes):
                 at = np.flatnonzero(sizes == size)
-                side = unit(column.take(pa.array(at))) @ directions(size)[:, :signs * tables] > 0
-                out[at] = side.reshape(len(at), tables, signs) @ powers
+                along = unit(column.take(pa.array(at))) @ directions(size)
+                side = along[:, :signs * tables] > 0
+                cells[at] = side.reshape(len(at), tables, signs) @ powers
+                lines[at] = along[:, signs * tables:]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(out.tolist(), pa.list_(pa.int64()))],
-                [*batch.schema.names, "cells"])
-
-    spread = map_batches(
-        distinct, cells, T.StructType([*distinct.schema, T.StructField("cells", T.ArrayType(T.LongType()))]))
-    rows = spread.select("*", F.posexplode("cells").alias("table", "cell")).withColumn(
-        "key", F.xxhash64("label", F.size("embedding"), "table", "cell")).drop("label", "cell")
+                [batch.column("label"), batch.column("node"), pa.array(sizes, pa.int32()),
+                 pa.array(list(cells), pa.list_(pa.int32())),
+                 pa.array(list(lines), pa.list_(pa.float32()))],
+                ["label", "node", "size", "cells", "lines"])
+
+    def candidates(table: pa.Table):
+        """The rows of each group, as a slice, and its pairs that collide often enough."""
+        group, tile, turn = (table.column(c).to_numpy() for c in ("group", "tile", "table"))
+        cells, lines = (table.column(c).combine_chunks().flatten().to_numpy().reshape(len(table), -1)
+                        for c in ("cells", "lines"))
+        bounds = group_bounds(group)
+        for k in np.flatnonzero(np.diff(bounds) > 1):
+            at = slice(bounds[k], bounds[k + 1])
+            own, before = tile[at], cells[at, :turn[at.start]]
+            a, b = np.nonzero(np.triu(collisions(lines[at], half_width) >= needed, 1))
+            if own.min() != own.max():
+                across = own[a] != own[b]
+                a, b = a[across], b[across]
+            new = np.ones(len(a), bool)
+            for i in range(0, len(a), PAIR_ROWS):
+                # A pair that shared a cell of an earlier table is compared there.
+                x, y = a[i:i + PAIR_ROWS], b[i:i + PAIR_ROWS]
+                new[i:i + PAIR_ROWS] = ~(before[x] == before[y]).any(axis=1)
+            if new.any():
+                yield at, a[new], b[new]
+
+    def in_pairs(batches):
+        for table in whole_groups(batches, "group", CELL_ROWS):
+            used = np.zeros(len(table), bool)
+            for at, a, b in candidates(table):
+                used[at.start + a] = used[at.start + b] = True
+            if used.any():
+                yield from table.filter(pa.array(used)).to_batches()
 
     def compare(batches):
         for table in whole_groups(batches, "group", CELL_ROWS):
-            group, tile, node, copies, turn = (table.column(c).to_numpy() for c in (
-                "group", "tile", "node", "copies", "table"))
+            node, copies = (table.column(c).to_numpy() for c in ("node", "copies"))
             vector = table.column("embedding").combine_chunks()
-            cell = table.column("cells").combine_chunks().flatten().to_numpy().reshape(-1, tables)
-            bounds = group_bounds(group)
             out = []
-            for k in np.flatnonzero(np.diff(bounds) > 1):
-                at = slice(bounds[k], bounds[k + 1])
+            for at, a, b in candidates(table):
                 v = unit(vector.slice(at.start, at.stop - at.start))
-                code = cell[at]
-                lines = v @ directions(v.shape[1])[:, signs * tables:]
-                a, b = np.nonzero(np.triu(collisions(lines, half_width) >= needed, 1))
-                apart = tile[at].min() != tile[at].max()
-                before = code[:, :turn[at.start]]
-                use = (tile[at][a] != tile[at][b]) | (not apart)
-                a, b = a[use], b[use]
                 near = np.zeros(len(a), bool)
-                for i in range(0, len(a), 65536):
-                    x, y = a[i:i + 65536], b[i:i + 65536]
-                    # A pair that shared a cell of an earlier table was counted there.
-                    near[i:i + 65536] = ((np.einsum("ij,ij->i", v[x], v[y]) >= similarity)
-                                         & ~(before[x] == before[y]).any(axis=1))
+                for i in range(0, len(a), PAIR_ROWS):
+                    x, y = a[i:i + PAIR_ROWS], b[i:i + PAIR_ROWS]
+                    near[i:i + PAIR_ROWS] = np.einsum("ij,ij->i", v[x], v[y]) >= similarity
                 a, b = a[near], b[near]
                 if len(a):
                     links = (np.bincount(a, copies[at][b], len(v))
@@ -147,8 +163,19 @@ def near_duplicates(vectors: DataFrame, similarity: float = 0.98, seed: int = 7)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(x)) for x in zip(*out)], ["a", "links", "b"])
 
+    label = distinct.schema["label"].dataType.simpleString()
+    placed = stored(map_batches(
+        distinct.select("label", "node", "embedding"), places,
+        f"label {label}, node long, size int, cells array<int>, lines array<float>"), "vector-places")
+    rows = placed.select("*", F.posexplode("cells").alias("table", "cell")).withColumn(
+        "key", F.xxhash64("label", "size", "table", "cell"))
+    dealt = tiled(rows, "key", "node", TILE_ROWS).select(
+        "group", "tile", "table", "node", "cells", "lines")
+    # Whole vectors are moved only for rows that are in a pair to compare.
+    paired = stored(map_batches(by_group(dealt, "group"), in_pairs, dealt.schema), "vector-candidates")
     found = stored(map_batches(
-        by_group(tiled(rows, "key", "node", TILE_ROWS), "group"), compare, "a long, links long, b long"), "vector-links")
+        by_group(paired.join(distinct.select("node", "copies", "embedding"), "node"), "group"),
+        compare, "a long, links long, b long"), "vector-links")
     counts = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     named = (distinct.join(counts, "node", "left").join(components(found), "node", "left")
              .select(*equal, "node", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1)
