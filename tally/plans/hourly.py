@@ -97,9 +97,15 @@ def hourly_views_corrections_job(spark: SparkSession, tables_dir: str,
     if not new_ids.isEmpty():
         merge_landings(landings, out_dir)
         new_ids.write.mode("append").parquet(f"{out_dir}/merged")
-    totals = read_if_written(spark, f"{out_dir}/shard_totals")
-    if totals is None:
-        totals = shard_views(line_versions(landings))
+    return corrected_views(landings, out_dir)
+
+
+def corrected_views(landings: DataFrame, out_dir: str) -> DataFrame:
+    """Hourly views from the totals that :func:`merge_landings` keeps.
+
+    ``landings`` only gives the columns while nothing has been merged yet.
+    """
+    totals = shards.read_shards(shard_views(line_versions(landings)), f"{out_dir}/shard_totals")
     return totals.where("project IS NOT NULL").groupBy(*KEY).agg(
         F.sum("views").cast("bigint").alias("views"),
         F.sum("n_lines").cast("bigint").alias("n_lines"))

@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 from tally.operators import itemsets as im
 from tally.operators import text as tx
+from tally.plans import hourly
 from tally.session import fresh_dir
 from tally.sources import basket_quarantine, read_corpus, read_int_baskets
 from tally.sources.pageviews import LINE_KEY, malformed_reason, parse_pageviews
-from tally.sources.tables import BASKET_LINES, CORPUS_LINES, PAGECOUNT_LINES
+from tally.sources.tables import (
+    BASKET_LINES, CORPUS_LINES, PAGECOUNT_LANDINGS, PAGECOUNT_LINES)
+from tally.sources.tables import read_table as read_landings
 from tally.streaming.upsert import (
     read_table,
     run_append,
@@ -131,6 +134,21 @@ def stream_hourly_views_watermark(spark: SparkSession, tables_dir: str, lateness
     return hourly
 
 
+def stream_hourly_corrections(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                              files_per_batch: int | None = None) -> DataFrame:
+    """Hourly views per project that follow corrections while landings stream in.
+
+    Each micro-batch is merged as :func:`tally.plans.hourly.merge_landings` describes, so a
+    shard may land in parts, late, again or corrected, in any order of files, and a batch that
+    is replayed after a stop changes nothing. Returns ``dump_hour, project, views, n_lines``.
+    """
+    out_dir = out_dir or fresh_dir(spark, "stream_hourly_corrections")
+    landings = stream_table(spark, tables_dir, PAGECOUNT_LANDINGS, files_per_batch)
+    run_available(landings, f"{out_dir}/checkpoint",
+                  lambda batch, _: hourly.merge_landings(batch, out_dir), output_mode="append")
+    return hourly.corrected_views(read_landings(spark, tables_dir, PAGECOUNT_LANDINGS), out_dir)
+
+
 def stream_term_counts(spark: SparkSession, tables_dir: str,
                        out_dir: str | None = None) -> DataFrame:
     """Corpus term counts kept current as corpus lines stream in: ``term, term_count``.

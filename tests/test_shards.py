@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tally.plans import hourly, jobs
 from tally.plans import pageviews as pp
 from tally.session import fresh_dir
+from tally.streaming import jobs as streams
 
 from table_checks import duck_rows, rows_of
 
@@ -89,5 +90,7 @@ def test_corrections_in_any_order_and_after_a_stop(spark, seed):
         if some == ids[4:7]:  # stopped after the merge, before it was recorded
             hourly.merge_landings(batch, out)
         got = hourly.hourly_views_corrections_job(spark, landing, out).collect()
+        streamed = rows_of(streams.stream_hourly_corrections(spark, landing, f"{out}-stream", 1))
+        assert streamed == rows_of(hourly.hourly_views_corrections_job(spark, landing, out))
     assert {(r.dump_hour, r.project): (r.views, r.n_lines) for r in got} == want
     assert {tuple(r)[:3] for r in hourly.quarantined_lines(spark, out).collect()} == bad
