@@ -68,9 +68,9 @@ def without_boilerplate(docs: DataFrame, min_sites: int = 10) -> DataFrame:
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"))
     kept = F.array_join(F.filter(F.split("row.text", "\n"),
                                  lambda _, i: ~F.array_contains("drop", i)), "\n")
-    text = F.when(F.col("drop").isNull(), F.col("row.text")).otherwise(kept)
-    columns = {"text": text, "n_chars": F.when(F.col("drop").isNull(), F.col("row.n_chars"))
-               .otherwise(F.length(kept)) if "n_chars" in docs.columns else None}
-    return rows.join(drop, rows["id"] == drop["doc"], "left").select(*(
-        (columns[c] if c in columns else F.col("row")[c]).cast(docs.schema[c].dataType).alias(c)
-        for c in docs.columns))
+    joined = rows.join(drop, rows["id"] == drop["doc"], "left").select("row", "drop", kept.alias("kept"))
+    row = F.col("row").withField("text", F.col("kept"))
+    if "n_chars" in docs.columns:
+        row = row.withField("n_chars", F.length("kept").cast(docs.schema["n_chars"].dataType))
+    return joined.select(
+        F.when(F.col("drop").isNull(), F.col("row")).otherwise(row).alias("row")).select("row.*")
