@@ -68,7 +68,8 @@ def without_boilerplate(docs: DataFrame, min_sites: int = 10) -> DataFrame:
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"))
     kept = F.array_join(F.filter(F.split("row.text", "\n"),
                                  lambda _, i: ~F.array_contains("drop", i)), "\n")
-    joined = rows.join(drop, rows["id"] == drop["doc"], "left").select("row", "drop", kept.alias("kept"))
+    joined = rows.join(drop, rows["id"] == drop["doc"], "left").select(
+        "row", "drop", F.when(F.col("drop").isNotNull(), kept).alias("kept"))
     row = F.col("row").withField("text", F.col("kept"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length("kept").cast(docs.schema["n_chars"].dataType))
