@@ -32,7 +32,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.operators.ids import with_dense_ids
-from tally.session import stored
+from tally.session import broadcast_if_small, stored
+
+# Companions of a feature whose itemsets are all counted at first; a basket has 2^8 of them at most.
+FIRST_COMPANIONS = 8
+
+# Most features whose companions are sent to every task.
+CUT_MAX_GROUPS = 100_000
 
 
 def check_support(s: float, name: str = "min_support") -> None:
@@ -112,10 +118,10 @@ def prune_baskets(baskets: DataFrame, min_support: float = 0.1,
 
 def _pair_counts(baskets: DataFrame) -> DataFrame:
     """Baskets of each group that hold each pair of items; pairs are never gathered in a row."""
-    firsts = baskets.select("g", "items", F.posexplode("items").alias("at", "a"))
+    firsts = baskets.select("g", "n", "items", F.posexplode("items").alias("at", "a"))
     later = F.slice("items", F.col("at") + 2, F.size("items"))
-    return (firsts.select("g", "a", F.explode(later).alias("b")).groupBy("g", "a", "b")
-            .agg(F.count(F.lit(1)).alias("support_count"))
+    return (firsts.select("g", "n", "a", F.explode(later).alias("b")).groupBy("g", "a", "b")
+            .agg(F.sum("n").alias("support_count"))
             .select("g", F.array("a", "b").alias("itemset"), "support_count"))
 
 
@@ -165,10 +171,10 @@ def _count_contained(baskets: DataFrame, anchored: DataFrame, k: int) -> DataFra
     A basket is only probed against the candidates whose rarest item it holds.
     """
     probes = baskets.where(F.size("items") >= k).select(
-        "g", F.explode("items").alias("anchor"), "items")
+        "g", "n", F.explode("items").alias("anchor"), "items")
     hits = probes.join(anchored, ["g", "anchor"]).where(
         F.size(F.array_except("itemset", "items")) == 0)
-    return hits.groupBy("g", "itemset").agg(F.count(F.lit(1)).alias("support_count"))
+    return hits.groupBy("g", "itemset").agg(F.sum("n").alias("support_count"))
 
 
 def _tightened(limits: DataFrame, levels: list[DataFrame], top_k: int) -> DataFrame:
@@ -191,8 +197,8 @@ def mine_itemsets(baskets: DataFrame, limits: DataFrame, min_size: int = 1,
                   max_size: int | None = None, top_k: int | None = None) -> DataFrame:
     """All itemsets with ``min_size <= size <= max_size`` reaching their group's count.
 
-    ``baskets``: ``g, items`` (distinct items ascending). ``limits``: ``g,
-    min_count`` with one row per group. Returns ``g, itemset, support_count``.
+    ``baskets``: ``g, items`` (distinct items ascending), and ``n`` where a row
+    stands for several equal baskets. ``limits``: ``g, min_count`` with one row per group. Returns ``g, itemset, support_count``.
     Each level is stored, so the plan does not grow with the depth.
 
     With ``top_k`` the result holds each group's ``top_k`` most frequent
@@ -200,9 +206,11 @@ def mine_itemsets(baskets: DataFrame, limits: DataFrame, min_size: int = 1,
     level a group's count is raised to what larger itemsets need to be among
     them. Their subsets are at least as frequent, so none is lost.
     """
+    if "n" not in baskets.columns:
+        baskets = baskets.withColumn("n", F.lit(1))
     level = stored(_apply_limits(
-        baskets.select("g", F.explode("items").alias("item")).groupBy("g", "item").agg(
-            F.count(F.lit(1)).alias("support_count")), limits), "frequent-items")
+        baskets.select("g", "n", F.explode("items").alias("item")).groupBy("g", "item").agg(
+            F.sum("n").alias("support_count")), limits), "frequent-items")
     levels = [level.select("g", F.array("item").alias("itemset"), "support_count")]
     items, pruned, size = level, None, 1
     while (max_size is None or size < max_size) and not level.isEmpty():
@@ -212,11 +220,11 @@ def mine_itemsets(baskets: DataFrame, limits: DataFrame, min_size: int = 1,
         size += 1
         if pruned is None:
             held = baskets.withColumn("_row", F.monotonically_increasing_id()).select(
-                "g", "_row", F.explode("items").alias("item"))
+                "g", "_row", "n", F.explode("items").alias("item"))
             pruned = stored(
                 held.join(level.select("g", "item"), ["g", "item"], "left_semi")
-                .groupBy("g", "_row").agg(F.array_sort(F.collect_list("item")).alias("items"))
-                .where(F.size("items") >= 2).select("g", "items"), "pruned-baskets")
+                .groupBy("g", "_row", "n").agg(F.array_sort(F.collect_list("item")).alias("items"))
+                .where(F.size("items") >= 2).select("g", "n", "items"), "pruned-baskets")
             counts = _pair_counts(pruned)
         else:
             candidates = _anchored(_candidates(level, size), items)
@@ -285,7 +293,7 @@ def count_itemset_support(baskets: DataFrame, itemsets: DataFrame) -> DataFrame:
     cand = itemsets.select(F.array_sort(F.array_distinct("itemset")).alias("itemset")).distinct()
     cand_g = cand.withColumn("g", F.lit(0))
     supports = item_support(baskets).withColumn("g", F.lit(0))
-    grouped = baskets.select(F.lit(0).alias("g"), "items")
+    grouped = baskets.select(F.lit(0).alias("g"), F.lit(1).alias("n"), "items")
     counts = _count_contained(grouped, _anchored(cand_g, supports), 1)
     return cand.join(counts.select("itemset", "support_count"), "itemset", "left").select(
         "itemset", F.coalesce("support_count", F.lit(0)).cast("bigint").alias("support_count"))
@@ -406,19 +414,43 @@ def fp_growth(baskets: DataFrame, min_support: float = 0.1,
     return _with_support(found, n)
 
 
+def _cut(baskets: DataFrame, companions: DataFrame) -> DataFrame:
+    """Baskets with only the ``companions`` (g, item; few for each g) of their group.
+
+    Equal ones become one row with their number: ``g, items, n``.
+    """
+    kept = stored(companions.groupBy("g").agg(F.collect_list("item").alias("kept")), "companions")
+    return stored(
+        baskets.join(broadcast_if_small(kept, CUT_MAX_GROUPS), "g")
+        .select("g", F.sort_array(F.array_intersect("items", "kept")).alias("items"))
+        .where(F.size("items") > 0).groupBy("g", "items").agg(F.count(F.lit(1)).alias("n")),
+        "cut-baskets")
+
+
+def _subset_counts(baskets: DataFrame) -> DataFrame:
+    """Support of every itemset in baskets of few items: ``g, itemset, support_count``."""
+    none = F.array(F.array().cast(baskets.schema["items"].dataType))
+    subsets = F.aggregate("items", none, lambda sets, item: F.concat(
+        sets, F.transform(sets, lambda one: F.concat(one, F.array(item)))))
+    return (baskets.select("g", "n", F.explode(subsets).alias("itemset")).where(F.size("itemset") > 0)
+            .groupBy("g", "itemset").agg(F.sum("n").alias("support_count")))
+
+
 def top_patterns_per_item(baskets: DataFrame, features: Sequence | None = (17,), k: int = 50,
                           min_count: int = 1, min_item_count: int = 1) -> DataFrame:
     """For each feature item, the ``k`` most frequent itemsets containing it.
 
-    Without ``features``, every item in at least ``min_item_count`` baskets is one. Order: support descending, size ascending, itemset ascending. Exact
-    without mining to a count of 1: each feature's conditional baskets are
-    mined at the support of its (k-1)-th most common companion item, since
-    the itemsets reaching that count already number at least ``k`` and hold
-    every itemset that can rank in the top ``k``. Returns ``feature, rank,
-    itemset, support_count``.
+    Without ``features``, every item in at least ``min_item_count`` baskets is one. Order: support
+    descending, size ascending, itemset ascending. Returns ``feature, rank, itemset, support_count``.
+
+    Exact without mining to a count of 1. A feature's ``k - 1`` most common companions already
+    make ``k - 1`` itemsets with it, and all itemsets of its ``FIRST_COMPANIONS`` best ones usually
+    make as many with higher counts. Whatever is rarer than these cannot rank, so each basket is
+    cut to the few companions that still can, and equal cut baskets are counted as one row.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
+    baskets = stored(baskets.select("items"), "baskets")
     held = F.col("items")
     if features is not None:
         item_type = baskets.schema["items"].dataType.elementType
@@ -426,31 +458,29 @@ def top_patterns_per_item(baskets: DataFrame, features: Sequence | None = (17,),
     cond = baskets.select(F.explode(held).alias("g"), "items").select(
         "g", F.array_remove("items", F.col("g")).alias("items"))
     if min_item_count > 1:
-        common = item_support(baskets).where(F.col("support_count") >= min_item_count)
+        common = stored(item_support(baskets).where(F.col("support_count") >= min_item_count), "features")
         cond = cond.join(common.select(F.col("item").alias("g")), "g", "left_semi")
-    cond = stored(cond, "feature-baskets")
-    feature_counts = cond.groupBy("g").agg(F.count(F.lit(1)).alias("support_count"))
-    companions = cond.select("g", F.explode("items").alias("item")).groupBy("g", "item").agg(
-        F.count(F.lit(1)).alias("c"))
-    order = Window.partitionBy("g").orderBy(F.desc("c"), F.asc("item"))
-    top = companions.withColumn("r", F.row_number().over(order)).where(F.col("r") <= max(k - 1, 1))
-    kth = top.groupBy("g").agg(F.count(F.lit(1)).alias("n"), F.min("c").alias("c"))
     floor = F.greatest(F.lit(1), F.lit(int(min_count)))
-    if k == 1:
-        # The feature alone has the highest support and the smallest size.
-        reach = F.col("support_count")
-    else:
-        reach = F.when(F.col("n") >= k - 1, F.col("c")).otherwise(F.lit(0))
-    limits = feature_counts.join(kth, "g", "left").select(
-        "g", F.greatest(floor, reach).cast("bigint").alias("min_count"))
-    limits = stored(limits, "limits")
-    found = mine_itemsets(cond, limits, min_size=1, top_k=k - 1 if k > 1 else None)
-    with_feature = found.select(
-        "g", F.array_sort(F.array_union("itemset", F.array(F.col("g")))).alias("itemset"),
-        "support_count")
-    alone = feature_counts.where(F.col("support_count") >= floor).select(
-        "g", F.array(F.col("g")).alias("itemset"), "support_count")
-    patterns = with_feature.unionByName(alone)
+    patterns = cond.groupBy("g").agg(F.count(F.lit(1)).alias("support_count")).where(
+        F.col("support_count") >= floor).select("g", F.array("g").alias("itemset"), "support_count")
+    # With k = 1 that is all: the feature alone has the highest support and the smallest size.
+    if k > 1:
+        companions = cond.select("g", F.explode("items").alias("item")).groupBy("g", "item").agg(
+            F.count(F.lit(1)).alias("support_count")).where(F.col("support_count") >= floor)
+        order = Window.partitionBy("g").orderBy(F.desc("support_count"), F.asc("item"))
+        top = stored(companions.withColumn("r", F.row_number().over(order)).where(F.col("r") < k), "top")
+        best = _subset_counts(_cut(cond, top.where(F.col("r") <= FIRST_COMPANIONS)))
+        place = F.row_number().over(Window.partitionBy("g").orderBy(F.desc("support_count")))
+        reached = best.withColumn("r", place).where(F.col("r") == k - 1).select(
+            "g", F.col("support_count").alias("reached"))
+        # Among equal counts the smaller set ranks first, so larger ones must exceed the last companion.
+        last = top.where(F.col("r") == k - 1).select("g", (F.col("support_count") + 1).alias("more"))
+        limits = stored(top.select("g").distinct().join(reached, "g", "left").join(last, "g", "left").select(
+            "g", F.greatest(floor, "reached", "more").cast("bigint").alias("min_count")), "limits")
+        larger = mine_itemsets(_cut(cond, _apply_limits(top, limits)), limits, min_size=2, top_k=k - 1)
+        found = top.select("g", F.array("item").alias("itemset"), "support_count").unionByName(larger)
+        patterns = patterns.unionByName(found.select(
+            "g", F.array_sort(F.array_union("itemset", F.array("g"))).alias("itemset"), "support_count"))
     rank = Window.partitionBy("g").orderBy(
         F.desc("support_count"), F.size("itemset"), F.asc("itemset"))
     return (

@@ -180,3 +180,11 @@ def test_patterns_of_all_items_equal_those_of_each(spark):
     least = sorted(counts.values())[4]
     common = im.top_patterns_per_item(baskets, None, k=7, min_item_count=least).collect()
     assert sorted(common) == sorted(r for r in every if counts[r.feature] >= least)
+
+
+def test_a_row_can_stand_for_equal_baskets(spark):
+    rows = [("x", [1, 2, 3], 5), ("x", [1, 2], 1), ("x", [3], 9), ("y", [1, 2, 3], 1)]
+    baskets = spark.createDataFrame(rows, "g string, items array<bigint>, n bigint")
+    limits = spark.createDataFrame([("x", 6), ("y", 2)], "g string, min_count bigint")
+    found = {(r.g, tuple(r.itemset)): r.support_count for r in im.mine_itemsets(baskets, limits).collect()}
+    assert found == {("x", (1,)): 6, ("x", (2,)): 6, ("x", (3,)): 14, ("x", (1, 2)): 6}
