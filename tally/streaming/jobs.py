@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tally.operators import itemsets as im
 from tally.operators import text as tx
 from tally.plans import hourly
-from tally.session import fresh_dir
+from tally.session import dealt, fresh_dir
 from tally.sources import basket_quarantine, read_corpus, read_int_baskets
 from tally.sources.pageviews import LINE_KEY, malformed_reason, parse_pageviews
 from tally.sources.tables import (
@@ -73,7 +73,9 @@ def _hourly_stream(spark: SparkSession, tables_dir: str, out_dir: str, counted:
                   "views bigint, batch bigint, dump_hour timestamp")
         lines = session.read.schema(schema).parquet(stored).where(F.col("batch") <= batch_id)
         touched = lines.where(F.col("batch") == batch_id).select("dump_hour").distinct()
-        counts = (lines.join(touched, "dump_hour", "left_semi").where(counted).drop("batch")
+        again = lines.join(touched, "dump_hour", "left_semi").where(counted).drop("batch")
+        # Copies meet before they are removed, so that no task holds all lines of a file split.
+        counts = (dealt(again, lines.count(), *LINE_KEY)
                   .distinct().groupBy("dump_hour", "project").agg(
                       F.sum("views").cast("bigint").alias("views"),
                       F.count(F.lit(1)).alias("n_lines")))

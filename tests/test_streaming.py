@@ -1,3 +1,4 @@
+from tally import session
 from tally.plans import corpus as cp
 from tally.plans import itemsets as ip
 from tally.plans import pageviews as pp
@@ -100,3 +101,23 @@ def test_batches_write_only_their_keys(spark, monkeypatch):
     got = upsert.read_table(spark, table, ["key"], spark.createDataFrame([], schema))
     assert rows_of(got) == rows_of(spark.createDataFrame(
         [("a", 3), ("b", 5), ("c", 1), (None, 4)], schema))
+
+
+def test_tasks_that_remove_copies_grow_in_number_not_in_size(spark, monkeypatch):
+    # Invented dump lines, 40 of them and a copy of each, in one file.
+    from datetime import datetime
+
+    lines = [(f"dump-{i % 4}", i, f"en Page {i} 10", datetime(2026, 3, 1, i % 4), None) for i in range(40)]
+    landing, tasks = fresh_dir(spark, "landing"), []
+    spark.createDataFrame(lines * 2, "dump_file string, line_no bigint, line string, dump_hour timestamp, "
+                          "loaded_at timestamp").coalesce(1).write.parquet(f"{landing}/pagecount_lines.parquet")
+
+    def seen(*args):
+        tasks.append(session.dealt(*args))
+        return tasks[-1]
+
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 2)
+    monkeypatch.setattr(streams, "dealt", seen)
+    got = streams.stream_views_per_project(spark, landing).collect()
+    assert [(r.project, r.views) for r in got] == [("en", sum(range(40)))]
+    assert [df.rdd.getNumPartitions() for df in tasks] == [40]
