@@ -32,12 +32,29 @@ def association_rules(itemsets: DataFrame, min_confidence: float = 0.5) -> DataF
                     (F.col("confidence") / F.col("usual")).alias("lift")))
 
 
+def telling_rules(rules: DataFrame) -> DataFrame:
+    """The rules without those that one item less in the antecedent makes as confident.
+
+    The shorter rule applies wherever the longer one does, so the greatest confidence stays.
+    """
+    shorter = rules.select(F.col("antecedent").alias("part"), "consequent",
+                           F.col("confidence").alias("known"))
+    parts = rules.where(F.size("antecedent") > 1).select(
+        "antecedent", "consequent", "confidence", F.explode("antecedent").alias("left_out")).select(
+        "antecedent", "consequent", "confidence",
+        F.array_remove("antecedent", F.col("left_out")).alias("part"))
+    implied = parts.join(shorter, ["part", "consequent"]).where("known >= confidence").select(
+        "antecedent", "consequent")
+    return rules.join(implied, ["antecedent", "consequent"], "left_anti")
+
+
 def basket_suggestions(baskets: DataFrame, rules: DataFrame, k: int = 5) -> DataFrame:
     """For each basket, the ``k`` items it lacks that its rules name with most confidence.
 
     Baskets with the same items are looked up once, and a basket meets only the rules whose
     rarest item it holds. Returns basket_file, line_no, rank, item and confidence.
     """
+    rules = stored(telling_rules(rules), "telling-rules")
     kinds = baskets.groupBy("items").agg(F.count(F.lit(1)).alias("n"))
     held = kinds.select(F.explode("items").alias("anchor"), "n").groupBy("anchor").agg(
         F.sum("n").alias("n"))
@@ -45,8 +62,8 @@ def basket_suggestions(baskets: DataFrame, rules: DataFrame, k: int = 5) -> Data
         held, "anchor").groupBy("antecedent").agg(F.min(F.struct("n", "anchor"))["anchor"].alias("anchor"))
     anchored = stored(rules.join(anchors, "antecedent").select(
         "anchor", "antecedent", "consequent", "confidence"), "anchored-rules")
-    fits = ((F.size(F.array_except("antecedent", "items")) == 0)
-            & ~F.array_contains("items", F.col("consequent")))
+    fits = (~F.array_contains("items", F.col("consequent"))
+            & (F.size(F.array_except("antecedent", "items")) == 0))
     offers = (kinds.select("items", F.explode("items").alias("anchor")).join(anchored, "anchor")
               .where(fits).groupBy("items", F.col("consequent").alias("item"))
               .agg(F.max("confidence").alias("confidence")))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tally.functions import percent_decoded
 from tally.operators import pageviews as pv
+from tally.operators import rules
 from tally.operators.search import documents_with_all_terms, phrase_mentions
 from tally.plans import pageviews as pp
 from tally.plans import reports
@@ -126,3 +127,14 @@ def test_chunked_itemsets(spark, tiny):
     assert found.where("n_chunks < 1 OR n_chunks > 8").isEmpty()
     blank = reports.son_job_chunked(spark, tiny, keep_blank=True)
     assert blank.first().support < found.where(F.col("itemset") == F.lit(blank.first().itemset)).first().support
+
+
+def test_suggestions_need_no_rule_that_a_shorter_one_implies(spark):
+    given = [(["a"], "y", 0.8), (["a", "b"], "y", 0.7), (["a", "c"], "y", 0.9), (["a", "b"], "z", 0.6)]
+    found = spark.createDataFrame(given, "antecedent array<string>, consequent string, confidence double")
+    kept = {(*r.antecedent, r.consequent) for r in rules.telling_rules(found).collect()}
+    assert kept == {("a", "y"), ("a", "c", "y"), ("a", "b", "z")}
+    baskets = spark.createDataFrame([("f", 1, ["a", "b"]), ("f", 2, ["a", "b", "c"])],
+                                    "basket_file string, line_no bigint, items array<string>")
+    got = sorted(tuple(r) for r in rules.basket_suggestions(baskets, found).collect())
+    assert got == [("f", 1, 1, "y", 0.8), ("f", 1, 2, "z", 0.6), ("f", 2, 1, "y", 0.9), ("f", 2, 2, "z", 0.6)]
