@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.operators.ids import with_dense_ids
-from tally.session import broadcast_if_small, stored
+from tally.session import broadcast_if_small, dealt, stored
 
 # Companions of a feature whose itemsets are all counted at first; a basket has 2^8 of them at most.
 FIRST_COMPANIONS = 8
@@ -408,7 +408,8 @@ def fp_growth(baskets: DataFrame, min_support: float = 0.1,
     if c > n:
         return baskets.sparkSession.createDataFrame(
             [], f"itemset {item_type}, support_count bigint, support double")
-    model = FPGrowth(itemsCol="items", minSupport=(c - 0.5) / n, minConfidence=1.0).fit(data)
+    # MLlib keeps each task's baskets in memory, and reads them twice.
+    model = FPGrowth(itemsCol="items", minSupport=(c - 0.5) / n, minConfidence=1.0).fit(dealt(data, n))
     found = model.freqItemsets.select(
         F.array_sort("items").alias("itemset"), F.col("freq").alias("support_count"))
     return _with_support(found, n)

@@ -188,3 +188,13 @@ def test_a_row_can_stand_for_equal_baskets(spark):
     limits = spark.createDataFrame([("x", 6), ("y", 2)], "g string, min_count bigint")
     found = {(r.g, tuple(r.itemset)): r.support_count for r in im.mine_itemsets(baskets, limits).collect()}
     assert found == {("x", (1,)): 6, ("x", (2,)): 6, ("x", (3,)): 14, ("x", (1, 2)): 6}
+
+
+def test_fp_growth_bounds_the_baskets_of_a_task(spark, monkeypatch):
+    from tally import session
+
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 2)
+    baskets = spark.createDataFrame([(["a", "b"],)] * 70 + [(["b"],)] * 10, "items array<string>").coalesce(1)
+    found = im.fp_growth(baskets, 0.5)
+    assert found.rdd.getNumPartitions() == 40
+    assert {(*r.itemset, r.support_count) for r in found.collect()} == {("a", 70), ("b", 80), ("a", "b", 70)}
