@@ -120,4 +120,6 @@ def test_tasks_that_remove_copies_grow_in_number_not_in_size(spark, monkeypatch)
     monkeypatch.setattr(streams, "dealt", seen)
     got = streams.stream_views_per_project(spark, landing).collect()
     assert [(r.project, r.views) for r in got] == [("en", sum(range(40)))]
-    assert [df.rdd.getNumPartitions() for df in tasks] == [40]
+    hourly = streams.stream_hourly_views_watermark(spark, landing).collect()
+    assert sorted((r.views, r.n_lines) for r in hourly) == [(sum(range(h, 40, 4)), 10) for h in range(4)]
+    assert [df.rdd.getNumPartitions() for df in tasks] == [40, 40]
