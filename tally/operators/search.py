@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.functions import WHITESPACE
 from tally.session import broadcast_if_small, stored
 
+# Most postings and searches that meet in one task, about.
+CELL_POSTINGS = 2_000_000
+CELL_SEARCHES = 1_000_000
+
+# Documents with the rarest words of some searches that a task looks at together.
+CANDIDATES = 1_000_000
+
 
 def first_ranks(rows: DataFrame, group: list[str], order: list, k: int) -> DataFrame:
     """The first ``k`` rows of each group in ``order``, with their ``rank``.
@@ -20,57 +31,98 @@ def first_ranks(rows: DataFrame, group: list[str], order: list, k: int) -> DataF
     return rows.withColumn("rank", place.cast("int")).where(F.col("rank") <= k)
 
 
+def _searcher(k: int):
+    """The function that answers the searches of one cell over the postings of its documents."""
+    most = CANDIDATES
+
+    def answer(postings: pa.Table, searches: pa.Table) -> pa.Table:
+        docs = postings["doc_id"].combine_chunks().dictionary_encode()
+        names = docs.dictionary.take(pc.sort_indices(docs.dictionary))
+        doc = pc.index_in(docs.dictionary, names).to_numpy()[docs.indices.to_numpy()].astype(np.int64)
+        # A posting is found by its word and document, as one number.
+        words, word = np.unique(postings["word"].to_numpy(), return_inverse=True)
+        key = word * len(names) + doc
+        order = np.argsort(key)
+        key, tf = key[order], postings["tf"].to_numpy()[order]
+        first = np.searchsorted(key, np.arange(len(words) + 1) * len(names))
+
+        way = searches["way"].combine_chunks()
+        size, sought = way.value_lengths().to_numpy(), way.flatten().to_numpy()
+        begin = np.cumsum(size) - size
+        at = np.searchsorted(words, sought)
+        held = np.isin(sought, words)
+        row = np.flatnonzero(np.logical_and.reduceat(held, begin)) if len(size) else begin
+        rarest = at[begin[row]]
+        count = first[rarest + 1] - first[rarest]
+        ends = np.cumsum(count)
+        found = []
+        while len(row):
+            # As many searches at a time as have ``most`` documents with their rarest words.
+            n = max(1, int(np.searchsorted(ends, most, "right")))
+            of = np.repeat(row[:n], count[:n])
+            place = np.arange(len(of)) + np.repeat(first[rarest[:n]] - ends[:n] + count[:n], count[:n])
+            doc, score = key[place] % len(names), tf[place]
+            for step in range(1, int(size[row[:n]].max())):
+                left = size[of] > step
+                wanted = at[begin[of[left]] + step] * len(names) + doc[left]
+                place = np.minimum(np.searchsorted(key, wanted), len(key) - 1)
+                score[left] += tf[place]
+                keep = ~left
+                keep[left] = key[place] == wanted
+                of, doc, score = of[keep], doc[keep], score[keep]
+            order = np.lexsort((doc, -score, of))
+            of, doc, score = of[order], doc[order], score[order]
+            best = np.arange(len(of)) - np.searchsorted(of, of) < k
+            found.append((of[best], doc[best], score[best]))
+            row, rarest, count, ends = row[n:], rarest[n:], count[n:], ends[n:] - ends[n - 1]
+        of, doc, score = map(np.concatenate, zip(*found)) if found else [np.zeros(0, np.int64)] * 3
+        return pa.table({"search": searches["search"].take(pa.array(of)), "doc_id": names.take(pa.array(doc)),
+                         "score": score})
+
+    return answer
+
+
 def documents_with_all_terms(phrases: DataFrame, term_docs: DataFrame, stopwords: DataFrame,
                              k: int = 10) -> DataFrame:
     """For each phrase, the ``k`` documents with all its terms that hold them most often.
 
-    ``phrases`` has phrase and terms, ``term_docs`` has term, doc_id and tf. Terms in
-    ``stopwords`` are ignored, and a phrase without any other matches nothing. Returns
-    phrase, rank, doc_id and score, the sum of tf; ties by doc_id.
+    ``phrases`` has phrase and terms, ``term_docs`` has term, doc_id and tf, one row for each
+    term of a document. Terms in ``stopwords`` are ignored, and a phrase without any other
+    matches nothing. Returns phrase, rank, doc_id and score, the sum of tf; ties by doc_id.
 
-    Posting lists are intersected from the rarest term on. Phrases that begin with the same
-    rare terms share these steps, and a step only looks up documents that are left from the one
-    before, so a common term never meets all documents unless it stands alone.
+    Documents are dealt to blocks and searches to shares, and each block meets each share in one
+    task. There posting lists are intersected from the rarest term on, and only the ``k`` best
+    documents of a block leave it, so candidates are never shuffled.
     """
     # Phrases with the same terms are one search.
     phrases = phrases.select("phrase", F.array_sort(F.array_distinct("terms")).alias("terms"))
+    asked = phrases.select("terms").distinct().select("terms", F.explode("terms").alias("term")).join(
+        stopwords.select("term"), "term", "left_anti")
     spread = term_docs.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    ignored = stopwords.select("term").distinct().withColumn("ignored", F.lit(True))
-    ordered = (
-        phrases.select("terms").distinct().select("terms", F.explode("terms").alias("term"))
-        .join(ignored, "term", "left").where("ignored IS NULL")
-        .join(spread, "term", "left").groupBy("terms").agg(
-            F.array_sort(F.collect_list(F.struct("df", "term"))).alias("way"),
+    words = stored(spread.join(asked.select("term").distinct(), "term", "left_semi").withColumn(
+        "word", F.monotonically_increasing_id()), "search-words")
+    searches = stored(
+        asked.join(words, "term", "left").groupBy("terms").agg(
+            F.array_sort(F.collect_list(F.struct("df", "word"))).alias("way"),
             F.bool_and(F.col("df").isNotNull()).alias("known"))
-        .where("known").select("terms", F.col("way.term").alias("way")))
-    ordered = stored(ordered, "searches")
-
-    def prefix(n):
-        """The first ``n`` terms as one text; terms hold letters and digits only."""
-        return F.array_join(F.slice("way", 1, n), " ")
-
-    found, size = [], 1
-    hits = ordered.select(F.col("way")[0].alias("term")).distinct().join(term_docs, "term").select(
-        F.col("term").alias("key"), "doc_id", F.col("tf").alias("score"))
-    while True:
-        hits = stored(hits, "hits")
-        complete = ordered.where(F.size("way") == size).select(prefix(size).alias("key")).distinct()
-        found.append(first_ranks(hits.join(complete, "key", "left_semi"), ["key"],
-                                 [F.desc("score"), F.asc("doc_id")], k))
-        longer = ordered.where(F.size("way") > size).select(
-            prefix(size).alias("key"), F.col("way")[size].alias("term"),
-            prefix(size + 1).alias("next")).distinct()
-        if hits.isEmpty() or longer.isEmpty():
-            break
-        hits = hits.join(longer, "key").join(term_docs, ["term", "doc_id"]).select(
-            F.col("next").alias("key"), "doc_id", (F.col("score") + F.col("tf")).alias("score"))
-        size += 1
-    matches = found[0]
-    for more in found[1:]:
-        matches = matches.unionByName(more)
-    keys = ordered.select("terms", F.array_join("way", " ").alias("key"))
-    return phrases.join(keys, "terms").join(matches, "key").select(
-        "phrase", "rank", "doc_id", F.col("score").cast("bigint").alias("score"))
+        .where("known").select("terms", F.col("way.word").alias("way"),
+                               F.monotonically_increasing_id().alias("search")), "searches")
+
+    n_postings = words.agg(F.sum("df")).first()[0] or 0
+    blocks = max(words.sparkSession.sparkContext.defaultParallelism, -(-n_postings // CELL_POSTINGS))
+    shares = max(1, -(-searches.count() // CELL_SEARCHES))
+    postings = term_docs.join(broadcast_if_small(words.select("term", "word")), "term").select(
+        F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"),
+        F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share"), "word", "doc_id", "tf")
+    sent = searches.select(
+        F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint"))).alias("block"),
+        F.pmod(F.xxhash64("search"), F.lit(shares)).cast("int").alias("share"), "search", "way")
+    cell = ["block", "share"]
+    best = postings.groupBy(*cell).cogroup(sent.groupBy(*cell)).applyInArrow(
+        _searcher(k), "search long, doc_id string, score long")
+    matches = first_ranks(best, ["search"], [F.desc("score"), F.asc("doc_id")], k)
+    return phrases.join(searches.select("terms", "search"), "terms").join(matches, "search").select(
+        "phrase", "rank", "doc_id", "score")
 
 
 def document_keywords(term_docs: DataFrame, k: int = 10) -> DataFrame:

@@ -34,7 +34,7 @@ def title_search_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     Returns ``title, rank, doc_id, score``, where the score counts the words in the document.
     """
     out_dir = out_dir or fresh_dir(spark, "title_search_job")
-    titles = pp.records(spark, tables_dir).select("title").distinct().select(
+    titles = _written(pp.records(spark, tables_dir).select("title").distinct(), out_dir, "titles").select(
         F.col("title").alias("phrase"),
         alnum_pieces(F.lower("title"), UNDERSCORE).alias("terms"))
     postings = _written(cp.term_doc_counts(spark, tables_dir), out_dir, "term_docs")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tally.functions import percent_decoded
 from tally.operators import pageviews as pv
-from tally.operators import rules
+from tally.operators import rules, search
 from tally.operators.search import documents_with_all_terms, phrase_mentions
 from tally.plans import pageviews as pp
 from tally.plans import reports
@@ -49,6 +49,31 @@ def test_search_intersects_from_the_rarest_term(spark):
     assert sorted(map(tuple, found)) == sorted(want)
 
 
+def test_search_ranks_only_the_best_documents_of_each_block(spark, monkeypatch):
+    # 300 documents that hold all words; few of each block may be shuffled to be ranked.
+    ranked, first_ranks = [], search.first_ranks
+
+    def seen(rows, *args):
+        ranked.append(rows)
+        return first_ranks(rows, *args)
+
+    monkeypatch.setattr(search, "first_ranks", seen)
+    phrases = spark.createDataFrame([("a b", ["a", "b"]), ("b", ["b"]), ("c b a", ["c", "b", "a"])],
+                                    "phrase string, terms array<string>")
+    postings = spark.range(300).select(F.concat(F.lit("d"), F.col("id").cast("string")).alias("doc_id"), "id").select(
+        F.explode(F.array(*map(F.lit, "abc"))).alias("term"), "doc_id", (F.col("id") % 7 + 1).alias("tf"))
+    none = spark.createDataFrame([], "term string")
+    want = [(p, i + 1, d, 7 * n) for p, n in (("a b", 2), ("b", 1), ("c b a", 3))
+            for i, d in enumerate(sorted(f"d{j}" for j in range(6, 300, 7))[:2])]
+    assert rows_of(documents_with_all_terms(phrases, postings, none, k=2)) == want
+    blocks = spark.sparkContext.defaultParallelism
+    assert sum(rows.count() for rows in ranked) <= 3 * 2 * blocks
+    # Small cells and few candidates at a time give the same.
+    for limit, n in (("CELL_POSTINGS", 90), ("CELL_SEARCHES", 2), ("CANDIDATES", 5)):
+        monkeypatch.setattr(search, limit, n)
+    assert rows_of(documents_with_all_terms(phrases, postings, none, k=2)) == want
+
+
 def test_mentions_overlap_and_stay_within_runs(spark):
     texts = {("d", 1): "The a A a b.", ("d", 2): " a b\tA  a", ("e", 1): "b. a b, a", ("f", 1): ""}
     corpus = spark.createDataFrame([(d, d, n, t) for (d, n), t in texts.items()],
