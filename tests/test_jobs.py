@@ -1,10 +1,13 @@
 import uuid
 
+import pytest
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import functions as F
 
+from tally import session
 from tally.plans import corpus as cp
 from tally.plans import itemsets as ip
-from tally.plans import jobs
+from tally.plans import jobs, reports
 from tally.session import fresh_dir
 from tally.sinks import read_back
 from tally.sources import read_stopwords
@@ -60,6 +63,26 @@ def test_itemset_lines(spark, sf):
     assert fp == {f"{' '.join(r.itemset)}:{r.support_count}" for r in ip.fp_growth(spark, sf).collect()}
 
 
+@pytest.mark.parametrize("job", [
+    reports.association_rules_job,
+], ids=lambda job: job.__name__)
+def test_pantry_jobs_bound_the_baskets_of_a_task(spark, monkeypatch, job):
+    # Made-up baskets, all in one file.
+    tables, tasks, fit = fresh_dir(spark, "baskets"), [], FPGrowth.fit
+    lines = [("pantry", "b", i, "bread milk") for i in range(80)]
+    spark.createDataFrame(lines, "dataset string, basket_file string, line_no bigint, line string").coalesce(
+        1).write.parquet(f"{tables}/basket_lines.parquet")
+
+    def seen(miner, baskets):
+        tasks.append(baskets.rdd.getNumPartitions())
+        return fit(miner, baskets)
+
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 2)
+    monkeypatch.setattr(FPGrowth, "fit", seen)
+    assert job(spark, tables).count() > 0
+    assert tasks == [40]
+
+
 def test_fresh_dirs_are_unique(spark):
     assert fresh_dir(spark, "x") != fresh_dir(spark, "x")
     assert uuid.UUID(fresh_dir(spark, "x").rsplit("-", 1)[1])
