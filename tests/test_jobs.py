@@ -66,6 +66,7 @@ def test_itemset_lines(spark, sf):
 @pytest.mark.parametrize("job", [
     reports.association_rules_job,
     jobs.fp_growth_job,
+    jobs.write_fp_growth_itemsets,
 ], ids=lambda job: job.__name__)
 def test_pantry_jobs_bound_the_baskets_of_a_task(spark, monkeypatch, job):
     # Made-up baskets, all in one file.
