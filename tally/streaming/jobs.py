@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tally.operators import itemsets as im
 from tally.operators import text as tx
 from tally.plans import hourly
-from tally.session import dealt, fresh_dir
+from tally.session import dealt, dealt_in_order, fresh_dir
 from tally.sources import basket_quarantine, read_corpus, read_int_baskets
 from tally.sources.pageviews import LINE_KEY, malformed_reason, parse_pageviews
 from tally.sources.tables import (
@@ -66,8 +66,10 @@ def _hourly_stream(spark: SparkSession, tables_dir: str, out_dir: str, counted:
 
     def take(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        parse_pageviews(batch, columns=[*LINE_KEY, "dump_hour", "loaded_at", "project", "views"],
-                        carry=["loaded_at"], dedupe=False).hint("rebalance", "dump_hour").write.mode(
+        parsed = parse_pageviews(batch, columns=[*LINE_KEY, "dump_hour", "loaded_at", "project", "views"],
+                                 carry=["loaded_at"], dedupe=False)
+        # A task sorts its lines by hour before it writes them.
+        dealt_in_order(parsed, batch.count(), "dump_hour", *LINE_KEY).write.mode(
             "overwrite").partitionBy("dump_hour").parquet(f"{stored}/batch={batch_id}")
         schema = ("dump_file string, line_no bigint, loaded_at timestamp, project string, "
                   "views bigint, batch bigint, dump_hour timestamp")

@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from tally import session
 from tally.plans import corpus as cp
 from tally.plans import itemsets as ip
@@ -123,3 +125,18 @@ def test_tasks_that_remove_copies_grow_in_number_not_in_size(spark, monkeypatch)
     hourly = streams.stream_hourly_views_watermark(spark, landing).collect()
     assert sorted((r.views, r.n_lines) for r in hourly) == [(sum(range(h, 40, 4)), 10) for h in range(4)]
     assert [df.rdd.getNumPartitions() for df in tasks] == [40, 40]
+
+
+def test_lines_of_one_hour_are_stored_by_several_tasks(spark, monkeypatch):
+    # Invented dump lines of a single hour, in one file.
+    from datetime import datetime
+
+    lines = [("dump", i, f"en Page {i} 10", datetime(2026, 3, 1), None) for i in range(400)]
+    landing, out = fresh_dir(spark, "landing"), fresh_dir(spark, "hourly")
+    spark.createDataFrame(lines, "dump_file string, line_no bigint, line string, dump_hour timestamp, "
+                          "loaded_at timestamp").coalesce(1).write.parquet(f"{landing}/pagecount_lines.parquet")
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    hourly = streams.stream_hourly_views_watermark(spark, landing, out_dir=out).collect()
+    assert [(r.views, r.n_lines) for r in hourly] == [(sum(range(400)), 400)]
+    files = spark.read.parquet(f"{out}/lines").groupBy(F.input_file_name()).count()
+    assert max(r["count"] for r in files.collect()) <= 20
