@@ -198,3 +198,10 @@ def test_fp_growth_bounds_the_baskets_of_a_task(spark, monkeypatch):
     found = im.fp_growth(baskets, 0.5)
     assert found.rdd.getNumPartitions() == 40
     assert {(*r.itemset, r.support_count) for r in found.collect()} == {("a", 70), ("b", 80), ("a", "b", 70)}
+
+
+def test_a_task_holds_200_000_baskets_at_most(spark):
+    from tally.session import dealt
+
+    baskets = spark.createDataFrame([(["a", "b"],)], "items array<string>")
+    assert 40_000_000 / dealt(baskets, 40_000_000).rdd.getNumPartitions() <= 200_000
