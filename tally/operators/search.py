Read titles and corpus once when looking for title mentions

Symptom: title_mentions_job parsed the page-view log four times and the corpus twice, and ran out of disk (0.74 GB) on an input of 0.11 GB.
Evidence: over 0.11 GB it had read 19.7 million rows and written 1139 MB of shuffle when it was stopped; over 0.01 GB it read 1.97 million rows and shuffled 64 MB. Most titles have a word that no document has, yet all their word pairs were sorted and joined.
Fix: the corpus is split into words once and stored. Titles whose first or last word is not in the corpus leave before titles are shuffled, and the rest is stored, so later steps read small tables. The words are sent to every task only up to the usual 2 million rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1993 -> 926 s, shuffle 9.35 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 4.52 -> 2.94 GB, longest task 27 -> 21 s, peak JVM execution memory of a task 505 -> 302 MB; at 6 GB of input CPU 11999 -> 6382 s, shuffle 80.44 -> 40.59 GB, spill 0.00 -> 0.00 GB, read 27.27 -> 18.47 GB, longest task 57 -> 50 s, peak JVM execution memory of a task 688 -> 639 MB; with hot keys, at 1 GB of input CPU 2056 -> 989 s, shuffle 9.35 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 4.52 -> 2.94 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 505 -> 302 MB.

@@ -146,13 +146,19 @@ def phrase_mentions(corpus: DataFrame, phrases: DataFrame) -> DataFrame:
     mention lies within one line; a piece of the line that is no token, such as ``end.``,
     breaks it. Upper and lower case do not matter, and overlapping mentions all count.
 
-    A phrase is looked for at the places of its rarest pair of neighbouring words, so common
-    words do not bring every phrase and every line together.
+    Both inputs are read once. A phrase is looked for at the places of its rarest pair of
+    neighbouring words, so common words do not bring every phrase and every line together.
     """
     pieces = F.filter(F.split("text", f"[{WHITESPACE}]+"), lambda piece: piece != "")
-    lines = corpus.select("doc_id", "file_path", "line_no", F.transform(
-        pieces, lambda p: F.when(p.rlike(r"\A[A-Za-z0-9]+\z"), F.lower(p))).alias("line"))
-    wanted = phrases.select("words").where(F.size("words") > 0).distinct()
+    lines = stored(corpus.select("doc_id", "file_path", "line_no", F.transform(
+        pieces, lambda p: F.when(p.rlike(r"\A[A-Za-z0-9]+\z"), F.lower(p))).alias("line")), "corpus-tokens")
+    # Most phrases have a word at either end that the corpus lacks. They leave before any shuffle.
+    known = broadcast_if_small(stored(
+        lines.select(F.explode("line").alias("word")).where("word IS NOT NULL").distinct(), "corpus-words"))
+    for end in (1, -1):
+        phrases = phrases.join(known, F.try_element_at("words", F.lit(end)) == known["word"], "left_semi")
+    phrases = stored(phrases.select("phrase", "words"), "phrases")
+    wanted = phrases.select("words").distinct()
 
     def pairs(words: str):
         """Each word with the next one, null where either is missing."""

@@ -91,6 +91,40 @@ def test_mentions_overlap_and_stay_within_runs(spark):
     assert sorted(map(tuple, phrase_mentions(corpus, rows).collect())) == sorted(want)
 
 
+def test_mentions_of_repeated_and_missing_rows(spark):
+    # Lines and phrases that come twice, and texts and words that are missing.
+    lines = [("d", "d", 1, "a b c"), ("d", "d", 1, "a b c"), ("d", "d", 2, None), ("e", "e", 1, "b c. a b"),
+             ("e", None, 2, "a b"), (None, "f", 1, "x a b")]
+    corpus = spark.createDataFrame(lines, "doc_id string, file_path string, line_no long, text string")
+    given = [("a b", ["a", "b"]), ("a b", ["a", "b"]), (None, ["a", "b", "c"]), ("n", None), ("e", []),
+             ("a ?", ["a", None]), ("? b", [None, "b"]), ("c", ["c"]), ("c. a", ["c.", "a"])]
+    phrases = spark.createDataFrame(given, "phrase string, words array<string>")
+    want = [("a b", None, 1), ("a b", "d", 4), ("a b", "e", 1)] * 2 + [(None, "d", 4), ("c", "d", 4)]
+    assert rows_of(phrase_mentions(corpus, phrases)) == sorted(want, key=repr)
+    for some, more in ((corpus.limit(0), phrases), (corpus, phrases.limit(0))):
+        assert phrase_mentions(some, more).isEmpty()
+
+
+def test_mentions_read_their_inputs_once(spark, monkeypatch):
+    kept, stored = {}, search.stored
+
+    def seen(df, name):
+        kept[name] = stored(df, name)
+        return kept[name]
+
+    monkeypatch.setattr(search, "stored", seen)
+    corpus = spark.createDataFrame([("d", "d", 1, "a b c")],
+                                   "doc_id string, file_path string, line_no long, text string")
+    phrases = spark.createDataFrame([(p, p.split()) for p in ("a b", "a zz", "zz b c", "b c", "yy zz xx")],
+                                    "phrase string, words array<string>")
+    found = phrase_mentions(corpus, phrases)
+    assert rows_of(found) == [("a b", "d", 1), ("b c", "d", 1)]
+    # What is left to do reads stored rows only, and phrases with a word at an end that no line has are gone.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "LogicalRDD" not in plan and "LocalRelation" not in plan
+    assert rows_of(kept["phrase-parts"].select("words").distinct()) == [(("a", "b"),), (("b", "c"),)]
+
+
 def made_up_log(spark, rows):
     start = datetime(2026, 3, 1)
     return spark.createDataFrame([("f", i, start + timedelta(hours=h), *r, 1)
