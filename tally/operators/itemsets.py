Mine FP-Growth itemsets only from items that form frequent pairs

Symptom: association_rules_job spent most of its time in the prefix trees of FP-Growth, and these grow with the baskets and with the number of tasks.
Evidence: over 250,000 baskets it took 3055 CPU seconds a GB and 65 MB of shuffle. In 83 of some 95 samples of busy threads Spark was measuring the size of the trees. Most branches held items that form no frequent pair in their basket, so they cannot be in an itemset.
Fix: single items and pairs are counted first, by plain aggregations. Baskets are then cut to the items of their frequent pairs before FP-Growth gets them, in tasks of 200,000 baskets at most as before.
Effect: at 1 GB of input CPU 1165 -> 578 s, shuffle 0.61 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 2.20 -> 1.30 GB, longest task 68 -> 20 s, peak JVM execution memory of a task 162 -> 101 MB; at 6 GB of input CPU 6456 -> 2083 s, shuffle 3.90 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 14.38 -> 9.20 GB, longest task 85 -> 21 s, peak JVM execution memory of a task 189 -> 101 MB; with hot keys, at 1 GB of input CPU 1336 -> 600 s, shuffle 0.61 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 2.22 -> 1.31 GB, longest task 76 -> 20 s, peak JVM execution memory of a task 162 -> 101 MB.

@@ -387,6 +387,29 @@ def son(baskets: DataFrame, min_support: float = 0.4, local_support: float | Non
         counted.where(F.col("support_count") >= least_count(F.lit(n), min_support, min_count)), n)
 
 
+def _paired(baskets: DataFrame, n_baskets: int, common: DataFrame, min_count: int) -> DataFrame:
+    """Baskets (``_row, items``) cut to the items that form a frequent pair with another one there.
+
+    Itemsets of two items or more keep their counts, since each two of their items are such a
+    pair. ``common`` has the frequent items.
+    """
+    common = broadcast_if_small(common.select("item"))
+
+    def pairs(rows: DataFrame) -> DataFrame:
+        firsts = rows.select("_row", "items", F.posexplode("items").alias("at", "item")).join(
+            common, "item", "left_semi")
+        return firsts.select("_row", F.col("item").alias("a"), F.explode(
+            F.slice("items", F.col("at") + 2, F.size("items"))).alias("item")).join(
+            common, "item", "left_semi").withColumnRenamed("item", "b")
+
+    frequent = stored(pairs(baskets).groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")).where(
+        F.col("n") >= min_count).select("a", "b"), "frequent-pairs")
+    # Dealt by basket, so that its pairs are put together again without another shuffle.
+    return (pairs(dealt(baskets, n_baskets, "_row")).join(broadcast_if_small(frequent), ["a", "b"], "left_semi")
+            .select("_row", F.explode(F.array("a", "b")).alias("item"))
+            .groupBy("_row").agg(F.collect_set("item").alias("items")).select("items"))
+
+
 def fp_growth(baskets: DataFrame, min_support: float = 0.1,
               min_count: int | None = None) -> DataFrame:
     """All frequent itemsets by FP-Growth (Spark MLlib's parallel FP-Growth).
@@ -394,11 +417,13 @@ def fp_growth(baskets: DataFrame, min_support: float = 0.1,
     MLlib's threshold is ``ceil(minSupport * N)``; the ratio test is converted
     to the smallest passing count ``c`` and handed over as ``(c - 0.5) / N``,
     which MLlib turns back into exactly ``c``. ``min_count`` gives ``c`` itself.
+    Items are counted alone first, and MLlib gets only those that form frequent pairs, as its
+    prefix trees grow with every other item.
     Returns ``itemset, support_count, support``, items ascending.
     """
     from pyspark.ml.fpm import FPGrowth
 
-    data = baskets.select("items")
+    data = stored(baskets.select("items").withColumn("_row", F.monotonically_increasing_id()), "baskets")
     n = data.count()
     item_type = baskets.schema["items"].dataType.simpleString()
     if n == 0:
@@ -408,11 +433,18 @@ def fp_growth(baskets: DataFrame, min_support: float = 0.1,
     if c > n:
         return baskets.sparkSession.createDataFrame(
             [], f"itemset {item_type}, support_count bigint, support double")
-    # MLlib keeps each task's baskets in memory, and reads them twice.
-    model = FPGrowth(itemsCol="items", minSupport=(c - 0.5) / n, minConfidence=1.0).fit(dealt(data, n))
-    found = model.freqItemsets.select(
-        F.array_sort("items").alias("itemset"), F.col("freq").alias("support_count"))
-    return _with_support(found, n)
+    common = stored(item_support(data).where(F.col("support_count") >= c), "frequent-items")
+    found = common.select(F.array("item").alias("itemset"), "support_count")
+    paired = stored(_paired(data, n, common, c), "paired-baskets")
+    n_paired = paired.count()
+    if n_paired:
+        # MLlib keeps each task's baskets in memory, and reads them twice.
+        model = FPGrowth(itemsCol="items", minSupport=(c - 0.5) / n_paired, minConfidence=1.0).fit(
+            dealt(paired, n_paired))
+        found = found.union(model.freqItemsets.where(F.size("items") > 1).select(
+            F.array_sort("items").alias("itemset"), F.col("freq").alias("support_count")))
+    # Tasks that mine can end up with very different numbers of itemsets.
+    return _with_support(dealt(found, n), n)
 
 
 def _cut(baskets: DataFrame, companions: DataFrame) -> DataFrame:

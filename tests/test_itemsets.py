@@ -200,6 +200,28 @@ def test_fp_growth_bounds_the_baskets_of_a_task(spark, monkeypatch):
     assert {(*r.itemset, r.support_count) for r in found.collect()} == {("a", 70), ("b", 80), ("a", "b", 70)}
 
 
+def test_fp_growth_mines_only_items_of_frequent_pairs(spark, monkeypatch):
+    from pyspark.ml.fpm import FPGrowth
+    from tally import session
+
+    given, fit = [], FPGrowth.fit
+    monkeypatch.setattr(FPGrowth, "fit", lambda self, data: given.append(data) or fit(self, data))
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 2)
+
+    def found(*baskets):
+        df = spark.createDataFrame([(None if b is None else b.split(),) for b in baskets], "items array<string>")
+        return {(*r.itemset, r.support_count, r.support) for r in im.fp_growth(df, min_count=2).collect()}
+
+    # Baskets without items and missing ones count among all baskets.
+    assert found(*["a b x", "a b y", "b a"] * 10, "z x", "", None, "c") == {
+        ("a", 30, 30 / 34), ("b", 30, 30 / 34), ("x", 11, 11 / 34), ("y", 10, 10 / 34),
+        ("a", "b", 30, 30 / 34), ("a", "x", 10, 10 / 34), ("b", "x", 10, 10 / 34), ("a", "y", 10, 10 / 34),
+        ("b", "y", 10, 10 / 34), ("a", "b", "x", 10, 10 / 34), ("a", "b", "y", 10, 10 / 34)}
+    assert {x for r in given[0].collect() for x in r["items"]} == {"a", "b", "x", "y"}
+    assert given[0].count() == 30 and max(map(len, given[0].rdd.glom().collect())) <= 3
+    assert found("a b", "a", "c", "b c") == {("a", 2, 0.5), ("b", 2, 0.5), ("c", 2, 0.5)} and len(given) == 1
+
+
 def test_a_task_holds_200_000_baskets_at_most(spark):
     from tally.session import dealt
 
