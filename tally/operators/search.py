Drop titles that cannot match before a title search sorts them

Symptom: title_search_job spilled to disk when tasks had little memory.
Evidence: with 1.2 GB for 6 cores and an input of 0.11 GB, one stage spilled 120 MB. It sorted every word of 1.8 million titles, each with the whole list of words, to keep 28,852 searches.
Fix: titles whose first or last word (in alphabetical order) is neither in the index nor a stop word leave before anything is sorted, and the rest is stored. The words of the index are sent to every task for this, up to the usual 2 million rows; beyond that the join is shuffled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1584 -> 966 s, shuffle 3.67 -> 2.00 GB, spill 0.92 -> 0.00 GB, read 3.04 -> 2.20 GB, longest task 30 -> 16 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 8857 -> 4548 s, shuffle 31.44 -> 22.60 GB, spill 4.76 -> 0.00 GB, read 18.05 -> 13.02 GB, longest task 44 -> 50 s, peak JVM execution memory of a task 1242 -> 1242 MB; with hot keys, at 1 GB of input CPU 1534 -> 1053 s, shuffle 3.67 -> 2.00 GB, spill 0.92 -> 0.00 GB, read 3.04 -> 2.20 GB, longest task 29 -> 18 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -96,9 +96,14 @@ def documents_with_all_terms(phrases: DataFrame, term_docs: DataFrame, stopwords
     """
     # Phrases with the same terms are one search.
     phrases = phrases.select("phrase", F.array_sort(F.array_distinct("terms")).alias("terms"))
+    spread = stored(term_docs.groupBy("term").agg(F.count(F.lit(1)).alias("df")), "term-spread")
+    # Most phrases without a match show it by their first or last term, before any is sorted or joined.
+    known = broadcast_if_small(spread.select("term").union(stopwords.select("term")).distinct())
+    for end in (1, -1):
+        phrases = phrases.join(known, F.try_element_at("terms", F.lit(end)) == known["term"], "left_semi")
+    phrases = stored(phrases, "phrases")
     asked = phrases.select("terms").distinct().select("terms", F.explode("terms").alias("term")).join(
         stopwords.select("term"), "term", "left_anti")
-    spread = term_docs.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     words = stored(spread.join(asked.select("term").distinct(), "term", "left_semi").withColumn(
         "word", F.monotonically_increasing_id()), "search-words")
     searches = stored(

@@ -74,6 +74,24 @@ def test_search_ranks_only_the_best_documents_of_each_block(spark, monkeypatch):
     assert rows_of(documents_with_all_terms(phrases, postings, none, k=2)) == want
 
 
+def test_search_drops_phrases_that_cannot_match_first(spark, monkeypatch):
+    kept, stored = {}, search.stored
+
+    def seen(df, name):
+        kept[name] = stored(df, name)
+        return kept[name]
+
+    monkeypatch.setattr(search, "stored", seen)
+    given = [("b a", ["b", "a"]), ("b a", ["b", "a"]), (None, ["the", "b", "the"]), ("the", ["the"]), ("e", []),
+             ("n", None), ("a ?", ["a", None]), ("zz a", ["zz", "a"]), ("0 b", ["0", "b"]), ("a am b", ["a", "am", "b"])]
+    found = documents_with_all_terms(
+        spark.createDataFrame(given, "phrase string, terms array<string>"),
+        spark.createDataFrame([("a", "d", 1), ("b", "d", 2), ("b", "e", 1)], "term string, doc_id string, tf long"),
+        spark.createDataFrame([("the",), (None,)], "term string"))
+    assert rows_of(found) == sorted([("b a", 1, "d", 3)] * 2 + [(None, 1, "d", 2), (None, 2, "e", 1)], key=repr)
+    assert rows_of(kept["phrases"].select("phrase").distinct()) == [("a am b",), ("b a",), ("the",), (None,)]
+
+
 def test_mentions_overlap_and_stay_within_runs(spark):
     texts = {("d", 1): "The a A a b.", ("d", 2): " a b\tA  a", ("e", 1): "b. a b, a", ("f", 1): ""}
     corpus = spark.createDataFrame([(d, d, n, t) for (d, n), t in texts.items()],
